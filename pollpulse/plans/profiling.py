@@ -63,35 +63,6 @@ def box_plot_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw tables registered as views under their names).
 
-_TYPE_NAMES = {"BIGINT": "bigint", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz",
-               "BOOLEAN": "boolean", "DOUBLE": "double", "INTEGER": "int", "DATE": "date"}
-
-
-def null_profile_sql(tables=RAW_TABLES) -> str:
-    """Null profile as DuckDB SQL, built from the tables' column lists in the catalog."""
-    type_map = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _TYPE_NAMES.items())
-    parts = []
-    for t in tables:
-        parts.append(
-            f"SELECT '{t}' AS table_name, c.column_name, CASE c.data_type {type_map} "
-            f"ELSE lower(c.data_type) END AS data_type, "
-            f"(SELECT count(*) FROM {t})::BIGINT AS n_rows, 0::BIGINT AS n_nulls, c.column_index "
-            f"FROM duckdb_columns() c WHERE c.table_name = '{t}'"
-        )
-    return "\nUNION ALL\n".join(parts)
-
-
-def _null_counts_sql(table: str, columns: list[str]) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
-        f"count_if(\"{c}\" IS NULL)::BIGINT AS n_nulls FROM {table}" for c in columns
-    )
-
-
-def _cols(con_tables: dict[str, list[str]]) -> dict[str, list[str]]:
-    return con_tables
-
-
 RAW_COLUMNS = {
     "accounts_user": ["id", "gender", "grade", "created_at", "friend_id_list", "block_user_id_list",
                       "report_count", "pending_chat", "pending_votes", "point"],
