@@ -32,12 +32,11 @@ def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     return stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence[str] = ("feature",),
-                         buckets: int = 64) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per key.
+def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), buckets: int = 64) -> DataFrame:
+    """Distinct values per key with their rank range among all values of that key.
 
-    ``long`` has the key columns and a double ``value``. Returns ``(*keys, p, value)``;
-    quantile p sits at position ``p·(n − 1)`` of the sorted values.
+    Returns ``(*keys, value, w, lo_rank, hi_rank, n)``: the ``w`` copies of ``value`` occupy
+    0-based positions ``lo_rank .. hi_rank − 1`` of the key's sorted ``n`` values.
     """
     keys = list(keys)
     vc = long.groupBy(*keys, "value").agg(F.count("*").alias("w"))
@@ -57,12 +56,23 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence
     )
     wb = Window.partitionBy(*keys, "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.join(F.broadcast(offsets), keys + ["bucket"]).select(
-        *keys, "value", "n",
+    return bucketed.join(F.broadcast(offsets), keys + ["bucket"]).select(
+        *keys, "value", "w", "n",
         (F.col("offset") + F.sum("w").over(wb) - F.col("w")).alias("lo_rank"),
         (F.col("offset") + F.sum("w").over(wb)).alias("hi_rank"),
     )
-    sizes = offsets.select(*keys, "n").distinct()
+
+
+def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence[str] = ("feature",),
+                         buckets: int = 64) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per key.
+
+    ``long`` has the key columns and a double ``value``. Returns ``(*keys, p, value)``;
+    quantile p sits at position ``p·(n − 1)`` of the sorted values.
+    """
+    keys = list(keys)
+    ranked = cumulative_ranks(long, keys, buckets)
+    sizes = ranked.select(*keys, "n").distinct()
     targets = sizes.select(
         *keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
     ).select(

@@ -12,10 +12,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollpulse.operators.quantiles import exact_quantiles
+from pollpulse.operators.quantiles import exact_quantiles, to_long
 from pollpulse.operators.profiling import covariance_matrix
 
 LAMBDA_RANGE = (-10.0, 10.0)
@@ -103,56 +104,115 @@ def yeo_johnson_expr(y: Column, lam: float) -> Column:
     return F.when(y >= 0, pos).otherwise(neg)
 
 
-def _grid(lo: float, hi: float, points: int) -> list[float]:
-    return [lo + (hi - lo) * i / (points - 1) for i in range(points)]
+def _weighted_log_var(t: np.ndarray, w: np.ndarray) -> float:
+    """ln of the weighted population variance of ``t`` (−inf for zero, nan for overflow)."""
+    mean = np.sum(w * t) / np.sum(w)
+    var = np.sum(w * (t - mean) ** 2) / np.sum(w)
+    if not np.isfinite(var):
+        return math.nan
+    return math.log(var) if var > 0 else -math.inf
+
+
+def _box_cox_loglik(y: np.ndarray, w: np.ndarray, lam: float, sum_log: float, n: float) -> float:
+    ly = np.log(y)
+    if abs(lam) < 1e-12:
+        lv = _weighted_log_var(ly, w)
+    else:
+        z = lam * ly
+        zmax = float(np.max(z))
+        lv = _weighted_log_var(np.exp(z - zmax), w)
+        lv = lv + 2.0 * zmax - 2.0 * math.log(abs(lam))
+    if not math.isfinite(lv):
+        return -math.inf
+    return (lam - 1.0) * sum_log - n / 2.0 * lv
+
+
+def _yeo_johnson_values(y: np.ndarray, lam: float) -> np.ndarray:
+    out = np.empty_like(y)
+    pos = y >= 0
+    with np.errstate(over="ignore", invalid="ignore"):
+        if abs(lam) < 1e-12:
+            out[pos] = np.log1p(y[pos])
+        else:
+            out[pos] = ((y[pos] + 1.0) ** lam - 1.0) / lam
+        if abs(lam - 2.0) < 1e-12:
+            out[~pos] = -np.log1p(-y[~pos])
+        else:
+            out[~pos] = -((1.0 - y[~pos]) ** (2.0 - lam) - 1.0) / (2.0 - lam)
+    return out
+
+
+def _yeo_johnson_loglik(y: np.ndarray, w: np.ndarray, lam: float, sum_log: float, n: float) -> float:
+    lv = _weighted_log_var(_yeo_johnson_values(y, lam), w)
+    if not math.isfinite(lv):
+        return -math.inf
+    return -n / 2.0 * lv + (lam - 1.0) * sum_log
 
 
-def _maximise(df: DataFrame, columns: Sequence[str], kind: str,
-              points: int = 41, rounds: int = 6) -> dict[str, tuple[float, float] | None]:
-    """Grid-then-zoom maximisation of the profile log-likelihood over λ ∈ [−10, 10].
+def maximise_lambda(y: np.ndarray, w: np.ndarray, kind: str, grid_points: int = 401,
+                    tol: float = 1e-10) -> tuple[float, float] | None:
+    """Maximum-likelihood λ in [−10, 10] for distinct values ``y`` with multiplicities ``w``.
 
-    Each round is one distributed aggregate evaluating the likelihood of every column at
-    ``points`` values of λ; the next round zooms on the best cell. Returns ``{c: (λ, L)}``,
-    or ``None`` for a constant (or empty) column.
+    A grid locates the best cell, then golden-section search refines it. ``None`` for a
+    constant column.
     """
-    base = df.agg(*(
-        [F.count("*").alias("n")]
-        + [F.var_pop(c).alias(f"v_{c}") for c in columns]
-        + [F.sum(F.log(F.col(c)) if kind == "box_cox" else
-                 F.signum(F.col(c)) * F.log1p(F.abs(F.col(c)))).alias(f"s_{c}") for c in columns]
-    )).first()
-    n = base["n"]
-    live = [c for c in columns if n and base[f"v_{c}"] and base[f"v_{c}"] > 0]
-    result: dict[str, tuple[float, float] | None] = {c: None for c in columns}
-    if not live:
-        return result
-    bounds = {c: LAMBDA_RANGE for c in live}
-    best: dict[str, tuple[float, float]] = {}
-    for _ in range(rounds):
-        grids = {c: _grid(*bounds[c], points) for c in live}
-        aggs = []
-        for c in live:
-            y = F.col(c).cast("double")
-            for j, lam in enumerate(grids[c]):
-                t = box_cox_expr(y, lam) if kind == "box_cox" else yeo_johnson_expr(y, lam)
-                aggs.append(F.var_pop(t).alias(f"{c}__{j}"))
-        row = df.agg(*aggs).first()
-        for c in live:
-            s = base[f"s_{c}"]
-            scores = []
-            for j, lam in enumerate(grids[c]):
-                v = row[f"{c}__{j}"]
-                ll = -math.inf if (v is None or not v > 0 or not math.isfinite(v)) else \
-                    (lam - 1.0) * s - n / 2.0 * math.log(v)
-                scores.append(ll)
-            j = int(np.argmax(scores))
-            best[c] = (grids[c][j], scores[j])
-            step = (bounds[c][1] - bounds[c][0]) / (points - 1)
-            bounds[c] = (max(LAMBDA_RANGE[0], grids[c][j] - step),
-                         min(LAMBDA_RANGE[1], grids[c][j] + step))
-    for c in live:
-        result[c] = best[c]
-    return result
+    y = np.asarray(y, dtype=float)
+    w = np.asarray(w, dtype=float)
+    if len(y) < 2:
+        return None
+    n = float(w.sum())
+    if kind == "box_cox":
+        sum_log = float(np.sum(w * np.log(y)))
+        f = lambda lam: _box_cox_loglik(y, w, lam, sum_log, n)
+    else:
+        sum_log = float(np.sum(w * np.sign(y) * np.log1p(np.abs(y))))
+        f = lambda lam: _yeo_johnson_loglik(y, w, lam, sum_log, n)
+    lo, hi = LAMBDA_RANGE
+    grid = np.linspace(lo, hi, grid_points)
+    vals = np.array([f(g) for g in grid])
+    j = int(np.argmax(vals))
+    a, b = grid[max(j - 1, 0)], grid[min(j + 1, grid_points - 1)]
+    ratio = (math.sqrt(5.0) - 1.0) / 2.0
+    c, d = b - ratio * (b - a), a + ratio * (b - a)
+    fc, fd = f(c), f(d)
+    while b - a > tol:
+        if fc >= fd:
+            b, d, fd = d, c, fc
+            c = b - ratio * (b - a)
+            fc = f(c)
+        else:
+            a, c, fc = c, d, fd
+            d = a + ratio * (b - a)
+            fd = f(d)
+    best = (a + b) / 2.0
+    candidates = [(f(best), best), (vals[j], float(grid[j]))]
+    ll, lam = max(candidates)
+    return float(lam), float(ll)
+
+
+_FIT_SCHEMA = "feature string, lambda double, loglik double"
+
+
+def _power_fitter(kind: str):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        got = maximise_lambda(pdf["value"].to_numpy(), pdf["w"].to_numpy(), kind)
+        lam, ll = got if got else (None, None)
+        return pd.DataFrame([(pdf["feature"].iloc[0], lam, ll)], columns=["feature", "lambda", "loglik"])
+    return run
+
+
+def _maximise(df: DataFrame, columns: Sequence[str], kind: str) -> dict[str, tuple[float, float] | None]:
+    """Fit λ per column: distinct values with counts (a distributed aggregate), then one
+    ``applyInPandas`` task per column maximises the profile likelihood over them.
+    """
+    distinct = to_long(df, columns).groupBy("feature", "value").agg(F.count("*").alias("w"))
+    rows = distinct.groupBy("feature").applyInPandas(_power_fitter(kind), _FIT_SCHEMA).collect()
+    got = {r["feature"]: r for r in rows}
+    out: dict[str, tuple[float, float] | None] = {}
+    for c in columns:
+        r = got.get(c)
+        out[c] = None if r is None or r["lambda"] is None else (r["lambda"], r["loglik"])
+    return out
 
 
 def box_cox_shifts(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
