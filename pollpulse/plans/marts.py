@@ -268,3 +268,21 @@ UNION ALL SELECT 'mau', count(*)::BIGINT FROM au WHERE grain = 'month'
 UNION ALL SELECT 'daily_heart_metrics', count(*)::BIGINT FROM hs
 UNION ALL SELECT 'retention_chart', count(DISTINCT cohort_month)::BIGINT FROM cc
 """
+
+
+def approx_active_users(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct active users per day, week and month (HyperLogLog++ sketches).
+
+    Skips the exact user-day shuffle: every cleaned log row is expanded to its three periods
+    and folded into a per-period sketch on the map side, so only sketches cross the network.
+    ``rsd`` is the relative standard deviation of the estimate.
+    """
+    log = A.stack_activity(_sources(spark, source_dir), dedupe_rows=False)
+    day = F.to_date("created_at")
+    periods = F.array(
+        F.struct(F.lit("day").alias("grain"), day.alias("period_start")),
+        F.struct(F.lit("week").alias("grain"), F.date_trunc("week", day).cast("date").alias("period_start")),
+        F.struct(F.lit("month").alias("grain"), F.trunc(day, "month").alias("period_start")),
+    )
+    return log.select("user_id", F.inline(periods)).groupBy("grain", "period_start").agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est"))
