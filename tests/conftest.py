@@ -5,6 +5,7 @@ The folder holding the sf0.001, sf0.01 and sf0.1 table folders comes from TEST_D
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 import tempfile
@@ -18,7 +19,11 @@ from pollpulse.sources.raw import RAW_TABLES
 
 
 def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one scale; 'odd' is the small copy with nulls, repeats and repeated keys."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables")
+    return path
 
 
 @pytest.fixture(scope="session")
@@ -75,6 +80,13 @@ def rows_of(pdf: pd.DataFrame, places: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def run_job(job, spark, source_dir: str, out_dir: str):
+    """Call a job, giving it the output folder when it takes one."""
+    if "out_dir" in inspect.signature(job).parameters:
+        return job(spark, source_dir, out_dir)
+    return job(spark, source_dir)
+
+
 def assert_same(spark_df, sql: str, source_dir: str, places: int = 6):
     got = spark_df.toPandas()
     want = duck(source_dir).execute(sql).df()
