@@ -7,6 +7,7 @@ single shuffle serves every column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -210,3 +211,71 @@ def vif(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, float | None]]
         except np.linalg.LinAlgError:
             pass
     return [(c, out[c]) for c in cols]
+
+
+def shapiro_wilk(df: DataFrame, columns: Sequence[str], chunk: int = 4096) -> list[tuple]:
+    """Shapiro-Wilk W (Royston 1992 coefficients) of each column over all rows, ties kept.
+
+    W needs Σ a_i x_(i) over the sorted values. Every a_i but the two outermost on each side
+    is m_i / √φ with m_i = Φ⁻¹((i − 3/8)/(n + 1/4)), so the sum is built from per-value rank
+    ranges (distributed cumulative counts): each distinct value contributes x · Σ m_i over its
+    ranks, evaluated in chunks of at most ``chunk`` ranks spread over tasks, so a value held
+    by a third of all rows is still split across the cluster. The outermost coefficients are
+    corrected with the four extreme order statistics. Returns ``(feature, n, W, p_value)``.
+    """
+    from pollpulse.functions.stats import normal_ppf_py, shapiro_wilk_pvalue, with_normal_ppf
+    from pollpulse.operators.quantiles import cumulative_ranks
+
+    cols = list(columns)
+    long = to_long(df, cols)
+    ranks = cumulative_ranks(long).checkpoint()
+    chunks = ranks.select(
+        "feature", "value", "lo_rank", "hi_rank", "n",
+        F.explode(F.sequence(F.lit(0), F.ceil((F.col("hi_rank") - F.col("lo_rank")) / chunk).cast("int") - 1))
+        .alias("c"),
+    ).select(
+        "feature", "value", "n",
+        (F.col("lo_rank") + F.col("c") * chunk + 1).alias("start"),
+        F.least(F.col("hi_rank"), F.col("lo_rank") + (F.col("c") + 1) * chunk).alias("end"),
+    ).repartition(df.sparkSession.sparkContext.defaultParallelism)
+    per_rank = chunks.select(
+        "feature", "value", "n", F.explode(F.sequence("start", "end")).alias("i"),
+    ).withColumn("_p", (F.col("i") - 0.375) / (F.col("n") + 0.25))
+    scored = with_normal_ppf(per_rank, "_p", "m")
+    sums = scored.groupBy("feature").agg(
+        F.sum(F.col("value") * F.col("m")).alias("A"), F.sum(F.col("m") * F.col("m")).alias("M"))
+    moments = long.groupBy("feature").agg(F.count("*").alias("n"), F.var_pop("value").alias("v"))
+    stats = {r["feature"]: r for r in moments.join(sums, "feature").collect()}
+    out = []
+    for c in cols:
+        r = stats.get(c)
+        if r is None or r["n"] < 3 or not r["v"] or r["v"] <= 0:
+            out.append((c, int(r["n"]) if r else 0, None, None))
+            continue
+        n = int(r["n"])
+        targets = [1, 2, n - 1, n] if n > 5 else [1, n]
+        ext = ranks.filter(F.col("feature") == c).filter(" OR ".join(
+            f"(lo_rank < {t} AND hi_rank >= {t})" for t in targets)).select("value", "lo_rank", "hi_rank").collect()
+        x = {t: next(e["value"] for e in ext if e["lo_rank"] < t <= e["hi_rank"]) for t in targets}
+        ss = r["v"] * n
+        if n == 3:
+            num = math.sqrt(0.5) * (x[n] - x[1])
+        else:
+            u = 1.0 / math.sqrt(n)
+            big_m = r["M"]
+            m = {i: normal_ppf_py((i - 0.375) / (n + 0.25)) for i in targets}
+            an = m[n] / math.sqrt(big_m) + 0.221157 * u - 0.147981 * u ** 2 - 2.071190 * u ** 3 \
+                + 4.434685 * u ** 4 - 2.706056 * u ** 5
+            if n > 5:
+                an1 = m[n - 1] / math.sqrt(big_m) + 0.042981 * u - 0.293762 * u ** 2 - 1.752461 * u ** 3 \
+                    + 5.682633 * u ** 4 - 3.582633 * u ** 5
+                phi = (big_m - 2 * m[n] ** 2 - 2 * m[n - 1] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
+                a = {1: -an, 2: -an1, n - 1: an1, n: an}
+            else:
+                phi = (big_m - 2 * m[n] ** 2) / (1 - 2 * an ** 2)
+                a = {1: -an, n: an}
+            rest = r["A"] - sum(m[i] * x[i] for i in targets)
+            num = rest / math.sqrt(phi) + sum(a[i] * x[i] for i in targets)
+        w = min(1.0, num * num / ss)
+        out.append((c, n, w, shapiro_wilk_pvalue(w, n)))
+    return out

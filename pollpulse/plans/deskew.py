@@ -151,3 +151,9 @@ def ks_normal_test(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = [(r["feature"], int(r["n"]), float(r["statistic"]),
              kolmogorov_pvalue(float(r["statistic"]), int(r["n"]))) for r in stat]
     return spark.createDataFrame(rows, "feature string, n bigint, statistic double, p_value double")
+
+
+def shapiro_wilk_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shapiro-Wilk W and Royston p-value of each de-skewed feature over all users."""
+    rows = P.shapiro_wilk(deskewed(spark, source_dir), FEATURES)
+    return spark.createDataFrame(rows, "feature string, n bigint, W double, p_value double")

@@ -117,3 +117,50 @@ def test_box_cox_lambda_maximises_likelihood(spark):
         other_ll = (other - 1) * np.log(y).sum() - len(y) / 2 * np.log(t.var())
         assert other_ll <= ll + 1e-9
     assert abs(lam) < 0.3
+
+
+def _shapiro_direct(x):
+    """W from the full coefficient vector, computed directly in NumPy."""
+    import math
+
+    from pollpulse.functions.stats import normal_ppf_py
+    x = np.sort(np.asarray(x, float))
+    n = len(x)
+    m = np.array([normal_ppf_py((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
+    big_m = (m * m).sum()
+    u = 1 / math.sqrt(n)
+    c = m / math.sqrt(big_m)
+    an = c[-1] + 0.221157 * u - 0.147981 * u ** 2 - 2.071190 * u ** 3 + 4.434685 * u ** 4 - 2.706056 * u ** 5
+    an1 = c[-2] + 0.042981 * u - 0.293762 * u ** 2 - 1.752461 * u ** 3 + 5.682633 * u ** 4 - 3.582633 * u ** 5
+    phi = (big_m - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
+    a = m / math.sqrt(phi)
+    a[-1], a[-2], a[0], a[1] = an, an1, -an, -an1
+    return (a * x).sum() ** 2 / ((x - x.mean()) ** 2).sum()
+
+
+def test_shapiro_wilk_with_heavy_ties(spark):
+    rng = np.random.default_rng(4)
+    values = np.concatenate([np.zeros(200), np.round(rng.exponential(size=150), 1)])
+    df = _col(spark, values)
+    _, n, w, p = P.shapiro_wilk(df, ["x"], chunk=17)[0]
+    assert n == len(values)
+    assert w == pytest.approx(_shapiro_direct(values), abs=1e-10)
+    assert 0.0 <= p <= 1.0
+
+
+def test_kolmogorov_distance_against_numpy(spark):
+    from pollpulse.functions.stats import normal_cdf, normal_cdf_py
+    from pollpulse.operators.quantiles import cumulative_ranks, to_long
+    rng = np.random.default_rng(5)
+    values = np.round(rng.normal(0.3, 1.2, 500), 1)
+    df = _col(spark, values)
+    ranks = cumulative_ranks(to_long(df, ["x"]))
+    phi = normal_cdf(F.col("value"))
+    got = ranks.agg(F.max(F.greatest(F.col("hi_rank") / F.col("n") - phi,
+                                     phi - F.col("lo_rank") / F.col("n")))).first()[0]
+    xs = np.sort(values)
+    cdf = np.array([normal_cdf_py(v) for v in xs])
+    n = len(xs)
+    upper = np.searchsorted(xs, xs, side="right") / n
+    lower = np.searchsorted(xs, xs, side="left") / n
+    assert got == pytest.approx(max((upper - cdf).max(), (cdf - lower).max()), abs=1e-12)
