@@ -137,22 +137,42 @@ def ptf_features(log: DataFrame, payments: DataFrame, requests: DataFrame,
 
 def exclude_early_rows(df: DataFrame, user_col: str, time_col: str = "created_at",
                        cutoff: str = CUTOFF) -> DataFrame:
-    """Drop every row of users having a row before the cutoff in this same table."""
+    """Drop every row of users having a row before the cutoff in this same table (anti-join).
+
+    For per-user totals prefer ``early_free_totals``, which aggregates first and needs no
+    join of the raw rows.
+    """
     early = df.filter(F.col(time_col) < F.lit(cutoff).cast("timestamp_ntz")).select(
         F.col(user_col).alias("_early_user")).distinct()
     return df.join(early, F.col(user_col) == F.col("_early_user"), "left_anti")
 
 
+def early_free_totals(df: DataFrame, user_col: str, aggs: Sequence, cutoff: str = CUTOFF,
+                      time_col: str = "created_at") -> DataFrame:
+    """Per-user aggregates of a table, keeping only users with no row before the cutoff.
+
+    One aggregate gives each user's totals and first instant; users whose first instant
+    precedes the cutoff are filtered out afterwards. Partial aggregation makes this
+    insensitive to a user holding a large share of the rows (no join of raw rows).
+    """
+    per_user = df.groupBy(F.col(user_col).alias("user_id")).agg(
+        F.min(time_col).alias("_first"), *aggs)
+    return per_user.filter(
+        F.col("_first").isNull() | (F.col("_first") >= F.lit(cutoff).cast("timestamp_ntz"))
+    ).drop("_first")
+
+
 def vote_totals(records: DataFrame, question_sets: DataFrame, cap: int = VOTE_CAP,
                 cutoff: str = CUTOFF) -> DataFrame:
     """Votes cast plus question pieces joined per user, after the per-table cutoff.
 
     Lists are only counted (``array_size``), never exploded.
     """
-    create = exclude_early_rows(records, "user_id", cutoff=cutoff).groupBy("user_id").agg(
-        F.count("*").cast("bigint").alias("create_times"))
-    join = exclude_early_rows(question_sets, "user_id", cutoff=cutoff).groupBy("user_id").agg(
-        F.sum(S.list_length(S.parse_list("question_piece_id_list"))).cast("bigint").alias("join_times"))
+    create = early_free_totals(records, "user_id", [F.count("*").cast("bigint").alias("create_times")],
+                               cutoff)
+    join = early_free_totals(question_sets, "user_id", [
+        F.sum(S.list_length(S.parse_list("question_piece_id_list"))).cast("bigint").alias("join_times")],
+        cutoff)
     both = create.join(join, "user_id", "full").na.fill(0, subset=["create_times", "join_times"])
     total = F.col("create_times") + F.col("join_times")
     return both.select(
@@ -182,11 +202,14 @@ def behaviour_features(users: DataFrame, payments: DataFrame, requests: DataFram
     requests sent, and votes (0 above the cap). One row per user in any part; a missing
     feature is 0. ``purchase_count`` here is the sum of hearts bought.
     """
-    profile = profile_features(
-        exclude_early_rows(users.filter(F.col("gender").isNotNull()), "id", cutoff=cutoff))
-    hearts = purchase_totals(exclude_early_rows(payments, "user_id", cutoff=cutoff)).select(
+    profile = profile_features(users.filter(
+        F.col("gender").isNotNull()
+        & (F.col("created_at").isNull() | (F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz")))))
+    pay_users = early_free_totals(payments, "user_id", [], cutoff).filter(F.col("user_id").isNotNull())
+    hearts = purchase_totals(payments).join(pay_users, "user_id", "left_semi").select(
         "user_id", F.col("point_sum").alias("purchase_count"))
-    req = request_counts(exclude_early_rows(requests, "send_user_id", cutoff=cutoff)).select(
+    req_users = early_free_totals(requests, "send_user_id", [], cutoff)
+    req = request_counts(requests).join(req_users, "user_id", "left_semi").select(
         "user_id", F.col("request_count").alias("friend_request_count"))
     votes = vote_totals(records, question_sets, cap=cap, cutoff=cutoff).select(
         "user_id",

@@ -32,17 +32,25 @@ def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     return stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), buckets: int = 64) -> DataFrame:
+def range_buckets(rows: int, per_bucket: int = 2_000_000, low: int = 64, high: int = 1024) -> int:
+    """Number of value ranges so that one range holds about ``per_bucket`` rows."""
+    return int(min(high, max(low, rows // per_bucket)))
+
+
+def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), buckets: int | None = None) -> DataFrame:
     """Distinct values per key with their rank range among all values of that key.
 
     Returns ``(*keys, value, w, lo_rank, hi_rank, n)``: the ``w`` copies of ``value`` occupy
-    0-based positions ``lo_rank .. hi_rank − 1`` of the key's sorted ``n`` values.
+    0-based positions ``lo_rank .. hi_rank − 1`` of the key's sorted ``n`` values. Without
+    ``buckets`` the number of value ranges grows with the number of distinct values.
     """
     keys = list(keys)
     vc = long.groupBy(*keys, "value").agg(F.count("*").alias("w"))
+    if buckets is None:
+        buckets = range_buckets(vc.count())
     split_probs = [i / buckets for i in range(1, buckets)]
     splitters = vc.groupBy(*keys).agg(
-        F.percentile_approx("value", split_probs, 10000).alias("splitters"))
+        F.percentile_approx("value", split_probs, max(10000, 20 * buckets)).alias("splitters"))
     bucketed = vc.join(F.broadcast(splitters), keys).select(
         *keys, "value", "w",
         F.size(F.filter("splitters", lambda s: s < F.col("value"))).alias("bucket"),
@@ -64,7 +72,7 @@ def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), bucket
 
 
 def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence[str] = ("feature",),
-                         buckets: int = 64) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per key.
 
     ``long`` has the key columns and a double ``value``. Returns ``(*keys, p, value)``;
@@ -101,7 +109,7 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    buckets: int = 64) -> dict[str, list[float]]:
+                    buckets: int | None = None) -> dict[str, list[float]]:
     """Exact quantiles of several columns, returned as ``{column: [q(p) for p in probs]}``.
 
     Only ``len(columns) × len(probs)`` numbers are collected. A column with no values maps

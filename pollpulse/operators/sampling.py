@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pollpulse.operators.quantiles import range_buckets
+
 
 def sample_key(user: Column, seed: int = 42) -> Column:
     """Lower-case hex MD5 of ``seed:user`` (decimal user id, no padding)."""
@@ -23,12 +25,15 @@ def sample_key(user: Column, seed: int = 42) -> Column:
 
 
 def global_rank(df: DataFrame, order_col: str, partition_cols: Sequence[str] = (),
-                out: str = "rank", buckets: int = 64) -> DataFrame:
+                out: str = "rank", buckets: int | None = None) -> DataFrame:
     """0-based position of each row ordered by ``order_col`` within ``partition_cols``.
 
     ``order_col`` must be unique within a partition (ties would be numbered arbitrarily).
+    Without ``buckets`` the number of key ranges grows with the row count.
     """
     keys = list(partition_cols)
+    if buckets is None:
+        buckets = range_buckets(df.count())
     probs = [i / buckets for i in range(1, buckets)]
     ordered = F.col(order_col)
     if dict(df.dtypes)[order_col] == "string":
@@ -38,7 +43,7 @@ def global_rank(df: DataFrame, order_col: str, partition_cols: Sequence[str] = (
         sortable = ordered.cast("double")
     with_s = df.withColumn("_s", sortable)
     grouped = with_s.groupBy(*keys) if keys else with_s.groupBy(F.lit(1).alias("_all"))
-    splitters = grouped.agg(F.percentile_approx("_s", probs, 10000).alias("_splitters"))
+    splitters = grouped.agg(F.percentile_approx("_s", probs, max(10000, 20 * buckets)).alias("_splitters"))
     joined = (with_s.join(F.broadcast(splitters), keys) if keys
               else with_s.crossJoin(F.broadcast(splitters.drop("_all"))))
     bucketed = joined.withColumn(
@@ -55,11 +60,28 @@ def global_rank(df: DataFrame, order_col: str, partition_cols: Sequence[str] = (
 def sample_users(users: DataFrame, n: int = 10000, seed: int = 42, key: str = "user_id") -> DataFrame:
     """The ``n`` users with the smallest seeded MD5 keys (all of them if fewer).
 
-    Each partition keeps its own ``n`` smallest before one merge, so at most
-    ``n × partitions`` keys move.
+    Keys are uniform, so a sketch quantile of the key at about ``n / N`` (with slack) is a
+    threshold below which a little more than ``n`` users fall; only those candidates are
+    ordered exactly. No step gathers more than about ``n`` keys, whatever ``N`` is. If the
+    sketch undershoots, the slack widens and the filter is repeated.
     """
-    keyed = users.select(key).distinct().withColumn("sample_key", sample_key(F.col(key), seed))
-    return keyed.orderBy("sample_key", key).limit(n)
+    keyed = users.select(key).distinct().withColumn("sample_key", sample_key(F.col(key), seed)).withColumn(
+        "_num", F.conv(F.substring("sample_key", 1, 15), 16, 10).cast("bigint"))
+    total = keyed.count()
+    if total <= n:
+        return keyed.select(key, "sample_key")
+    slack = 1.2
+    while True:
+        p = min(1.0, slack * n / total + 1e-9)
+        if p >= 1.0:
+            candidates = keyed
+        else:
+            cut = keyed.agg(F.percentile_approx("_num", p, 100000)).first()[0]
+            candidates = keyed.filter(F.col("_num") <= F.lit(cut))
+        if p >= 1.0 or candidates.count() >= n:
+            break
+        slack *= 2
+    return candidates.orderBy("sample_key", key).limit(n).select(key, "sample_key")
 
 
 def bootstrap_draws(spark: SparkSession, users: DataFrame, n: int = 10000, seed: int = 42,

@@ -270,12 +270,14 @@ UNION ALL SELECT 'retention_chart', count(DISTINCT cohort_month)::BIGINT FROM cc
 """
 
 
-def approx_active_users(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct active users per day, week and month (HyperLogLog++ sketches).
+def approx_active_users(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct active users per day, week and month (HLL sketches).
 
     Skips the exact user-day shuffle: every cleaned log row is expanded to its three periods
-    and folded into a per-period sketch on the map side, so only sketches cross the network.
-    ``rsd`` is the relative standard deviation of the estimate.
+    and folded into a per-period DataSketches HLL sketch on the map side, so only sketches
+    cross the network. Small periods stay in the sketch's exact list mode; large ones have a
+    relative standard error of about 1.04 / √(2^lg_k) (0.8% at the default). Sketches of
+    days could also be stored and unioned into any longer period.
     """
     log = A.stack_activity(_sources(spark, source_dir), dedupe_rows=False)
     day = F.to_date("created_at")
@@ -285,4 +287,4 @@ def approx_active_users(spark: SparkSession, source_dir: str, rsd: float = 0.01)
         F.struct(F.lit("month").alias("grain"), F.trunc(day, "month").alias("period_start")),
     )
     return log.select("user_id", F.inline(periods)).groupBy("grain", "period_start").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("active_users_est"))
