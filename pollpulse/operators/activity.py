@@ -62,8 +62,8 @@ def to_user_days(log: DataFrame) -> DataFrame:
 def active_users(user_days: DataFrame) -> DataFrame:
     """Distinct active users per day, Monday week and month, in long form.
 
-    Each user-day is expanded to its three periods and reduced by one distinct; periods
-    without activity are absent.
+    Each ``(user_id, day)`` row (repeats allowed) is expanded to its three periods and
+    reduced by one distinct; periods without activity are absent.
     """
     periods = F.array(
         F.struct(F.lit("day").alias("grain"), F.col("day").alias("period_start")),

@@ -32,20 +32,27 @@ def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     return stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+# Up to this many distinct (key, value) pairs, exact quantiles use Spark's weighted
+# ``percentile`` aggregate directly; above it, the rank-range plan below.
+SMALL_DISTINCT = 1_000_000
+
+
 def range_buckets(rows: int, per_bucket: int = 2_000_000, low: int = 64, high: int = 1024) -> int:
     """Number of value ranges so that one range holds about ``per_bucket`` rows."""
     return int(min(high, max(low, rows // per_bucket)))
 
 
-def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), buckets: int | None = None) -> DataFrame:
+def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), buckets: int | None = None,
+                     counted: bool = False) -> DataFrame:
     """Distinct values per key with their rank range among all values of that key.
 
     Returns ``(*keys, value, w, lo_rank, hi_rank, n)``: the ``w`` copies of ``value`` occupy
     0-based positions ``lo_rank .. hi_rank − 1`` of the key's sorted ``n`` values. Without
     ``buckets`` the number of value ranges grows with the number of distinct values.
+    ``counted`` means ``long`` already holds distinct values with their count ``w``.
     """
     keys = list(keys)
-    vc = long.groupBy(*keys, "value").agg(F.count("*").alias("w"))
+    vc = long if counted else long.groupBy(*keys, "value").agg(F.count("*").alias("w"))
     if buckets is None:
         buckets = range_buckets(vc.count())
     split_probs = [i / buckets for i in range(1, buckets)]
@@ -79,7 +86,17 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence
     quantile p sits at position ``p·(n − 1)`` of the sorted values.
     """
     keys = list(keys)
-    ranked = cumulative_ranks(long, keys, buckets)
+    vc = long.groupBy(*keys, "value").agg(F.count("*").alias("w")).checkpoint()
+    distinct_values = vc.count()
+    if distinct_values <= SMALL_DISTINCT:
+        # Few distinct values: one weighted exact percentile per key, whose buffer holds at
+        # most ``SMALL_DISTINCT`` (value, count) pairs.
+        got = vc.groupBy(*keys).agg(
+            F.percentile("value", [float(p) for p in probs], F.col("w")).alias("_q"))
+        return got.select(*keys, F.posexplode("_q").alias("_i", "value")).select(
+            *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
+            "value")
+    ranked = cumulative_ranks(vc, keys, buckets, counted=True)
     sizes = ranked.select(*keys, "n").distinct()
     targets = sizes.select(
         *keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),

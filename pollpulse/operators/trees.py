@@ -232,17 +232,24 @@ def grow_trees(data: DataFrame, binning: Binning, trees: Sequence[int], stats: S
                 if spec.max_leaves is not None and n_leaves >= spec.max_leaves:
                     continue
                 open_ = [max(open_, key=lambda x: (x[1][2], -x[0]))]
-            for n, (j, b, g, _, _) in open_:
+            for n, (j, b, g, left, right) in open_:
                 thr = binning.edges[j][b]
                 result[t].splits[n] = (j, b, thr, g)
                 chosen[(t, n)] = (j, b)
-                depth[t][2 * n] = depth[t][2 * n + 1] = depth[t][n] + 1
-                pending[t] |= {2 * n, 2 * n + 1}
+                for child, stats_ in ((2 * n, left), (2 * n + 1, right)):
+                    depth[t][child] = depth[t][n] + 1
+                    totals[(t, child)] = stats_
+                    at_limit = spec.max_depth is not None and depth[t][child] >= spec.max_depth
+                    too_small = stats_[ci] < max(spec.min_split, 2 * spec.min_leaf)
+                    if not (at_limit or too_small):
+                        pending[t].add(child)
                 del candidates[(t, n)]
         if not chosen:
             break
         data = data.withColumn("node", _new_nodes(chosen)).persist()
         frames.append(data)
+        if not any(pending.values()) and not (spec.leafwise and candidates):
+            break
     for f in frames:
         f.unpersist()
     for t in trees:

@@ -26,9 +26,18 @@ def _out(spark: SparkSession, source_dir: str, out_dir: str | None) -> str:
     return out_dir or default_output_root(spark, source_dir, "marts")
 
 
+def mart_activity_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``(user_id, day)`` of every cleaned activity row (not yet distinct).
+
+    De-duplication of the sources is skipped: distinct counts don't need it.
+    """
+    log = A.stack_activity(_sources(spark, source_dir), dedupe_rows=False)
+    return log.select("user_id", F.to_date("created_at").alias("day"))
+
+
 def mart_user_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """User-days of the nine sources, skipping de-duplication (distinct counts don't need it)."""
-    return A.to_user_days(A.stack_activity(_sources(spark, source_dir), dedupe_rows=False))
+    """Distinct user-days of the nine sources."""
+    return mart_activity_days(spark, source_dir).distinct()
 
 
 def activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,8 +61,12 @@ def cohort_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct active users per day, week and month in long form (no tables written)."""
-    return A.active_users(mart_user_days(spark, source_dir))
+    """Distinct active users per day, week and month in long form (no tables written).
+
+    Activity rows go straight to the per-period distinct (one shuffle with map-side
+    de-duplication, then a tiny count), skipping a separate user-day pass.
+    """
+    return A.active_users(mart_activity_days(spark, source_dir))
 
 
 def _publish_active(active: DataFrame, root: str) -> None:
@@ -84,7 +97,7 @@ def active_users_refresh(spark: SparkSession, source_dir: str, out_dir: str | No
     is published from it. Returns the published marts in long form.
     """
     root = _out(spark, source_dir, out_dir)
-    active = A.active_users(mart_user_days(spark, source_dir)).checkpoint()
+    active = A.active_users(mart_activity_days(spark, source_dir)).checkpoint()
     _publish_active(active, root)
     return _published_active(spark, root)
 

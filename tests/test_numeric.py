@@ -51,7 +51,9 @@ def test_equal_edges_score_one(spark):
     assert {r[0] for r in df.select(Q.edge_score(F.col("x"), edges)).collect()} == {1}
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("small_distinct", [0, 1_000_000], ids=["rank_ranges", "weighted_percentile"])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, small_distinct):
+    monkeypatch.setattr(Q, "SMALL_DISTINCT", small_distinct)
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.integers(0, 20, 500), np.zeros(300), rng.normal(size=200)])
     df = _col(spark, values)
