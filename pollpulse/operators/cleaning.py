@@ -110,3 +110,15 @@ def activity_rows(df: DataFrame, table: str, dedupe_rows: bool = True) -> DataFr
     return cleaned.select("user_id", "created_at").filter(
         F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
     )
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool = True) -> DataFrame:
+    """Sort on the given columns, nulls last either way."""
+    order = [F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c in by]
+    return df.orderBy(*order)
+
+
+def head_tail(df: DataFrame, order: Sequence[str], n: int = 5, tail: bool = False) -> DataFrame:
+    """First (or last) ``n`` rows under a unique order; each partition keeps its own ``n``."""
+    cols = [F.col(c).desc_nulls_last() if tail else F.col(c).asc_nulls_last() for c in order]
+    return df.orderBy(*cols).limit(n)

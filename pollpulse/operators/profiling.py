@@ -279,3 +279,60 @@ def shapiro_wilk(df: DataFrame, columns: Sequence[str], chunk: int = 4096) -> li
         w = min(1.0, num * num / ss)
         out.append((c, n, w, shapiro_wilk_pvalue(w, n)))
     return out
+
+
+def predicate_share(df: DataFrame, predicates: dict[str, "F.Column"]) -> DataFrame:
+    """Rows meeting each named condition, out of all rows, with the percentage (one aggregate)."""
+    names = list(predicates)
+    one = df.agg(F.count("*").alias("n_rows"),
+                 *[F.count_if(predicates[n]).alias(f"c_{i}") for i, n in enumerate(names)])
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("predicate"), F.col(f"c_{i}").cast("bigint").alias("n_true"),
+                 F.col("n_rows").cast("bigint").alias("n_rows"),
+                 (F.col(f"c_{i}") * 100.0 / F.col("n_rows")).alias("pct"))
+        for i, n in enumerate(names)])))
+
+
+def grouped_histogram(df: DataFrame, column: str, by: str, bins: int = 30) -> DataFrame:
+    """Equal-width bins of one column shared by every group of ``by`` (empty bins included)."""
+    rng = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    binned = df.crossJoin(F.broadcast(rng)).select(
+        by,
+        F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
+            F.least(F.floor((F.col(column) - F.col("lo")) / width) + 1, F.lit(bins))).cast("int").alias("bin"),
+    ).filter(F.col("bin").isNotNull()).groupBy(by, "bin").agg(F.count("*").alias("n"))
+    groups = df.select(by).distinct()
+    grid = groups.crossJoin(F.broadcast(rng.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins)))
+                                                   .alias("bin"))))
+    return grid.join(binned, [by, "bin"], "left").select(
+        by, "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("lo") + F.col("bin") * width).alias("upper"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+
+
+def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density on an equally spaced grid, Scott's bandwidth s·n^(−1/5).
+
+    The column is reduced to distinct values with counts, then the density at every grid
+    point is one aggregate with one sum per point (no join, no pairs). No rows when the
+    bandwidth is 0.
+    """
+    spark = df.sparkSession
+    st = df.agg(F.count(column).alias("n"), F.stddev_samp(column).alias("s"),
+                F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    n, s = st["n"], st["s"]
+    if not n or s is None or s == 0:
+        return spark.createDataFrame([], "point int, x double, density double")
+    h = s * n ** (-0.2)
+    lo, hi = st["lo"] - 3 * h, st["hi"] + 3 * h
+    grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
+    vc = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("w"))
+    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
+    sums = vc.agg(*[
+        F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(x) - F.col(column)) / h, 2))).alias(f"d{i}")
+        for i, x in enumerate(grid)])
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(i).cast("int").alias("point"), F.lit(x).alias("x"),
+                 (F.col(f"d{i}") * norm).alias("density"))
+        for i, x in enumerate(grid)])))

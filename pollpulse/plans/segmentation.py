@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pollpulse.functions.scalars import round_half_even
 from pollpulse.operators import kmeans1d as K1
+from pollpulse.operators import profiling as P
 from pollpulse.operators import quantiles as Q
 from pollpulse.operators import transforms as T
 from pollpulse.operators.features import PTF_COLUMNS
@@ -291,31 +292,9 @@ def elbow_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density of the final PTF score on a grid (Scott's bandwidth).
-
-    The score is reduced to distinct values with counts; the density at all grid points is
-    then a single aggregate with one sum per grid point (no join).
-    """
+    """Gaussian kernel density of the final PTF score on a 200-point grid (Scott's bandwidth)."""
     seg = PtfRun(spark, source_dir).segmentation().checkpoint()
-    st = seg.agg(F.count("*").alias("n"), F.stddev_samp("PTF_SCORE").alias("s"),
-                 F.min("PTF_SCORE").alias("lo"), F.max("PTF_SCORE").alias("hi")).first()
-    n, s = st["n"], st["s"]
-    if not n or s is None or s == 0:
-        return spark.createDataFrame([], "point int, x double, density double")
-    h = s * n ** (-0.2)
-    lo, hi = st["lo"] - 3 * h, st["hi"] + 3 * h
-    grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    vc = seg.groupBy("PTF_SCORE").agg(F.count("*").alias("w"))
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = vc.agg(*[
-        F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(x) - F.col("PTF_SCORE")) / h, 2))).alias(f"d{i}")
-        for i, x in enumerate(grid)
-    ])
-    return sums.select(F.inline(F.array(*[
-        F.struct(F.lit(i).cast("int").alias("point"), F.lit(x).alias("x"),
-                 (F.col(f"d{i}") * norm).alias("density"))
-        for i, x in enumerate(grid)
-    ])))
+    return P.density_curve(seg, "PTF_SCORE", points)
 
 
 # ---------------------------------------------------------------------------------------
