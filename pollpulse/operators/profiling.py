@@ -46,7 +46,7 @@ def duplicate_count(df: DataFrame, table: str, surrogate: str = "id") -> DataFra
         F.sum("c").alias("n_rows"), F.count("*").alias("groups"))
     rest = [c for c in df.columns if c != surrogate]
     no_id = df.groupBy(*rest).agg(F.count("*").alias("c")).agg(F.count("*").alias("groups_no_id"))
-    return full.crossJoin(no_id).select(
+    return full.withColumn("_one", F.lit(1)).join(no_id.withColumn("_one", F.lit(1)), "_one").select(
         F.lit(table).alias("table_name"),
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         (F.coalesce(F.col("n_rows"), F.lit(0)) - F.col("groups")).cast("bigint").alias("dup_rows"),
@@ -295,19 +295,20 @@ def predicate_share(df: DataFrame, predicates: dict[str, "F.Column"]) -> DataFra
 
 def grouped_histogram(df: DataFrame, column: str, by: str, bins: int = 30) -> DataFrame:
     """Equal-width bins of one column shared by every group of ``by`` (empty bins included)."""
-    rng = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    binned = df.crossJoin(F.broadcast(rng)).select(
-        by,
-        F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-            F.least(F.floor((F.col(column) - F.col("lo")) / width) + 1, F.lit(bins))).cast("int").alias("bin"),
-    ).filter(F.col("bin").isNotNull()).groupBy(by, "bin").agg(F.count("*").alias("n"))
-    groups = df.select(by).distinct()
-    grid = groups.crossJoin(F.broadcast(rng.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins)))
-                                                   .alias("bin"))))
+    st = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    lo, hi = st["lo"], st["hi"]
+    if lo is None:
+        return df.sparkSession.createDataFrame([], f"{by} {dict(df.dtypes)[by]}, bin int, lower double, "
+                                               "upper double, n bigint")
+    width = (hi - lo) / bins
+    bin_expr = F.lit(1) if hi == lo else F.least(
+        F.floor((F.col(column) - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+    binned = df.filter(F.col(column).isNotNull()).select(by, bin_expr.cast("int").alias("bin")).groupBy(
+        by, "bin").agg(F.count("*").alias("n"))
+    grid = df.select(by).distinct().select(by, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(binned, [by, "bin"], "left").select(
-        by, "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-        (F.col("lo") + F.col("bin") * width).alias("upper"),
+        by, "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 

@@ -42,10 +42,13 @@ def global_rank(df: DataFrame, order_col: str, partition_cols: Sequence[str] = (
     else:
         sortable = ordered.cast("double")
     with_s = df.withColumn("_s", sortable)
-    grouped = with_s.groupBy(*keys) if keys else with_s.groupBy(F.lit(1).alias("_all"))
-    splitters = grouped.agg(F.percentile_approx("_s", probs, max(10000, 20 * buckets)).alias("_splitters"))
-    joined = (with_s.join(F.broadcast(splitters), keys) if keys
-              else with_s.crossJoin(F.broadcast(splitters.drop("_all"))))
+    accuracy = max(10000, 20 * buckets)
+    if keys:
+        splitters = with_s.groupBy(*keys).agg(F.percentile_approx("_s", probs, accuracy).alias("_splitters"))
+        joined = with_s.join(F.broadcast(splitters), keys)
+    else:
+        cuts = with_s.agg(F.percentile_approx("_s", probs, accuracy)).first()[0] or []
+        joined = with_s.withColumn("_splitters", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
     bucketed = joined.withColumn(
         "_b", F.size(F.filter("_splitters", lambda s: s < F.col("_s")))).drop("_splitters")
     totals = bucketed.groupBy(*keys, "_b").agg(F.count("*").alias("_bn"))
@@ -91,13 +94,14 @@ def bootstrap_draws(spark: SparkSession, users: DataFrame, n: int = 10000, seed:
     Users are numbered 0..N−1 by ascending id (a distributed global rank); ``h(i)`` is the
     first 16 hex digits of ``md5(seed:i)`` as an unsigned integer.
     """
-    numbered = global_rank(users.select(key).distinct(), key, out="_idx")
-    total = numbered.agg(F.count("*").alias("N"))
+    distinct_users = users.select(key).distinct()
+    total = distinct_users.count()
+    numbered = global_rank(distinct_users, key, out="_idx")
     draws = spark.range(n).withColumnRenamed("id", "draw").withColumn(
         "_h", F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("draw").cast("string"))), 1, 16),
                      16, 10).cast("decimal(20,0)"))
-    picked = draws.crossJoin(F.broadcast(total)).select(
-        "draw", F.pmod(F.col("_h"), F.col("N").cast("decimal(20,0)")).cast("bigint").alias("_idx"))
+    picked = draws.select(
+        "draw", F.pmod(F.col("_h"), F.lit(total).cast("decimal(20,0)")).cast("bigint").alias("_idx"))
     return picked.join(numbered, "_idx").select(F.col("draw").cast("bigint"), key)
 
 

@@ -66,7 +66,7 @@ def clean_sources(spark: SparkSession, source_dir: str, out_dir: str | None = No
         publish_table(clean_source(raw, t), root, t)
         rows_in = raw.agg(F.count("*").alias("rows_in"))
         rows_out = read_published(spark, root, t).agg(F.count("*").alias("rows_out"))
-        parts.append(rows_in.crossJoin(rows_out).select(
+        parts.append(rows_in.withColumn("_one", F.lit(1)).join(rows_out.withColumn("_one", F.lit(1)), "_one").select(
             F.lit(t).alias("table_name"), F.col("rows_in").cast("bigint"),
             F.col("rows_out").cast("bigint")))
     return _union(parts)
