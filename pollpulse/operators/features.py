@@ -35,6 +35,28 @@ BEHAVIOUR_COLUMNS = (
 PTF_COLUMNS = ("total_using_days", "point_sum", "request_count")
 
 
+def merge_user_parts(parts: Sequence[DataFrame], columns: Sequence[str], require: str | None = None) -> DataFrame:
+    """Outer-join per-user tables (at most one row per user each) by union and one aggregate.
+
+    Equivalent to chained full outer joins on ``user_id`` followed by filling missing values
+    with 0, but with a single shuffle on ``user_id`` instead of one per join. With
+    ``require``, only users present in the part that carries that column are kept (a left
+    join onto that part).
+    """
+    cols = list(columns)
+    tagged = []
+    for part in parts:
+        tagged.append(part.select("user_id", *[
+            (F.col(c) if c in part.columns else F.lit(None)).cast("bigint").alias(c) for c in cols]))
+    stacked = tagged[0]
+    for t in tagged[1:]:
+        stacked = stacked.unionByName(t)
+    merged = stacked.groupBy("user_id").agg(*[F.max(c).alias(c) for c in cols])
+    if require is not None:
+        merged = merged.filter(F.col(require).isNotNull())
+    return merged.na.fill(0, subset=cols)
+
+
 def segmentation_log(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(source, user_id, created_at)`` rows of the eight segmentation sources, no de-duplication.
 
@@ -127,12 +149,9 @@ def ptf_features(log: DataFrame, payments: DataFrame, requests: DataFrame,
         F.count_distinct(S.day_of("created_at")).cast("bigint").alias("total_using_days"),
     ).filter(F.col("first_at") >= F.lit(cutoff).cast("timestamp_ntz")).drop("first_at")
     points = purchase_totals(payments).select("user_id", "point_sum")
-    return (
-        per_user.join(points, "user_id", "left")
-        .join(request_counts(requests), "user_id", "left")
-        .na.fill(0, subset=["point_sum", "request_count"])
-        .select("user_id", *PTF_COLUMNS)
-    )
+    merged = merge_user_parts([per_user, points, request_counts(requests)], PTF_COLUMNS,
+                              require="total_using_days")
+    return merged.select("user_id", *PTF_COLUMNS)
 
 
 def exclude_early_rows(df: DataFrame, user_col: str, time_col: str = "created_at",
@@ -173,7 +192,7 @@ def vote_totals(records: DataFrame, question_sets: DataFrame, cap: int = VOTE_CA
     join = early_free_totals(question_sets, "user_id", [
         F.sum(S.list_length(S.parse_list("question_piece_id_list"))).cast("bigint").alias("join_times")],
         cutoff)
-    both = create.join(join, "user_id", "full").na.fill(0, subset=["create_times", "join_times"])
+    both = merge_user_parts([create, join], ["create_times", "join_times"])
     total = F.col("create_times") + F.col("join_times")
     return both.select(
         "user_id", "create_times", "join_times",
@@ -216,9 +235,8 @@ def behaviour_features(users: DataFrame, payments: DataFrame, requests: DataFram
         F.when(F.col("within_cap"), F.col("total_votes_count")).otherwise(F.lit(0))
         .cast("bigint").alias("total_votes_count"),
     )
-    out = votes.join(hearts, "user_id", "full").join(profile, "user_id", "full").join(
-        req, "user_id", "full")
-    return out.na.fill(0, subset=list(BEHAVIOUR_COLUMNS)).select("user_id", *BEHAVIOUR_COLUMNS)
+    out = merge_user_parts([votes, hearts, profile, req], BEHAVIOUR_COLUMNS)
+    return out.select("user_id", *BEHAVIOUR_COLUMNS)
 
 
 def top_by(df: DataFrame, column: str, n: int = 10) -> DataFrame:
