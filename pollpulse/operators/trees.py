@@ -395,9 +395,10 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
              max_bins: int = 32) -> TreeModel:
     """Multiclass AdaBoost (SAMME, Zhu et al. 2009) over Gini stumps.
 
-    Each round is one histogram pass (the stump and its leaf counts come from it) and one
-    aggregate for the weighted error; row weights are a column updated by expression and
-    checkpointed every few rounds.
+    Each round is one histogram pass: it gives the stump and the class weights of its two
+    leaves, hence the weighted error, and the new total weight follows from the error, so
+    the re-weighting (a column expression, normalised by that total) needs no extra pass.
+    Weights are checkpointed every few rounds to keep lineage short.
     """
     checkpoint_dir(train.sparkSession)
     features = list(features)
@@ -419,9 +420,9 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
             F.lit(1.0).alias("cnt"))
         stump = grow_trees(rows, binning, [0], stats, gini_score(k), class_leaf(k), spec)[0]
         pred = stump.expr(features, lambda v: F.lit(int(np.argmax(v))))
-        err_row = data.agg(F.sum(F.when(pred != F.col("_y"), F.col("_w")).otherwise(0.0)).alias("e"),
-                           F.sum("_w").alias("t")).first()
-        err = err_row["e"] / err_row["t"]
+        leaves = list(stump.leaves.values())
+        weight = sum(float(v.sum()) for v in leaves)
+        err = sum(float(v.sum() - v.max()) for v in leaves) / weight if weight > 0 else 0.0
         if err <= 0:
             members.append((stump, 1.0, 0))
             g, _ = stump.gains_by_feature(d)
@@ -436,10 +437,9 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
         g, _ = stump.gains_by_feature(d)
         if g.sum() > 0:
             imp += alpha * g / g.sum()
-        data = data.withColumn("_w", F.when(pred != F.col("_y"), F.col("_w") * math.exp(alpha))
-                               .otherwise(F.col("_w")))
-        total = data.agg(F.sum("_w")).first()[0]
-        data = data.withColumn("_w", F.col("_w") / F.lit(total))
+        total = (1.0 - err) + err * math.exp(alpha)
+        data = data.withColumn("_w", F.when(pred != F.col("_y"), F.col("_w") * (math.exp(alpha) / total))
+                               .otherwise(F.col("_w") / total))
         data = data.checkpoint() if r % 5 == 4 else data.persist()
     return TreeModel(features, classes, "samme", members, _normalise(imp, features))
 
