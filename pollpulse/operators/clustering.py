@@ -20,14 +20,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollpulse.operators.sampling import sample_users
+from pollpulse.session import cut_lineage
 
 # Largest number of points whose exact silhouette is computed against a broadcast copy.
 SILHOUETTE_MAX_POINTS = 200_000
 
 
+# Partitions of the distinct-vector table that seeded fits run on.
+FIT_PARTITIONS = 16
+
+
 def distinct_vectors(df: DataFrame, cols: Sequence[str], weight: str = "w") -> DataFrame:
-    """Distinct feature vectors with their multiplicity."""
-    return df.groupBy(*cols).agg(F.count("*").cast("double").alias(weight))
+    """Distinct feature vectors with their multiplicity, in a fixed layout.
+
+    The vectors are hash-partitioned on their values into a fixed number of partitions and
+    sorted within each, so a seeded fit sees the same rows in the same order whatever the
+    upstream partitioning was, and reruns reach the same clustering.
+    """
+    return df.groupBy(*cols).agg(F.count("*").cast("double").alias(weight)).repartition(
+        FIT_PARTITIONS, *cols).sortWithinPartitions(*cols)
 
 
 def nearest(cols: Sequence[str], centers: np.ndarray) -> Column:
@@ -98,7 +109,7 @@ def kmeans_fit(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, n_ini
     Returns the fixed-point centres and their within-cluster sum of squares. With fewer
     distinct vectors than k, every distinct vector is its own centre.
     """
-    vc = distinct_vectors(df, cols).checkpoint()
+    vc = cut_lineage(distinct_vectors(df, cols))
     n_distinct = vc.count()
     if n_distinct <= k:
         pts = np.array([[r[c] for c in cols] for r in vc.collect()], dtype=float)
@@ -167,7 +178,7 @@ def gmm_labels(df: DataFrame, cols: Sequence[str], k: int, out: str, seed: int =
 
     Components are renumbered by ascending mean sum.
     """
-    vc = distinct_vectors(df, cols).checkpoint()
+    vc = cut_lineage(distinct_vectors(df, cols))
     data = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(vc)
     model = GaussianMixture(k=k, seed=seed, tol=tol, maxIter=max_iter, weightCol="w",
                             featuresCol="_features", predictionCol="_pred").fit(data)

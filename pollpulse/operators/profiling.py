@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollpulse.operators.quantiles import exact_quantiles_long, to_long
+from pollpulse.session import cut_lineage
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
@@ -228,7 +229,7 @@ def shapiro_wilk(df: DataFrame, columns: Sequence[str], chunk: int = 4096) -> li
 
     cols = list(columns)
     long = to_long(df, cols)
-    ranks = cumulative_ranks(long).checkpoint()
+    ranks = cut_lineage(cumulative_ranks(long))
     chunks = ranks.select(
         "feature", "value", "lo_rank", "hi_rank", "n",
         F.explode(F.sequence(F.lit(0), F.ceil((F.col("hi_rank") - F.col("lo_rank")) / chunk).cast("int") - 1))

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pollpulse.session import cut_lineage
 
 
 def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
@@ -86,7 +87,7 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence
     quantile p sits at position ``p·(n − 1)`` of the sorted values.
     """
     keys = list(keys)
-    vc = long.groupBy(*keys, "value").agg(F.count("*").alias("w")).checkpoint()
+    vc = cut_lineage(long.groupBy(*keys, "value").agg(F.count("*").alias("w")))
     distinct_values = vc.count()
     if distinct_values <= SMALL_DISTINCT:
         # Few distinct values: one weighted exact percentile per key, whose buffer holds at

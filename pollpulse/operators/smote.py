@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollpulse.operators.sampling import global_rank, sample_key
+from pollpulse.session import cut_lineage
 
 # Largest number of distinct vectors of one class whose exact neighbours are computed
 # against a broadcast copy.
@@ -70,7 +71,7 @@ def smote(train: DataFrame, cols: Sequence[str], label: str = "label", k: int =
         return real.withColumn("synthetic", F.lit(False))
     target = max(sizes.values())
     keyed = real.withColumn("_k", sample_key(F.col(key), seed))
-    numbered = global_rank(keyed, "_k", ["label"], out="_row").checkpoint()
+    numbered = cut_lineage(global_rank(keyed, "_k", ["label"], out="_row"))
     parts = []
     for cls, size in sizes.items():
         need = target - size

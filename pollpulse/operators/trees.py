@@ -26,7 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollpulse.session import checkpoint_dir
+from pollpulse.session import checkpoint_dir, cut_lineage
 
 TREE_KEY = 1 << 32
 
@@ -373,9 +373,9 @@ def gini_forest(train: DataFrame, features: Sequence[str], label: str, spec: Gro
     else:
         exploded = exploded.withColumn("_w", F.lit(1.0))
     stats = [f"w{c}" for c in range(k)] + ["cnt"]
-    data = exploded.select("tree", *_bin_cols(d), *[
+    data = cut_lineage(exploded.select("tree", *_bin_cols(d), *[
         F.when(F.col("_y") == c, F.col("_w")).otherwise(0.0).alias(f"w{c}") for c in range(k)],
-        F.col("_w").alias("cnt")).filter(F.col("cnt") > 0).checkpoint()
+        F.col("_w").alias("cnt")).filter(F.col("cnt") > 0))
     if max_features is not None and max_features < d:
         def subset(t: int, n: int, m=max_features) -> list[int]:
             rng = np.random.default_rng([seed, t, n])
@@ -391,6 +391,24 @@ def gini_forest(train: DataFrame, features: Sequence[str], label: str, spec: Gro
     return TreeModel(features, classes, "vote", members, _normalise(imp, features))
 
 
+def _step(data: DataFrame, round_no: int, cached: list[DataFrame], every: int = 5) -> DataFrame:
+    """Keep an iteration's frame: cached in memory, and every few rounds checkpointed, at which
+    point the earlier cached frames are released."""
+    if round_no % every == every - 1:
+        out = cut_lineage(data)
+        _release(cached)
+        return out
+    out = data.persist()
+    cached.append(out)
+    return out
+
+
+def _release(cached: list[DataFrame]) -> None:
+    for f in cached:
+        f.unpersist()
+    cached.clear()
+
+
 def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int = 50, rate: float = 1.0,
              max_bins: int = 32) -> TreeModel:
     """Multiclass AdaBoost (SAMME, Zhu et al. 2009) over Gini stumps.
@@ -408,9 +426,10 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
     binning = fit_binning(train, features, max_bins)
     idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
     n = train.count()
-    data = train.select(*features, *binning.bin_columns(), idx[F.col(label)].alias("_y")).withColumn(
-        "_w", F.lit(1.0 / n)).checkpoint()
+    data = cut_lineage(train.select(*features, *binning.bin_columns(), idx[F.col(label)].alias("_y")).withColumn(
+        "_w", F.lit(1.0 / n)))
     members = []
+    cached: list[DataFrame] = []
     imp = np.zeros(d)
     spec = GrowSpec(max_depth=1, min_leaf=1, min_split=2)
     stats = [f"w{c}" for c in range(k)] + ["cnt"]
@@ -440,7 +459,8 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
         total = (1.0 - err) + err * math.exp(alpha)
         data = data.withColumn("_w", F.when(pred != F.col("_y"), F.col("_w") * (math.exp(alpha) / total))
                                .otherwise(F.col("_w") / total))
-        data = data.checkpoint() if r % 5 == 4 else data.persist()
+        data = _step(data, r, cached)
+    _release(cached)
     return TreeModel(features, classes, "samme", members, _normalise(imp, features))
 
 
@@ -462,11 +482,12 @@ def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds:
     k = len(classes)
     binning = fit_binning(train, features, max_bins)
     idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    data = train.select(*features, *binning.bin_columns(), idx[F.col(label)].alias("_y"),
-                        *[F.lit(0.0).alias(f"_s{c}") for c in range(k)]).checkpoint()
+    data = cut_lineage(train.select(*features, *binning.bin_columns(), idx[F.col(label)].alias("_y"),
+                        *[F.lit(0.0).alias(f"_s{c}") for c in range(k)]))
     spec = GrowSpec(max_depth=max_depth, min_leaf=min_leaf, min_split=2 * min_leaf, leafwise=leafwise,
                     max_leaves=max_leaves, min_child_hess=min_child_hess)
     members = []
+    cached: list[DataFrame] = []
     gain_total = np.zeros(d)
     gain_count = np.zeros(d)
     for r in range(rounds):
@@ -489,8 +510,8 @@ def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds:
             gain_total += g
             gain_count += n
             updates[f"_s{c}"] = F.col(f"_s{c}") + tree.expr(features, lambda v: F.lit(float(v[0])))
-        data = data.withColumns(updates)
-        data = data.checkpoint() if r % 5 == 4 else data.persist()
+        data = _step(data.withColumns(updates), r, cached)
+    _release(cached)
     if importance == "mean_gain":
         imp = np.where(gain_count > 0, gain_total / np.where(gain_count > 0, gain_count, 1), 0.0)
     else:

@@ -16,7 +16,7 @@ from pollpulse.operators import transforms as T
 from pollpulse.operators.features import PTF_COLUMNS
 from pollpulse.plans import deskew as D
 from pollpulse.plans import segmentation as SG
-from pollpulse.session import default_output_root
+from pollpulse.session import cut_lineage, default_output_root
 from pollpulse.sources.sinks import publish_table, read_published
 
 # Importance weights of the PPF features: pending votes, purchases, friends.
@@ -36,7 +36,7 @@ def _union(frames):
 
 
 def _robust(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SG.robust_scaled(SG._features(spark, source_dir)).checkpoint()
+    return cut_lineage(SG.robust_scaled(SG._features(spark, source_dir)))
 
 
 def kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _payer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     payers = SG.robust_scaled(SG._features(spark, source_dir)).filter(F.col("point_sum") > 0)
-    return SG.scores_for(payers.checkpoint()).checkpoint()
+    return cut_lineage(SG.scores_for(cut_lineage(payers)))
 
 
 def score_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def gmm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gmm_silhouette_by_sample_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silhouette of the Gaussian-mixture segments on seeded samples of growing size."""
-    labelled = C.gmm_labels(_robust(spark, source_dir), PTF_COLUMNS, 4, "segment").checkpoint()
+    labelled = cut_lineage(C.gmm_labels(_robust(spark, source_dir), PTF_COLUMNS, 4, "segment"))
     rows = []
     for n in GMM_SAMPLE_SIZES:
         s, got = C.sampled_silhouette(labelled, PTF_COLUMNS, "segment", n=n)
@@ -114,7 +114,7 @@ def silhouette_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pca_components(spark: SparkSession, source_dir: str) -> DataFrame:
     d = D.deskewed(spark, source_dir)
-    return T.pca_project(d, D.FEATURES, 2).select("user_id", "pc1", "pc2").checkpoint()
+    return cut_lineage(T.pca_project(d, D.FEATURES, 2).select("user_id", "pc1", "pc2"))
 
 
 def pca_segments(pcs: DataFrame) -> DataFrame:
@@ -150,12 +150,12 @@ def ppf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None =
     seeded sample, next to the segmented users.
     """
     root = out_dir or default_output_root(spark, source_dir, "segments")
-    w = ppf_weighted(D.deskewed(spark, source_dir)).checkpoint()
+    w = cut_lineage(ppf_weighted(D.deskewed(spark, source_dir)))
     fits = {k: C.kmeans_fit(w, PPF_COLUMNS, k, n_init=n_init) for k in (3, 4)}
     labelled = w
     for k, (centers, _) in fits.items():
         labelled = labelled.withColumn(f"cluster_k{k}", C.nearest(PPF_COLUMNS, C.order_centers(centers, C.by_sum)))
-    labelled = labelled.checkpoint()
+    labelled = cut_lineage(labelled)
     curve = [(k, fits[k][1]) if k in fits else (k, v) for k, v in
              C.elbow(w, PPF_COLUMNS, [k for k in range(1, 11) if k not in fits])] + \
         [(k, fits[k][1]) for k in fits]

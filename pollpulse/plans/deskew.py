@@ -18,7 +18,7 @@ from pollpulse.operators import transforms as T
 from pollpulse.operators.features import BEHAVIOUR_COLUMNS
 from pollpulse.operators.quantiles import cumulative_ranks, to_long
 from pollpulse.plans.features import compute_behaviour_features
-from pollpulse.session import checkpoint_dir
+from pollpulse.session import checkpoint_dir, cut_lineage
 
 FEATURES = list(BEHAVIOUR_COLUMNS)
 # Features the kept de-skewing chain sends through Box-Cox after the log.
@@ -27,7 +27,7 @@ BOX_COX_FEATURES = ("total_votes_count", "block_count", "report_count")
 
 def behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_dir(spark)
-    return compute_behaviour_features(spark, source_dir).checkpoint()
+    return cut_lineage(compute_behaviour_features(spark, source_dir))
 
 
 def shift_and_log(df: DataFrame) -> DataFrame:
@@ -37,12 +37,12 @@ def shift_and_log(df: DataFrame) -> DataFrame:
 
 def deskew(df: DataFrame) -> DataFrame:
     """The kept chain: shift pending_chat, log every feature, Box-Cox three counts."""
-    logged = shift_and_log(df).checkpoint()
+    logged = cut_lineage(shift_and_log(df))
     return T.box_cox(logged, BOX_COX_FEATURES).select("user_id", *FEATURES)
 
 
 def deskewed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return deskew(behaviour(spark, source_dir)).checkpoint()
+    return cut_lineage(deskew(behaviour(spark, source_dir)))
 
 
 def _pop_skew(df: DataFrame, col: str) -> F.Column:
@@ -58,7 +58,7 @@ def deskewed_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def box_cox_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maximum-likelihood Box-Cox shift, λ and likelihood of every feature after shift and log."""
-    logged = shift_and_log(behaviour(spark, source_dir)).checkpoint()
+    logged = cut_lineage(shift_and_log(behaviour(spark, source_dir)))
     fits = T.fit_box_cox(logged, FEATURES)
     rows = [(c, float(fits[c][0]), fits[c][1], fits[c][2]) for c in FEATURES]
     return spark.createDataFrame(rows, "feature string, shift double, lambda double, log_likelihood double")
@@ -77,7 +77,7 @@ def yeo_johnson_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 def transform_skew_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Skewness of each feature raw and under log, square root, Box-Cox and Yeo-Johnson."""
     raw = behaviour(spark, source_dir)
-    shifted = T.shift_to_zero(raw, ["pending_chat"]).checkpoint()
+    shifted = cut_lineage(T.shift_to_zero(raw, ["pending_chat"]))
     variants = {
         "raw": raw,
         "log": T.log_transform(shifted, FEATURES),

@@ -19,7 +19,7 @@ from pollpulse.operators.smote import smote
 from pollpulse.plans import clusters as CL
 from pollpulse.plans import deskew as D
 from pollpulse.plans import segmentation as SG
-from pollpulse.session import default_output_root
+from pollpulse.session import cut_lineage, default_output_root
 from pollpulse.sources.sinks import publish_table
 
 FEATURES = D.FEATURES
@@ -33,13 +33,13 @@ SHALLOW = TR.GrowSpec(max_depth=2, min_leaf=10, min_split=30)
 def labelled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users with their eight de-skewed features and their k = 3 PCA segment as ``label``."""
     d = D.deskewed(spark, source_dir)
-    pcs = D.T.pca_project(d, FEATURES, 2).select("user_id", "pc1", "pc2").checkpoint()
+    pcs = cut_lineage(D.T.pca_project(d, FEATURES, 2).select("user_id", "pc1", "pc2"))
     seg = CL.pca_segments(pcs).select("user_id", F.col("segment_k3").alias("label"))
-    return d.join(seg, "user_id").checkpoint()
+    return cut_lineage(d.join(seg, "user_id"))
 
 
 def split_users(data: DataFrame) -> DataFrame:
-    return SM.stratified_split(data, "label").join(data.drop("label"), "user_id").checkpoint()
+    return cut_lineage(SM.stratified_split(data, "label").join(data.drop("label"), "user_id"))
 
 
 def fit(name: str, preset: str, train: DataFrame):
@@ -79,8 +79,8 @@ def _segments(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     for preset in PRESETS:
         model = fit(name, preset, train)
         pred = model.predict(test, keep=["user_id", "label"])
-        parts.append(pred.select(F.lit(preset).alias("preset"), "user_id",
-                                 F.col("label").cast("int"), F.col("prediction").cast("int")).checkpoint())
+        parts.append(cut_lineage(pred.select(F.lit(preset).alias("preset"), "user_id",
+                                 F.col("label").cast("int"), F.col("prediction").cast("int"))))
     return parts[0].unionByName(parts[1])
 
 
@@ -139,7 +139,7 @@ def _cv(train_folds: DataFrame, models=MODELS) -> list[tuple[str, str, float, fl
 def _train_folds(data: DataFrame) -> DataFrame:
     train = data.filter(F.col("split") == "train")
     folds = SM.assign_folds(train, "label").select("user_id", "fold")
-    return train.join(folds, "user_id").checkpoint()
+    return cut_lineage(train.join(folds, "user_id"))
 
 
 def cross_validated_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def _comparison(spark: SparkSession, data: DataFrame):
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     model = fit(best, "shallow", train)
-    pairs = model.predict(test, keep=["user_id", "label"]).checkpoint()
+    pairs = cut_lineage(model.predict(test, keep=["user_id", "label"]))
     scores = EV.weighted_scores(pairs)
     rows = [(name, i + 1, f1, i == 0, scores["accuracy"] if i == 0 else None,
              scores["f1_weighted"] if i == 0 else None) for i, (name, _, f1, _) in enumerate(ranked)]
@@ -218,7 +218,7 @@ def smote_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
 def rf_importance_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Robust-scaled PTF features weighted by forest importances learned from k-means segments."""
     rs = CL._robust(spark, source_dir)
-    seg = CL.C.kmeans_labels(rs, list(SG.PTF_COLUMNS), 4, "segment").checkpoint()
+    seg = cut_lineage(CL.C.kmeans_labels(rs, list(SG.PTF_COLUMNS), 4, "segment"))
     model = TR.mllib_tree(seg, list(SG.PTF_COLUMNS), "segment", forest=True, n_trees=100, max_depth=30)
     w = model.importances
     expr = sum((F.lit(float(w.get(c) or 0.0)) * F.col(c) for c in SG.PTF_COLUMNS), F.lit(0.0))

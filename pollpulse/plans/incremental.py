@@ -22,7 +22,7 @@ from pollpulse.operators import features as FE
 from pollpulse.operators.cleaning import activity_rows
 from pollpulse.plans import features as _features
 from pollpulse.plans import marts as _marts
-from pollpulse.session import default_output_root
+from pollpulse.session import cut_lineage, default_output_root
 from pollpulse.sources.raw import MART_SOURCES, SEGMENTATION_SOURCES, read_raw
 from pollpulse.sources.sinks import current_version, publish_table, read_published
 
@@ -82,8 +82,8 @@ def incremental_mart_merge(spark: SparkSession, source_dir: str, out_dir: str |
     fresh_days.write.mode("append").partitionBy("month", "run").parquet(f"{root}/state/user_days")
     store = f"{root}/state/user_days"
     batch = spark.read.parquet(store).filter(F.col("run") == run)
-    touched = A.active_users(batch.select(F.lit(0).alias("user_id"), "day")).select(
-        "grain", "period_start").checkpoint()
+    touched = cut_lineage(A.active_users(batch.select(F.lit(0).alias("user_id"), "day")).select(
+        "grain", "period_start"))
     months = [r["m"] for r in touched.select(F.explode(F.array(
         S.month_start("period_start"), S.month_start(F.date_add("period_start", 6)))).alias("m"))
         .distinct().collect()]
@@ -126,10 +126,10 @@ def incremental_feature_upsert(spark: SparkSession, source_dir: str, out_dir: st
         return spark.read.parquet(f"{root}/state/{name}")
 
     days = state("user_days")
-    touched = days.filter(F.col("run") == run).select("user_id").unionByName(
+    touched = cut_lineage(days.filter(F.col("run") == run).select("user_id").unionByName(
         state("payments").filter(F.col("run") == run).select("user_id")).unionByName(
         state("requests").filter(F.col("run") == run).select(F.col("send_user_id").alias("user_id"))
-    ).distinct().checkpoint()
+    ).distinct())
     cutoff = F.lit(FE.CUTOFF).cast("timestamp_ntz").cast("date")
     per_user = days.drop("run").distinct().join(touched, "user_id", "left_semi").groupBy("user_id").agg(
         F.min("day").alias("first_day"), F.count("*").cast("bigint").alias("total_using_days"))

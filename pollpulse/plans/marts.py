@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollpulse.operators import activity as A
-from pollpulse.session import default_output_root
+from pollpulse.session import cut_lineage, default_output_root
 from pollpulse.sources.raw import MART_SOURCES, read_raw
 from pollpulse.sources.sinks import publish_table, read_published
 
@@ -97,7 +97,7 @@ def active_users_refresh(spark: SparkSession, source_dir: str, out_dir: str | No
     is published from it. Returns the published marts in long form.
     """
     root = _out(spark, source_dir, out_dir)
-    active = A.active_users(mart_activity_days(spark, source_dir)).checkpoint()
+    active = cut_lineage(A.active_users(mart_activity_days(spark, source_dir)))
     _publish_active(active, root)
     return _published_active(spark, root)
 
@@ -135,7 +135,7 @@ def refresh_all_marts(spark: SparkSession, source_dir: str, out_dir: str | None
     root = _out(spark, source_dir, out_dir)
     publish_table(mart_user_days(spark, source_dir), root, "user_days")
     shared = read_published(spark, root, "user_days")
-    active = A.active_users(shared).checkpoint()
+    active = cut_lineage(A.active_users(shared))
     _publish_active(active, root)
     payments = read_raw(spark, source_dir, "accounts_paymenthistory")
     publish_table(A.daily_heart_metrics(payments), root, "daily_heart_metrics")

@@ -21,7 +21,7 @@ from pollpulse.operators import quantiles as Q
 from pollpulse.operators import transforms as T
 from pollpulse.operators.features import PTF_COLUMNS
 from pollpulse.plans.features import PTF_FEATURES_CTES, compute_ptf_features
-from pollpulse.session import checkpoint_dir, default_output_root
+from pollpulse.session import checkpoint_dir, cut_lineage, default_output_root
 from pollpulse.sources.sinks import publish_table, read_published
 
 # Groups per scaled feature when measuring within-group variation (T, F, P).
@@ -32,7 +32,7 @@ SCORE_QS = (3, 5)
 
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_dir(spark)
-    return compute_ptf_features(spark, source_dir).checkpoint()
+    return cut_lineage(compute_ptf_features(spark, source_dir))
 
 
 def robust_scaled(ptf: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ class PtfRun:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.features = _features(spark, source_dir)
-        self.scaled = ptf_scaled(self.features).checkpoint()
+        self.scaled = cut_lineage(ptf_scaled(self.features))
 
     def min_cv(self, safe: bool = True) -> DataFrame:
         return cluster_cv(self.scaled, safe=safe)
@@ -164,7 +164,7 @@ class PtfRun:
 
     def segmentation(self) -> DataFrame:
         w = _weights(self.weights(), "sqrt")
-        scored = weighted_score(self.scaled, w, "PTF_SCORE").checkpoint()
+        scored = cut_lineage(weighted_score(self.scaled, w, "PTF_SCORE"))
         seg = segment_by_score(scored, "PTF_SCORE", 4, "PTF_cluster_k4")
         return self.features.join(seg.select("user_id", "PTF_SCORE", "PTF_cluster_k4"), "user_id").select(
             "user_id", *PTF_COLUMNS, "PTF_SCORE", "PTF_cluster_k4")
@@ -195,12 +195,12 @@ def ptf_scaled_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quantile_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantile scores 1..q (q = 3, 5) of the robust-scaled PTF features."""
-    return scores_for(robust_scaled(_features(spark, source_dir)).checkpoint())
+    return scores_for(cut_lineage(robust_scaled(_features(spark, source_dir))))
 
 
 def approx_quantile_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantile scores with approximate edges (rank error ≤ 0.001·n) for very large inputs."""
-    return scores_for(robust_scaled(_features(spark, source_dir)).checkpoint(), approx=True)
+    return scores_for(cut_lineage(robust_scaled(_features(spark, source_dir))), approx=True)
 
 
 def ptf_points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def ptf_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payer_ptf_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantile scores and points refitted on users whose scaled point_sum is above 0."""
-    payers = robust_scaled(_features(spark, source_dir)).filter(F.col("point_sum") > 0).checkpoint()
+    payers = cut_lineage(robust_scaled(_features(spark, source_dir)).filter(F.col("point_sum") > 0))
     return with_points(scores_for(payers))
 
 
@@ -246,7 +246,7 @@ def ptf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None =
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean score and scaled features per final PTF segment, with segment sizes."""
     run = PtfRun(spark, source_dir)
-    return segment_profile_of(run.segmentation().checkpoint(), run.scaled)
+    return segment_profile_of(cut_lineage(run.segmentation()), run.scaled)
 
 
 def quantile_grades(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
@@ -255,7 +255,7 @@ def quantile_grades(spark: SparkSession, source_dir: str, strict: bool = False)
     Equal quantile edges have no fallback: the grades are undefined, an error is logged (or
     raised with ``strict``) and no rows are returned.
     """
-    seg = PtfRun(spark, source_dir).segmentation().checkpoint()
+    seg = cut_lineage(PtfRun(spark, source_dir).segmentation())
     edges = Q.exact_quantiles(seg, ["PTF_SCORE"], Q.quantile_edges(6))["PTF_SCORE"]
     if edges is None or len(set(edges)) < len(edges):
         message = f"PTF_SCORE has equal sextile edges {edges}; grades are undefined"
@@ -273,7 +273,7 @@ def raw_cv_kmeans_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     cvs = {r["feature"]: r["min_cv"] for r in rows if r["min_cv"] is not None}
     total = sum(cvs.values())
     weights = {c: v / total for c, v in cvs.items()} if total else {}
-    scored = weighted_score(run.scaled, weights, "score_raw").checkpoint()
+    scored = cut_lineage(weighted_score(run.scaled, weights, "score_raw"))
     bounds = K1.fitted_bounds(scored, ["score_raw"], [6, 4])
     return scored.select(
         "user_id", "score_raw",
@@ -293,7 +293,7 @@ def elbow_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of the final PTF score on a 200-point grid (Scott's bandwidth)."""
-    seg = PtfRun(spark, source_dir).segmentation().checkpoint()
+    seg = cut_lineage(PtfRun(spark, source_dir).segmentation())
     return P.density_curve(seg, "PTF_SCORE", points)
 
 

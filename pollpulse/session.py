@@ -51,3 +51,13 @@ def default_output_root(spark: SparkSession, source_dir: str, job: str) -> str:
     key = hashlib.sha1(os.path.abspath(source_dir).encode() if "://" not in source_dir
                        else source_dir.encode()).hexdigest()[:12]
     return f"{warehouse.rstrip('/')}/pollpulse/{key}/{job}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return the checkpointed frame.
+
+    Used where a result is reused several times or at the end of an iterative step, so a
+    lost executor recomputes from the checkpoint instead of the whole plan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

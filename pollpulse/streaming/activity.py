@@ -20,7 +20,7 @@ from pollpulse.functions import scalars as S
 from pollpulse.operators import activity as A
 from pollpulse.operators.cleaning import activity_rows
 from pollpulse.plans import marts as _marts
-from pollpulse.session import default_output_root
+from pollpulse.session import cut_lineage, default_output_root
 from pollpulse.sources.raw import MART_SOURCES, declared_schema
 from pollpulse.sources.sinks import current_version, publish_table, read_published
 
@@ -77,7 +77,7 @@ ACTIVE_SCHEMA = "grain string, period_start date, active_users bigint"
 
 def _merge_active(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     state = f"{root}/state"
-    rows = _append_user_days(batch, batch_id, state).select("day").distinct().checkpoint()
+    rows = cut_lineage(_append_user_days(batch, batch_id, state).select("day").distinct())
     touched = A.active_users(rows.select(F.lit(0).alias("user_id"), "day")).select("grain", "period_start")
     # Months whose user-days can contribute to a touched period (a week may span two months).
     months = touched.select(F.explode(F.array(
