@@ -190,18 +190,129 @@ def _bin_cols(d: int) -> list[str]:
     return [f"b_{j}" for j in range(d)]
 
 
+def _revert_nodes(rejected: Sequence[tuple[int, int]]) -> Column:
+    """Send the rows of undone splits back from the children to the parent node."""
+    keys, parents = [], []
+    for t, n in rejected:
+        for child in (2 * n, 2 * n + 1):
+            keys.append(t * TREE_KEY + child)
+            parents.append(n)
+    key = F.col("tree").cast("bigint") * F.lit(TREE_KEY) + F.col("node")
+    back = F.try_element_at(F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
+                                              F.array(*[F.lit(v) for v in parents]).cast("array<bigint>")), key)
+    return F.when(back.isNull(), F.col("node")).otherwise(back)
+
+
+def _grow_leafwise(data: DataFrame, binning: Binning, trees: Sequence[int], stats: Sequence[str],
+                   score: Callable[[np.ndarray], np.ndarray], leaf: Callable[[np.ndarray], np.ndarray],
+                   spec: GrowSpec, ci: int, hi: int | None) -> dict[int, Tree]:
+    """Best-leaf-first growth with speculative passes.
+
+    Each pass tentatively splits, per tree, the open leaves with the highest gains (as many
+    as the leaf budget allows) and computes their children's histograms at once. The driver
+    then replays best-first order: it accepts the best leaf while that leaf was split in
+    this pass, adding its children (whose gains are now known) to the open set, and stops at
+    the first leaf that still needs a pass. Tentative splits not reached are undone. The
+    trees equal strict one-leaf-per-pass growth, with fewer passes.
+    """
+    d = len(binning.features)
+    nb = binning.n_bins
+    result = {t: Tree() for t in trees}
+    depth = {t: {1: 0} for t in trees}
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    frontier: dict[int, dict[int, tuple]] = {t: {} for t in trees}
+    data = data.withColumn("node", F.lit(1).cast("bigint")).persist()
+    frames = [data]
+
+    def budget(t: int) -> float:
+        cap = spec.max_leaves if spec.max_leaves is not None else math.inf
+        return cap - (1 + len(result[t].splits))
+
+    def candidates_of(hists, pending):
+        found = {}
+        for t, nodes in pending.items():
+            for n in nodes:
+                h = hists.get((t, n))
+                if h is None:
+                    continue
+                if spec.max_depth is not None and depth[t][n] >= spec.max_depth:
+                    continue
+                allowed = list(spec.feature_subset(t, n)) if spec.feature_subset else range(d)
+                best, _ = _best_split(h, score, spec, ci, hi, allowed)
+                if best is not None:
+                    found[(t, n)] = best
+        return found
+
+    root = _histograms(data, {t: {1} for t in trees}, d, nb, stats)
+    for t in trees:
+        if (t, 1) in root:
+            totals[(t, 1)] = root[(t, 1)][0].sum(axis=0)
+    for (t, n), c in candidates_of(root, {t: {1} for t in trees}).items():
+        frontier[t][n] = c
+    while True:
+        tentative: dict[tuple[int, int], tuple[int, int]] = {}
+        for t in trees:
+            room = budget(t)
+            if room <= 0 or not frontier[t]:
+                continue
+            ranked = sorted(frontier[t].items(), key=lambda kv: (-kv[1][2], kv[0]))
+            for n, (j, b, _, _, _) in ranked[:int(min(room, len(ranked)))]:
+                tentative[(t, n)] = (j, b)
+        if not tentative:
+            break
+        data = data.withColumn("node", _new_nodes(tentative)).persist()
+        frames.append(data)
+        pending: dict[int, set[int]] = {t: set() for t in trees}
+        child_stats = {}
+        for (t, n) in tentative:
+            _, _, _, left, right = frontier[t][n]
+            for child, st in ((2 * n, left), (2 * n + 1, right)):
+                child_stats[(t, child)] = st
+                depth[t][child] = depth[t][n] + 1
+                at_limit = spec.max_depth is not None and depth[t][child] >= spec.max_depth
+                if not (at_limit or st[ci] < max(spec.min_split, 2 * spec.min_leaf)):
+                    pending[t].add(child)
+        child_cands = candidates_of(_histograms(data, pending, d, nb, stats), pending)
+        rejected = []
+        for t in trees:
+            open_ = dict(frontier[t])
+            while budget(t) > 0 and open_:
+                n, (j, b, g, _, _) = max(open_.items(), key=lambda kv: (kv[1][2], -kv[0]))
+                if (t, n) not in tentative:
+                    break
+                result[t].splits[n] = (j, b, binning.edges[j][b], g)
+                del open_[n]
+                del frontier[t][n]
+                for child in (2 * n, 2 * n + 1):
+                    totals[(t, child)] = child_stats[(t, child)]
+                    if (t, child) in child_cands:
+                        open_[child] = frontier[t][child] = child_cands[(t, child)]
+            rejected += [(tt, n) for (tt, n) in tentative if tt == t and n not in result[t].splits]
+        if rejected:
+            data = data.withColumn("node", _revert_nodes(rejected)).persist()
+            frames.append(data)
+    for f in frames:
+        f.unpersist()
+    for (t, n), total in totals.items():
+        if n not in result[t].splits:
+            result[t].leaves[n] = leaf(total)
+    return result
+
+
 def grow_trees(data: DataFrame, binning: Binning, trees: Sequence[int], stats: Sequence[str],
                score: Callable[[np.ndarray], np.ndarray], leaf: Callable[[np.ndarray], np.ndarray],
                spec: GrowSpec, count_stat: str = "cnt", hess_stat: str | None = None) -> dict[int, Tree]:
     """Grow one tree per ``tree`` value of ``data`` (rows: tree, node, b_j..., stats).
 
-    Level-wise: every open node is split in the same pass. Leaf-wise: each tree splits its
-    single best leaf per pass, up to ``max_leaves`` leaves.
+    Level-wise: every open node is split in the same pass. Leaf-wise: best leaf first, up to
+    ``max_leaves`` leaves (see ``_grow_leafwise``).
     """
     d = len(binning.features)
     nb = binning.n_bins
     ci = list(stats).index(count_stat)
     hi = list(stats).index(hess_stat) if hess_stat else None
+    if spec.leafwise:
+        return _grow_leafwise(data, binning, trees, stats, score, leaf, spec, ci, hi)
     result = {t: Tree() for t in trees}
     depth = {t: {1: 0} for t in trees}
     data = data.withColumn("node", F.lit(1).cast("bigint")).persist()
