@@ -119,6 +119,7 @@ class GrowSpec:
     min_child_hess: float = 0.0
     min_gain: float = 1e-12
     feature_subset: Callable[[int, int], Sequence[int]] | None = None
+    max_tentative: int | None = None  # leaf-wise: tentative splits per tree and pass (None: budget)
 
 
 def _histograms(data: DataFrame, open_nodes: dict[int, set[int]], d: int, n_bins: int,
@@ -256,7 +257,8 @@ def _grow_leafwise(data: DataFrame, binning: Binning, trees: Sequence[int], stat
             if room <= 0 or not frontier[t]:
                 continue
             ranked = sorted(frontier[t].items(), key=lambda kv: (-kv[1][2], kv[0]))
-            for n, (j, b, _, _, _) in ranked[:int(min(room, len(ranked)))]:
+            limit = min(room, len(ranked), spec.max_tentative or len(ranked))
+            for n, (j, b, _, _, _) in ranked[:int(limit)]:
                 tentative[(t, n)] = (j, b)
         if not tentative:
             break

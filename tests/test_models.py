@@ -173,3 +173,22 @@ def test_smote_balances_classes_inside_bounding_boxes(split_planted):
     outside = synth.filter(" OR ".join(f"({c} < lo_{c} - 1e-9 OR {c} > hi_{c} + 1e-9)" for c in FEATS))
     assert outside.count() == 0
     assert out.filter("synthetic AND user_id IS NOT NULL").count() == 0
+
+
+def test_speculative_leafwise_equals_one_leaf_per_pass(spark, split_planted):
+    train, _ = split_planted
+    binning = TR.fit_binning(train, FEATS, 16)
+    rows = train.select(F.lit(0).alias("tree"), *binning.bin_columns(),
+                        F.when(F.col("label") == 0, 1.0).otherwise(0.0).alias("w0"),
+                        F.when(F.col("label") == 1, 1.0).otherwise(0.0).alias("w1"),
+                        F.when(F.col("label") == 2, 1.0).otherwise(0.0).alias("w2"),
+                        F.lit(1.0).alias("cnt"))
+    stats = ["w0", "w1", "w2", "cnt"]
+    fast = TR.grow_trees(rows, binning, [0], stats, TR.gini_score(3), TR.class_leaf(3),
+                         TR.GrowSpec(max_depth=None, min_leaf=5, leafwise=True, max_leaves=9))[0]
+    strict = TR.grow_trees(rows, binning, [0], stats, TR.gini_score(3), TR.class_leaf(3),
+                           TR.GrowSpec(max_depth=None, min_leaf=5, leafwise=True, max_leaves=9,
+                                       max_tentative=1))[0]
+    assert fast.splits == strict.splits
+    assert set(fast.leaves) == set(strict.leaves)
+    assert len(fast.leaves) <= 9
