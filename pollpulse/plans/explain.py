@@ -8,6 +8,8 @@ library-default deep trees and forests use MLlib.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ FEATURES = D.FEATURES
 MODELS = ("decision_tree", "random_forest", "adaboost", "boosted_trees", "leafwise_boosted")
 PRESETS = ("default", "shallow")
 
+# Independent model fits submitted to Spark at the same time.
+PARALLEL_FITS = 5
+
 # Shallow tree limits: depth at most 2, leaves of at least 10 rows, splits of nodes of 30+.
 SHALLOW = TR.GrowSpec(max_depth=2, min_leaf=10, min_split=30)
 
@@ -75,12 +80,13 @@ def _segments(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     data = split_users(labelled(spark, source_dir))
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
-    parts = []
-    for preset in PRESETS:
+    def run(preset: str) -> DataFrame:
         model = fit(name, preset, train)
         pred = model.predict(test, keep=["user_id", "label"])
-        parts.append(cut_lineage(pred.select(F.lit(preset).alias("preset"), "user_id",
-                                 F.col("label").cast("int"), F.col("prediction").cast("int"))))
+        return cut_lineage(pred.select(F.lit(preset).alias("preset"), "user_id",
+                                       F.col("label").cast("int"), F.col("prediction").cast("int")))
+
+    parts = _in_parallel([lambda p=p: run(p) for p in PRESETS])
     return parts[0].unionByName(parts[1])
 
 
@@ -120,17 +126,28 @@ def leafwise_boosted_segments(spark: SparkSession, source_dir: str) -> DataFrame
     return _segments(spark, source_dir, "leafwise_boosted")
 
 
+def _in_parallel(tasks, workers: int = PARALLEL_FITS):
+    """Run independent fits as concurrent Spark jobs (each fit is many small jobs, so
+    overlapping them keeps the cluster busy); results keep the order of ``tasks``."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
+def _fold_scores(name: str, train_folds: DataFrame, fold: int) -> dict[str, float]:
+    tr = train_folds.filter(F.col("fold") != fold)
+    te = train_folds.filter(F.col("fold") == fold)
+    model = fit(name, "shallow", tr)
+    return EV.weighted_scores(model.predict(te, keep=["user_id", "label"]))
+
+
 def _cv(train_folds: DataFrame, models=MODELS) -> list[tuple[str, str, float, float]]:
+    tasks = [(name, fold) for name in models for fold in range(5)]
+    scores = _in_parallel([lambda n=n, f=f: _fold_scores(n, train_folds, f) for n, f in tasks])
     rows = []
     for name in models:
-        f1s, recalls = [], []
-        for fold in range(5):
-            tr = train_folds.filter(F.col("fold") != fold)
-            te = train_folds.filter(F.col("fold") == fold)
-            model = fit(name, "shallow", tr)
-            scores = EV.weighted_scores(model.predict(te, keep=["user_id", "label"]))
-            f1s.append(scores["f1_weighted"])
-            recalls.append(scores["recall_weighted"])
+        got = [s for (n, _), s in zip(tasks, scores) if n == name]
+        f1s = [g["f1_weighted"] for g in got]
+        recalls = [g["recall_weighted"] for g in got]
         rows.append((name, "f1_weighted", float(np.mean(f1s)), float(np.std(f1s))))
         rows.append((name, "recall_weighted", float(np.mean(recalls)), float(np.std(recalls))))
     return rows
@@ -183,9 +200,10 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised importances of the five shallow models, ranked per model."""
     data = split_users(labelled(spark, source_dir))
     train = data.filter(F.col("split") == "train")
+    models = _in_parallel([lambda n=n: fit(n, "shallow", train) for n in MODELS])
     rows = []
-    for name in MODELS:
-        rows += _importance_rows(name, fit(name, "shallow", train).importances)
+    for name, model in zip(MODELS, models):
+        rows += _importance_rows(name, model.importances)
     return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
 
 
