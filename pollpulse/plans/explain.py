@@ -208,7 +208,7 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_explanation(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """End to end: PCA segments, shallow classifiers, comparison, and the best model's drivers.
+    """End to end: PCA segments, shallow classifiers, comparison, and what drives the segments.
 
     Publishes the labelled feature table and the best model's classification report.
     """
