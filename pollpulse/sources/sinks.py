@@ -1,9 +1,10 @@
-"""Sinks: CSV staging of marts and atomic publication of tables.
+"""Sinks: publication of tables as immutable versions with commit markers.
 
-A published table is a folder of immutable versions plus a one-line ``_CURRENT`` pointer.
-Each run writes a complete new version, then swaps the pointer with one atomic rename, so
-a reader always sees exactly one finished run: a job stopped part way leaves an orphan
-version that nothing points to, and a rerun simply publishes another complete version.
+A published table is a folder of versions. A run writes a complete new version folder,
+then creates an empty commit marker named after that version; readers take the newest
+committed version. A job stopped part way leaves an uncommitted folder that no reader
+sees, a rerun commits another complete version, and nothing that exists is ever
+overwritten or deleted: publishing only adds files.
 """
 
 from __future__ import annotations
@@ -13,16 +14,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+MARKERS = "_committed"
 
 
 def new_version() -> str:
-    return time.strftime("v%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    """Version names sort in creation order (nanosecond clock, then a random suffix)."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_mart_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a (small) mart as headered CSV, the format dashboards load."""
-    df.write.mode("overwrite").csv(path, header=True)
+def write_mart_csv(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
+    """Publish a (small) mart as headered CSV, the format dashboards load.
+
+    Same versioned layout as ``publish_table``: a complete new folder, then its commit marker.
+    """
+    return publish_table(df, root, name, version, fmt="csv")
 
 
 def _hadoop(spark: SparkSession):
@@ -31,53 +36,47 @@ def _hadoop(spark: SparkSession):
     return jvm, conf
 
 
-def _write_pointer(spark: SparkSession, pointer: str, text: str) -> None:
-    """Write ``text`` to ``pointer`` atomically: a temporary file renamed over the old one."""
+def _commit(spark: SparkSession, folder: str, version: str) -> None:
+    """Create the empty commit marker of ``version`` (a new file; never replaces one)."""
     jvm, conf = _hadoop(spark)
-    Path = jvm.org.apache.hadoop.fs.Path
-    target = Path(pointer)
-    fs = target.getFileSystem(conf)
-    tmp = Path(f"{pointer}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    Rename = jvm.org.apache.hadoop.fs.Options.Rename
-    opts = spark.sparkContext._gateway.new_array(Rename, 1)
-    opts[0] = Rename.OVERWRITE
-    ctx.rename(tmp, target, opts)
-
-
-def _read_pointer(spark: SparkSession, pointer: str) -> str | None:
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKERS}/{version}")
+    fs = marker.getFileSystem(conf)
+    fs.create(marker, False).close()
+
+
+def _latest_commit(spark: SparkSession, folder: str) -> str | None:
     jvm, conf = _hadoop(spark)
-    Path = jvm.org.apache.hadoop.fs.Path
-    p = Path(pointer)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKERS}")
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
         return None
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    names = [n for n in names if n.startswith("v")]
+    return max(names) if names else None
 
 
-def publish_table(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
+def publish_table(df: DataFrame, root: str, name: str, version: str | None = None,
+                  fmt: str = "parquet") -> str:
     """Write ``df`` as a new complete version of table ``name`` under ``root``, then make it current.
 
-    Returns the version folder. Readers use ``read_published``.
+    Nothing existing is overwritten or removed. Returns the version folder. Readers use
+    ``read_published``.
     """
     version = version or new_version()
     folder = f"{root.rstrip('/')}/{name}"
     path = f"{folder}/{version}"
-    df.write.mode("errorifexists").parquet(path)
-    _write_pointer(df.sparkSession, f"{folder}/{POINTER}", version)
+    writer = df.write.mode("errorifexists")
+    if fmt == "csv":
+        writer.csv(path, header=True)
+    else:
+        writer.parquet(path)
+    _commit(df.sparkSession, folder, version)
     return path
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    return _read_pointer(spark, f"{root.rstrip('/')}/{name}/{POINTER}")
+    """The newest committed version of table ``name``, or None before the first publication."""
+    return _latest_commit(spark, f"{root.rstrip('/')}/{name}")
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -4,10 +4,12 @@ Each raw source is read as an append-only file stream (new files land in its fol
 Late rows are never dropped: no watermark discards them; instead every micro-batch is merged
 into stored state and only the periods it touches are recomputed.
 
-Exactly-once: every micro-batch writes its contribution to state partitions named by its
-batch id with dynamic partition overwrite, so a batch replayed after a restart replaces its
-own earlier output instead of adding to it; marts are then recomputed for the touched
-periods from the state and published as a new complete version (an atomic pointer swap).
+Exactly-once: every micro-batch appends its contribution to state partitions named by its
+batch id. A batch replayed after a restart reads the same input offsets and appends the same
+rows again, and the state is always read back de-duplicated (distinct user-days, one partial
+per batch and day), so nothing is counted twice and nothing is ever overwritten or deleted.
+Marts are then recomputed for the touched periods from the state and published as a new
+complete version (an atomic pointer swap).
 Progress lives in the stream checkpoint, so a restarted query resumes where it stopped.
 """
 
@@ -58,11 +60,14 @@ def activity_stream(spark: SparkSession, source_dir: str, tables=MART_SOURCES,
 
 
 def _append_user_days(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
-    """Store a batch's distinct user-days under (month, batch) partitions, idempotently."""
+    """Append a batch's distinct user-days under (month, batch) partitions.
+
+    A batch replayed after a restart appends the same pairs again; every reader counts
+    distinct users, so the repeat changes nothing.
+    """
     rows = batch.distinct().withColumn("month", S.month_start("day")).withColumn(
         "batch", F.lit(batch_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "month", "batch").parquet(f"{state}/user_days")
+    rows.write.mode("append").partitionBy("month", "batch").parquet(f"{state}/user_days")
     return rows
 
 
@@ -118,11 +123,12 @@ SALES_SCHEMA = ("date date, daily_revenue bigint, heart_777 bigint, heart_200 bi
 def _merge_sales(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     state = f"{root}/state/partials"
     part = A.daily_heart_metrics(batch).withColumn("batch", F.lit(batch_id))
-    part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch").parquet(state)
+    part.write.mode("append").partitionBy("batch").parquet(state)
     days = [r["date"] for r in spark.read.parquet(state).filter(F.col("batch") == batch_id)
             .select("date").distinct().collect()]
-    partials = spark.read.parquet(state).filter(F.col("date").isin(days))
+    # A replayed batch re-reads the same offsets, so its partials repeat exactly: keep one
+    # row per (batch, date) and every source row counts once.
+    partials = spark.read.parquet(state).filter(F.col("date").isin(days)).dropDuplicates(["batch", "date"])
     value_cols = ["daily_revenue", "heart_777", "heart_200", "heart_4000", "heart_1000"]
     fresh = partials.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c) for c in value_cols])
     current = _published_or_empty(spark, root, "daily_heart_metrics", SALES_SCHEMA)
@@ -135,7 +141,7 @@ def streaming_heart_sales(spark: SparkSession, source_dir: str, out_dir: str | N
     """Keep the daily heart sales mart current from the payment stream.
 
     Each micro-batch's per-day partial sums are stored under its batch id (a replayed batch
-    overwrites itself, so every source row counts exactly once); the days a batch touches
+    repeats itself exactly and is read back once, so every source row counts once); the days a batch touches
     are re-summed over all partials and upserted into the mart.
     """
     root = out_dir or default_output_root(spark, source_dir, "streaming_heart_sales")

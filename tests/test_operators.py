@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -74,8 +72,7 @@ def test_csv_round_trip_with_list_cells(spark, scratch_dir):
     df = spark.createDataFrame(rows, "id long, gender string, grade long, created_at string, "
                                "friend_id_list string, block_user_id_list string, report_count long, "
                                "pending_chat long, pending_votes long, point long")
-    path = os.path.join(scratch_dir, "users_csv")
-    write_mart_csv(df, path)
+    path = write_mart_csv(df, scratch_dir, "users_csv")
     back = read_csv_table(spark, path, "accounts_user").first()
     assert back["friend_id_list"] == "[1, 2]" and back["pending_chat"] == -1
     assert str(back["created_at"]) == "2023-05-01 10:00:00"
