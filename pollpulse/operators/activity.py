@@ -160,3 +160,18 @@ def daily_heart_metrics(payments: DataFrame, products: Sequence[str] = HEART_PRO
         for p in products
     ]
     return kept.groupBy("date").agg(*aggs)
+
+
+def day_n_retention(user_days: DataFrame, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per cohort month: size, and the percentage of the cohort active exactly N days after
+    its first day, for each N (rounded to 2 places, ties to even; 0 when nobody was)."""
+    marked = with_first_day(user_days).select(
+        "user_id", S.month_label("first_day").alias("cohort_month"),
+        S.day_diff("day", "first_day").alias("offset"))
+    per_user = marked.groupBy("cohort_month", "user_id").agg(
+        *[F.max(F.when(F.col("offset") == n, 1).otherwise(0)).alias(f"d{n}") for n in days])
+    agg = per_user.groupBy("cohort_month").agg(
+        F.count("*").alias("volume"), *[F.sum(f"d{n}").alias(f"d{n}") for n in days])
+    return agg.select(
+        "cohort_month", F.col("volume").cast("bigint"),
+        *[S.round_half_even(F.col(f"d{n}") * 100.0 / F.col("volume"), 2).alias(f"day{n}") for n in days])

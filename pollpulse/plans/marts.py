@@ -60,6 +60,12 @@ def cohort_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.cohort_counts(mart_user_days(spark, source_dir))
 
 
+def retention_day_n(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-N retention per monthly cohort: share of users active exactly 1, 7 and 30 days
+    after their first day, next to the disjoint-range retention chart."""
+    return A.day_n_retention(mart_user_days(spark, source_dir))
+
+
 def active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct active users per day, week and month in long form (no tables written).
 
@@ -251,6 +257,22 @@ SELECT cohort_month, volume::BIGINT AS volume,
 FROM w
 """
 
+RETENTION_DAY_N_SQL = "WITH" + ACTIVITY_LOG_CTES + """,
+fd AS (SELECT user_id, min(day) AS first_day FROM ud GROUP BY user_id),
+pu AS (
+  SELECT strftime(fd.first_day, '%Y-%m') AS cohort_month, ud.user_id,
+         max(CASE WHEN datediff('day', fd.first_day, ud.day) = 1 THEN 1 ELSE 0 END) AS d1,
+         max(CASE WHEN datediff('day', fd.first_day, ud.day) = 7 THEN 1 ELSE 0 END) AS d7,
+         max(CASE WHEN datediff('day', fd.first_day, ud.day) = 30 THEN 1 ELSE 0 END) AS d30
+  FROM ud JOIN fd USING (user_id) GROUP BY ALL
+)
+SELECT cohort_month, count(*)::BIGINT AS volume,
+       round_even(100.0 * sum(d1) / count(*), 2) AS day1,
+       round_even(100.0 * sum(d7) / count(*), 2) AS day7,
+       round_even(100.0 * sum(d30) / count(*), 2) AS day30
+FROM pu GROUP BY cohort_month
+"""
+
 HEART_SALES_SQL = r"""
 SELECT CAST(created_at AS DATE) AS date,
        sum(CAST(regexp_extract(productId, 'heart\.(\d+)', 1) AS BIGINT))::BIGINT AS daily_revenue,

@@ -17,6 +17,9 @@ CASES = [
     (marts.retention_refresh, marts.RETENTION_CHART_SQL),
     (marts.heart_sales_refresh, marts.HEART_SALES_SQL),
     (marts.refresh_all_marts, marts.REFRESH_ALL_MARTS_SQL),
+    (marts.active_users, marts.ACTIVE_USERS_SQL),
+    (marts.heart_sales, marts.HEART_SALES_SQL),
+    (marts.retention_day_n, marts.RETENTION_DAY_N_SQL),
     (ingest.ingest_raw_dump, ingest.INGEST_RAW_DUMP_SQL),
     (ingest.clean_sources, ingest.CLEAN_SOURCES_SQL),
     (features.early_user_exclusion, features.EARLY_USER_EXCLUSION_SQL),
