@@ -8,8 +8,10 @@ segmentation jobs can reuse it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollpulse.operators import features as FE
+from pollpulse.operators.quantiles import exact_quantiles_long
 from pollpulse.session import default_output_root
 from pollpulse.sources.raw import SEGMENTATION_SOURCES, read_raw
 from pollpulse.sources.sinks import publish_table, read_published
@@ -80,6 +82,30 @@ def behaviour_features(spark: SparkSession, source_dir: str, out_dir: str | None
     return read_published(spark, root, "behaviour_features")
 
 
+def friend_request_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of sending: requests (re-sent rows kept once), accepted, rejected and still
+    pending, and the exact median hours from sending to acceptance.
+
+    The median is computed per month with the distributed exact-quantile plan, so a month
+    with a very large number of accepted requests is never gathered into one buffer.
+    """
+    requests = read_raw(spark, source_dir, "accounts_friendrequest").drop("id").dropDuplicates()
+    monthly = requests.withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+    counts = monthly.filter(F.col("month").isNotNull()).groupBy("month").agg(
+        F.count("*").cast("bigint").alias("requests"),
+        F.count_if(F.col("status") == "A").cast("bigint").alias("accepted"),
+        F.count_if(F.col("status") == "R").cast("bigint").alias("rejected"),
+        F.count_if(F.col("status") == "P").cast("bigint").alias("pending"),
+    )
+    hours = monthly.filter((F.col("status") == "A") & F.col("updated_at").isNotNull()
+                           & F.col("month").isNotNull()).select(
+        "month",
+        (F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("updated_at")) / 3.6e9).alias("value"))
+    medians = exact_quantiles_long(hours, [0.5], keys=["month"]).select(
+        "month", F.col("value").alias("median_hours_to_accept"))
+    return counts.join(medians, "month", "left")
+
+
 def top_voters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten users with the highest vote totals in the behaviour table."""
     return FE.top_by(compute_behaviour_features(spark, source_dir), "total_votes_count", 10)
@@ -283,3 +309,16 @@ ZERO_SHARE_PROFILE_SQL = "WITH" + BEHAVIOUR_CTES + "\n" + "\nUNION ALL\n".join(
     f"100.0 * count_if({c} <> 0) / count(*) AS pct_nonzero FROM bf"
     for c in BEHAVIOUR_NAMES
 )
+
+FRIEND_REQUEST_FUNNEL_SQL = """
+WITH r AS (SELECT DISTINCT * EXCLUDE (id) FROM accounts_friendrequest),
+m AS (SELECT *, CAST(date_trunc('month', created_at) AS DATE) AS month FROM r WHERE created_at IS NOT NULL)
+SELECT month, count(*)::BIGINT AS requests,
+       count_if(status = 'A')::BIGINT AS accepted,
+       count_if(status = 'R')::BIGINT AS rejected,
+       count_if(status = 'P')::BIGINT AS pending,
+       quantile_cont(CASE WHEN status = 'A' AND updated_at IS NOT NULL
+                          THEN (epoch_us(updated_at) - epoch_us(created_at)) / 3.6e9 END, 0.5)
+         AS median_hours_to_accept
+FROM m GROUP BY month
+"""

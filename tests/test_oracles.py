@@ -30,6 +30,7 @@ CASES = [
     (features.behaviour_features, features.BEHAVIOUR_FEATURES_SQL),
     (features.top_voters, features.TOP_VOTERS_SQL),
     (features.zero_share_profile, features.ZERO_SHARE_PROFILE_SQL),
+    (features.friend_request_funnel, features.FRIEND_REQUEST_FUNNEL_SQL),
     (profiling.null_profile, profiling.NULL_PROFILE_SQL),
     (profiling.duplicate_count, profiling.DUPLICATE_COUNT_SQL),
     (profiling.product_value_counts, profiling.PRODUCT_VALUE_COUNTS_SQL),
