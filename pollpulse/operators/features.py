@@ -35,23 +35,24 @@ BEHAVIOUR_COLUMNS = (
 PTF_COLUMNS = ("total_using_days", "point_sum", "request_count")
 
 
-def merge_user_parts(parts: Sequence[DataFrame], columns: Sequence[str], require: str | None = None) -> DataFrame:
-    """Outer-join per-user tables (at most one row per user each) by union and one aggregate.
-
-    Equivalent to chained full outer joins on ``user_id`` followed by filling missing values
-    with 0, but with a single shuffle on ``user_id`` instead of one per join. With
-    ``require``, only users present in the part that carries that column are kept (a left
-    join onto that part).
+def merge_user_parts(parts: Sequence[DataFrame], columns: Sequence[str], require: str | None = None,
+                     key: str = "user_id") -> DataFrame:
+    """Outer-join keyed tables (at most one row per key each) by union and one aggregate.
+
+    Equivalent to chained full outer joins on ``key`` followed by filling missing values
+    with 0, but with a single shuffle on ``key`` instead of one per join. With ``require``,
+    only keys present in the part that carries that column are kept (a left join onto that
+    part).
     """
     cols = list(columns)
     tagged = []
     for part in parts:
-        tagged.append(part.select("user_id", *[
+        tagged.append(part.select(key, *[
             (F.col(c) if c in part.columns else F.lit(None)).cast("bigint").alias(c) for c in cols]))
     stacked = tagged[0]
     for t in tagged[1:]:
         stacked = stacked.unionByName(t)
-    merged = stacked.groupBy("user_id").agg(*[F.max(c).alias(c) for c in cols])
+    merged = stacked.groupBy(key).agg(*[F.max(c).alias(c) for c in cols])
     if require is not None:
         merged = merged.filter(F.col(require).isNotNull())
     return merged.na.fill(0, subset=cols)

@@ -106,6 +106,29 @@ def friend_request_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.join(medians, "month", "left")
 
 
+def question_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per catalogue question: votes (re-sent rows kept once), distinct voters, reports and
+    reports per vote, to find questions that drive or hurt engagement.
+
+    Question ids are very skewed; every count is a map-side-combined aggregate and the
+    distinct voters come from distinct (question, voter) pairs, so a hot question is never
+    gathered into one buffer.
+    """
+    votes = read_raw(spark, source_dir, "accounts_userquestionrecord").drop("id").dropDuplicates()
+    reports = read_raw(spark, source_dir, "polls_questionreport").drop("id").dropDuplicates()
+    per_vote = votes.filter(F.col("question_id").isNotNull()).groupBy("question_id").agg(
+        F.count("*").alias("votes"))
+    voters = votes.filter(F.col("question_id").isNotNull() & F.col("user_id").isNotNull()).select(
+        "question_id", "user_id").distinct().groupBy("question_id").agg(F.count("*").alias("voters"))
+    per_report = reports.filter(F.col("question_id").isNotNull()).groupBy("question_id").agg(
+        F.count("*").alias("reports"))
+    merged = FE.merge_user_parts([per_vote, voters, per_report], ["votes", "voters", "reports"],
+                                 key="question_id")
+    return merged.select(
+        "question_id", "votes", "voters", "reports",
+        F.when(F.col("votes") > 0, F.col("reports") / F.col("votes")).alias("report_rate"))
+
+
 def top_voters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten users with the highest vote totals in the behaviour table."""
     return FE.top_by(compute_behaviour_features(spark, source_dir), "total_votes_count", 10)
@@ -322,3 +345,15 @@ SELECT month, count(*)::BIGINT AS requests,
          AS median_hours_to_accept
 FROM m GROUP BY month
 """
+
+QUESTION_POPULARITY_SQL = """
+WITH v AS (SELECT DISTINCT * EXCLUDE (id) FROM accounts_userquestionrecord WHERE question_id IS NOT NULL),
+r AS (SELECT DISTINCT * EXCLUDE (id) FROM polls_questionreport WHERE question_id IS NOT NULL),
+pv AS (SELECT question_id, count(*) AS votes, count(DISTINCT user_id) AS voters FROM v GROUP BY 1),
+pr AS (SELECT question_id, count(*) AS reports FROM r GROUP BY 1)
+SELECT coalesce(pv.question_id, pr.question_id) AS question_id,
+       coalesce(votes, 0)::BIGINT AS votes, coalesce(voters, 0)::BIGINT AS voters,
+       coalesce(reports, 0)::BIGINT AS reports,
+       CASE WHEN coalesce(votes, 0) > 0 THEN coalesce(reports, 0) / votes END AS report_rate
+FROM pv FULL OUTER JOIN pr ON pv.question_id = pr.question_id
+"""

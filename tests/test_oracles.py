@@ -31,6 +31,7 @@ CASES = [
     (features.top_voters, features.TOP_VOTERS_SQL),
     (features.zero_share_profile, features.ZERO_SHARE_PROFILE_SQL),
     (features.friend_request_funnel, features.FRIEND_REQUEST_FUNNEL_SQL),
+    (features.question_popularity, features.QUESTION_POPULARITY_SQL),
     (profiling.null_profile, profiling.NULL_PROFILE_SQL),
     (profiling.duplicate_count, profiling.DUPLICATE_COUNT_SQL),
     (profiling.product_value_counts, profiling.PRODUCT_VALUE_COUNTS_SQL),
