@@ -11,6 +11,7 @@ are stable across runs. Only centroids (k × d numbers) reach the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -103,25 +104,28 @@ def lloyd_fixed_point(vc: DataFrame, cols: Sequence[str], centers: np.ndarray,
 
 
 def kmeans_fit(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, n_init: int = 1,
-               max_iter: int = 300) -> tuple[np.ndarray, float]:
+               max_iter: int = 300, vectors: DataFrame | None = None) -> tuple[np.ndarray, float]:
     """Best-of-``n_init`` k-means (k-means|| starts) on weighted distinct vectors.
 
     Returns the fixed-point centres and their within-cluster sum of squares. With fewer
     distinct vectors than k, every distinct vector is its own centre.
     """
-    vc = cut_lineage(distinct_vectors(df, cols))
+    vc = vectors if vectors is not None else cut_lineage(distinct_vectors(df, cols))
     n_distinct = vc.count()
     if n_distinct <= k:
         pts = np.array([[r[c] for c in cols] for r in vc.collect()], dtype=float)
         return pts, 0.0
     data = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(vc)
-    best = None
-    for s in range(n_init):
+
+    def start(s: int) -> tuple[np.ndarray, float]:
         model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=1e-9, weightCol="w",
                        featuresCol="_features", initMode="k-means||").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (np.array(model.clusterCenters(), dtype=float), cost)
+        return np.array(model.clusterCenters(), dtype=float), model.summary.trainingCost
+
+    # Independent starts run as concurrent Spark jobs; the lowest cost wins (ties: first).
+    with ThreadPoolExecutor(max_workers=min(n_init, 4)) as pool:
+        fits = list(pool.map(start, range(n_init)))
+    best = min(enumerate(fits), key=lambda x: (x[1][1], x[0]))[1]
     centers = best[0]
     if len(centers) < k:
         extra = [_farthest(vc, cols, centers) for _ in range(k - len(centers))]
@@ -161,15 +165,17 @@ def kmeans_labels(df: DataFrame, cols: Sequence[str], k: int, out: str, seed: in
 def elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1, 11), seed: int = 42,
           n_init: int = 1) -> list[tuple[int, float]]:
     """Within-cluster sum of squares per k; k = 1 is the total sum of squares."""
-    out = []
-    for k in ks:
+    vc = cut_lineage(distinct_vectors(df, cols))
+
+    def one(k: int) -> tuple[int, float]:
         if k == 1:
             tot = df.agg(*[F.var_pop(c) for c in cols], F.count("*")).first()
             n = tot[len(cols)]
-            out.append((1, float(sum((tot[i] or 0.0) for i in range(len(cols))) * n)))
-        else:
-            out.append((k, kmeans_fit(df, cols, k, seed=seed, n_init=n_init)[1]))
-    return out
+            return 1, float(sum((tot[i] or 0.0) for i in range(len(cols))) * n)
+        return k, kmeans_fit(df, cols, k, seed=seed, n_init=n_init, vectors=vc)[1]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(one, ks))
 
 
 def gmm_labels(df: DataFrame, cols: Sequence[str], k: int, out: str, seed: int = 42,

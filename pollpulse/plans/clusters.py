@@ -151,7 +151,8 @@ def ppf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     root = out_dir or default_output_root(spark, source_dir, "segments")
     w = cut_lineage(ppf_weighted(D.deskewed(spark, source_dir)))
-    fits = {k: C.kmeans_fit(w, PPF_COLUMNS, k, n_init=n_init) for k in (3, 4)}
+    vectors = cut_lineage(C.distinct_vectors(w, PPF_COLUMNS))
+    fits = {k: C.kmeans_fit(w, PPF_COLUMNS, k, n_init=n_init, vectors=vectors) for k in (3, 4)}
     labelled = w
     for k, (centers, _) in fits.items():
         labelled = labelled.withColumn(f"cluster_k{k}", C.nearest(PPF_COLUMNS, C.order_centers(centers, C.by_sum)))
