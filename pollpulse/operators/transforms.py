@@ -1,9 +1,11 @@
 """Feature transforms: logs, shifts, scaling, Box-Cox, Yeo-Johnson and PCA.
 
-Every fit is one or a few distributed aggregates returning a handful of numbers per column
-(means, deviations, quantiles, covariance entries, likelihood values on a λ grid); every
-transform is then a column expression with those numbers as literals, so it fuses into the
-scan's whole-stage code generation. Rows never leave the executors.
+Every fit returns a handful of numbers per column: means and deviations, exact quartiles and
+covariance entries come from distributed aggregates; Box-Cox and Yeo-Johnson λ come from one
+pandas task per column working on that column's distinct values with their counts (a grid
+over [−10, 10] refined by golden-section search). Every transform is then a column
+expression with those numbers as literals, so it fuses into the scan's whole-stage code
+generation. Rows never leave the executors.
 """
 
 from __future__ import annotations
