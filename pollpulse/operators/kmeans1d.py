@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollpulse.operators.quantiles import to_long
+from pollpulse.session import cut_lineage
 
 
 def optimal_partition(values: np.ndarray, weights: np.ndarray, k_max: int):
@@ -119,12 +120,22 @@ def _solver(ks: Sequence[int]):
     return run
 
 
+# Largest number of distinct values of one column the exact programme takes in one task
+# (its tables are k × distinct values); above it the fit stops with an error.
+MAX_DISTINCT = 5_000_000
+
+
 def fit_partitions(df: DataFrame, columns: Sequence[str], ks: Sequence[int]) -> DataFrame:
     """Optimal partitions of each column for each k: ``feature, k, wcss, bounds``.
 
-    ``bounds`` holds the largest value of every group but the last.
+    ``bounds`` holds the largest value of every group but the last. The number of distinct
+    values per column is checked against ``MAX_DISTINCT`` first.
     """
-    distinct = to_long(df, columns).groupBy("feature", "value").agg(F.count("*").alias("w"))
+    distinct = cut_lineage(to_long(df, columns).groupBy("feature", "value").agg(F.count("*").alias("w")))
+    largest = distinct.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
+    if largest > MAX_DISTINCT:
+        raise ValueError(f"a column has {largest} distinct values; the exact 1-D partition "
+                         f"takes at most {MAX_DISTINCT}")
     return distinct.groupBy("feature").applyInPandas(_solver(ks), _OUT_SCHEMA)
 
 
