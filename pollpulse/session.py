@@ -45,11 +45,14 @@ def default_output_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder for a job when the caller gives none.
 
     It lies under the session's warehouse folder (a shared location on a cluster) and is keyed
-    by the input folder, so runs over different inputs never share state or tables.
+    by the input folder and the library version, so runs over different inputs (or by
+    versions whose state layout may differ) never share state or tables.
     """
+    from pollpulse import __version__
+
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    key = hashlib.sha1(os.path.abspath(source_dir).encode() if "://" not in source_dir
-                       else source_dir.encode()).hexdigest()[:12]
+    source = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    key = hashlib.sha1(f"{source}|{__version__}".encode()).hexdigest()[:12]
     return f"{warehouse.rstrip('/')}/pollpulse/{key}/{job}"
 
 
