@@ -338,13 +338,6 @@ def grow_trees(data: DataFrame, binning: Binning, trees: Sequence[int], stats: S
         chosen: dict[tuple[int, int], tuple[int, int]] = {}
         for t in trees:
             open_ = [(n, candidates[(t, n)]) for (tt, n) in candidates if tt == t]
-            if not open_:
-                continue
-            if spec.leafwise:
-                n_leaves = 1 + len(result[t].splits)
-                if spec.max_leaves is not None and n_leaves >= spec.max_leaves:
-                    continue
-                open_ = [max(open_, key=lambda x: (x[1][2], -x[0]))]
             for n, (j, b, g, left, right) in open_:
                 thr = binning.edges[j][b]
                 result[t].splits[n] = (j, b, thr, g)
@@ -357,12 +350,10 @@ def grow_trees(data: DataFrame, binning: Binning, trees: Sequence[int], stats: S
                     if not (at_limit or too_small):
                         pending[t].add(child)
                 del candidates[(t, n)]
-        if not chosen:
+        if not chosen or not any(pending.values()):
             break
         data = data.withColumn("node", _new_nodes(chosen)).persist()
         frames.append(data)
-        if not any(pending.values()) and not (spec.leafwise and candidates):
-            break
     for f in frames:
         f.unpersist()
     for t in trees:
