@@ -82,3 +82,11 @@ def test_sort_and_head(spark):
     df = spark.createDataFrame([(3,), (None,), (1,), (2,)], "x int")
     assert [r[0] for r in CL.sort_rows(df, ["x"]).collect()] == [1, 2, 3, None]
     assert [r[0] for r in CL.head_tail(df, ["x"], n=2, tail=True).collect()] == [3, 2]
+
+
+def test_command_line_lists_jobs():
+    from pollpulse.__main__ import jobs
+    found = jobs()
+    for name in ("refresh_all_marts", "ptf_segmentation", "streaming_heart_sales", "shapiro_wilk_test"):
+        assert name in found
+    assert "activity_stream" not in found
