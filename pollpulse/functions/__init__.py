@@ -1,0 +1 @@
+"""Column expressions: list-text parsing, periods, buckets, rounding and distribution functions."""

@@ -1,0 +1 @@
+"""Raw-table readers, ingestion with a quarantine, and table publication."""

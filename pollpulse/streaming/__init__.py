@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the marts current from the raw sources."""
