@@ -154,3 +154,27 @@ def test_approximate_active_users_within_five_percent(spark):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_streaming_active_users_in_two_phases(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "out")
+    staged = {t: _split_into_files(spark, src, landing, t, 3) for t in MART_SOURCES}
+    for files in staged.values():
+        for path, table in files[:2]:
+            pq.write_table(table, path)
+    streams.streaming_active_users(spark, landing, out, max_files_per_trigger=1)
+    for files in staged.values():
+        pq.write_table(files[2][1], files[2][0])
+    got = streams.streaming_active_users(spark, landing, out, max_files_per_trigger=1)
+    assert _rows(got) == _rows(marts.active_users(spark, src))
+    again = streams.streaming_active_users(spark, landing, out)
+    assert _rows(again) == _rows(got)
+
+
+def test_incremental_features_rerun_is_idempotent(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    first = _rows(incremental.incremental_feature_upsert(spark, src, scratch_dir))
+    second = _rows(incremental.incremental_feature_upsert(spark, src, scratch_dir))
+    assert first == second
