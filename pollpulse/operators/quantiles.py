@@ -5,8 +5,9 @@ so a global quantile of a continuous column ends in a single task. Here exact qu
 computed from ranks instead:
 
 1. the column(s) are reduced to distinct ``(key, value, weight)`` rows (map-side combine);
-2. the distinct values are cut into ``buckets`` ranges by approximate splitters (a
-   bounded sketch), and bucket totals give each bucket's rank offset (a tiny table);
+2. the distinct values are cut into ``buckets`` ranges by Spark's range partitioner
+   (sampled bounds, a binary search per row), and range totals give each range's rank
+   offset (a tiny table);
 3. a window partitioned by ``(key, bucket)`` gives every distinct value its rank range, so
    no window partition holds more than about ``1/buckets`` of the distinct values;
 4. the order statistics at positions ``floor`` and ``ceil`` of ``p·(n − 1)`` are picked by a
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from pollpulse.session import cut_lineage
 from pollpulse.session import cut_lineage
 
 
@@ -56,13 +59,11 @@ def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), bucket
     vc = long if counted else long.groupBy(*keys, "value").agg(F.count("*").alias("w"))
     if buckets is None:
         buckets = range_buckets(vc.count())
-    split_probs = [i / buckets for i in range(1, buckets)]
-    splitters = vc.groupBy(*keys).agg(
-        F.percentile_approx("value", split_probs, max(10000, 20 * buckets)).alias("splitters"))
-    bucketed = vc.join(F.broadcast(splitters), keys).select(
-        *keys, "value", "w",
-        F.size(F.filter("splitters", lambda s: s < F.col("value"))).alias("bucket"),
-    )
+    # Spark's range partitioner (sampled bounds, binary search per row) cuts the sorted
+    # (key, value) order into ``buckets`` ranges; the range number is kept as a column and
+    # checkpointed so every later step sees the same ranges.
+    bucketed = cut_lineage(vc.repartitionByRange(buckets, *keys, "value").select(
+        *keys, "value", "w", F.spark_partition_id().alias("bucket")))
     totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("w").alias("bucket_n"))
     wk = Window.partitionBy(*keys).orderBy("bucket")
     offsets = totals.select(

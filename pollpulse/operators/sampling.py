@@ -4,9 +4,9 @@ Randomness comes from a seeded MD5 of the key, so a sample does not depend on pa
 or on the order rows arrive in, and the same draw can be reproduced anywhere.
 
 Global ranks (row numbers over the whole table, or within a few large classes) are computed
-without a single-partition window: rows are cut into key ranges by approximate splitters,
-range totals give each range's offset, and a window partitioned by range numbers the rows
-within it. No task holds more than about ``1/buckets`` of a class.
+without a single-partition window: Spark's range partitioner cuts the rows into ordered
+ranges, range totals give each range's offset, and a window partitioned by range numbers
+the rows within it. No task holds more than about ``1/buckets`` of the rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollpulse.operators.quantiles import range_buckets
+from pollpulse.session import cut_lineage
 
 
 def sample_key(user: Column, seed: int = 42) -> Column:
@@ -34,23 +35,16 @@ def global_rank(df: DataFrame, order_col: str, partition_cols: Sequence[str] = (
     keys = list(partition_cols)
     if buckets is None:
         buckets = range_buckets(df.count())
-    probs = [i / buckets for i in range(1, buckets)]
     ordered = F.col(order_col)
     if dict(df.dtypes)[order_col] == "string":
-        # Splitters need a numeric order: the first 15 hex digits keep the order of hex keys.
+        # A numeric prefix of hex keys keeps their order and makes range bounds cheap.
         sortable = F.conv(F.substring(ordered, 1, 15), 16, 10).cast("bigint")
     else:
         sortable = ordered.cast("double")
-    with_s = df.withColumn("_s", sortable)
-    accuracy = max(10000, 20 * buckets)
-    if keys:
-        splitters = with_s.groupBy(*keys).agg(F.percentile_approx("_s", probs, accuracy).alias("_splitters"))
-        joined = with_s.join(F.broadcast(splitters), keys)
-    else:
-        cuts = with_s.agg(F.percentile_approx("_s", probs, accuracy)).first()[0] or []
-        joined = with_s.withColumn("_splitters", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
-    bucketed = joined.withColumn(
-        "_b", F.size(F.filter("_splitters", lambda s: s < F.col("_s")))).drop("_splitters")
+    # Spark's range partitioner cuts the (keys, order) sequence into ``buckets`` ranges; the
+    # range number is kept as a column and checkpointed so every later step sees the same ranges.
+    bucketed = cut_lineage(df.withColumn("_s", sortable).repartitionByRange(
+        buckets, *keys, "_s", order_col).withColumn("_b", F.spark_partition_id()))
     totals = bucketed.groupBy(*keys, "_b").agg(F.count("*").alias("_bn"))
     wk = Window.partitionBy(*keys).orderBy("_b") if keys else Window.orderBy("_b")
     offsets = totals.select(*keys, "_b", (F.sum("_bn").over(wk) - F.col("_bn")).alias("_off"))
