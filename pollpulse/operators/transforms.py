@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 
 from pollpulse.operators.quantiles import exact_quantiles, to_long
 from pollpulse.operators.profiling import covariance_matrix
+from pollpulse.session import cut_lineage
 
 LAMBDA_RANGE = (-10.0, 10.0)
 
+# Largest number of distinct values of one column a λ fit takes in one task.
+MAX_FIT_DISTINCT = 5_000_000
+
 
 def log_transform(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """ln(1 + x) of each column."""
@@ -207,7 +211,11 @@ def _maximise(df: DataFrame, columns: Sequence[str], kind: str) -> dict[str, tup
     """Fit λ per column: distinct values with counts (a distributed aggregate), then one
     ``applyInPandas`` task per column maximises the profile likelihood over them.
     """
-    distinct = to_long(df, columns).groupBy("feature", "value").agg(F.count("*").alias("w"))
+    distinct = cut_lineage(to_long(df, columns).groupBy("feature", "value").agg(F.count("*").alias("w")))
+    largest = distinct.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
+    if largest > MAX_FIT_DISTINCT:
+        raise ValueError(f"a column has {largest} distinct values; the λ fit takes at most "
+                         f"{MAX_FIT_DISTINCT}")
     rows = distinct.groupBy("feature").applyInPandas(_power_fitter(kind), _FIT_SCHEMA).collect()
     got = {r["feature"]: r for r in rows}
     out: dict[str, tuple[float, float] | None] = {}
