@@ -29,9 +29,12 @@ from pollpulse.llm.common import stored, table
 
 LENGTH, ANCHOR = 50, 16
 #: Bytes of text in a pack, except for a single longer document.
-PACK_BYTES = 4_000_000
-#: Bytes of the corpus per range of fingerprints; a task holds the repeated suffixes of one range.
-RANGE_BYTES = 8_000_000
+PACK_BYTES = 3_000_000
+#: Bytes of the corpus per range of anchors, and per partition. The partitions are numbered by hand: their
+#: few compressed bytes would make Spark join too many of them into one task.
+RANGE_BYTES = 6_000_000
+#: Positions whose hashes are computed at a time, so that they stay in a processor's cache.
+BLOCK = 1 << 15
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,21 +75,20 @@ def strings_by_anchor(eights: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     ``ends`` holds where each document ends; a string lies within one document. The leftmost of
     equal least hashes is the anchor, which depends on the string's bytes alone.
     """
-    n = len(eights) - LENGTH
-    hashes = _mix(eights[:n + LENGTH - ANCHOR] * _GOLDEN + eights[8:n + LENGTH - ANCHOR + 8])
-    least, place = (hashes >> np.uint64(32)).astype(np.uint32), np.arange(len(hashes), dtype=np.int32)
-
-    def lower(step: int, size: int) -> None:
-        nonlocal least, place
-        right = least[step:step + size] < least[:size]
-        place = np.where(right, place[step:step + size], place[:size])
-        least = np.minimum(least[:size], least[step:step + size])
-
-    windows, covered = LENGTH - ANCHOR + 1, 1
-    while covered < windows:
-        step = min(covered, windows - covered)
-        lower(step, len(least) - step)
-        covered += step
+    n, parts, windows = len(eights) - LENGTH - 8, [], LENGTH - ANCHOR + 1
+    hashes = np.empty(n + windows - 1, np.uint64)
+    for begin in range(0, n, BLOCK):
+        size = min(BLOCK, n - begin)
+        own = eights[begin:begin + size + windows + 7]
+        own = hashes[begin:begin + size + windows - 1] = _mix(own[:-8] * _GOLDEN + own[8:])
+        least = (own & np.uint64(2**64 - 2**32)) | np.arange(len(own), dtype=np.uint64)  # ties go to the left
+        covered = 1
+        while covered < windows:
+            step = min(covered, windows - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        parts.append((least & np.uint64(2**32 - 1)).astype(np.int64) + begin)
+    place = np.concatenate([*parts, np.zeros(1, np.int64)])
     inside = np.zeros(len(place) + 1, np.int8)
     begins = np.r_[0, ends[:-1]]
     long = ends - begins >= LENGTH
@@ -104,22 +106,23 @@ class SuffixLevels:
     def __init__(self) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    @staticmethod
-    def array(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((docs, suffixes))
-        suffixes, docs = suffixes[order], docs[order]
-        first = np.r_[True, suffixes[1:] != suffixes[:-1]] if len(suffixes) else np.zeros(0, bool)
-        return suffixes[first], docs[first]
-
     def add(self, suffixes: np.ndarray, docs: np.ndarray) -> None:
-        new = self.array(suffixes, docs)
+        """Add a pack's suffixes, which must be sorted."""
+        new = self._distinct(suffixes, docs)
         while self.levels and len(self.levels[-1][0]) < 2 * len(new[0]):
             old = self.levels.pop()
-            new = self.array(np.concatenate([old[0], new[0]]), np.concatenate([old[1], new[1]]))
+            suffixes, docs = np.concatenate([old[0], new[0]]), np.concatenate([old[1], new[1]])
+            order = np.argsort(suffixes, kind="stable")  # merges the two sorted halves
+            new = self._distinct(suffixes[order], docs[order])
         self.levels.append(new)
 
+    @staticmethod
+    def _distinct(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = np.flatnonzero(np.r_[True, suffixes[1:] != suffixes[:-1]]) if len(suffixes) else np.zeros(0, np.int64)
+        return suffixes[first], np.minimum.reduceat(docs, first) if len(first) else docs
+
     def earlier(self, suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """Whether a document before ``docs`` has the suffix."""
+        """Whether a document before ``docs`` has the suffix; the suffixes must be sorted."""
         found = np.zeros(len(suffixes), bool)
         for level, owners in self.levels:
             if len(level):
@@ -221,7 +224,7 @@ def repeated_anchors(packs: DataFrame, ranges: int) -> DataFrame:
         return pa.Table.from_batches([_batch(answer, rows)])
 
     return (packs.mapInArrow(send, "part int, pack long, anchors binary, again binary")
-            .groupBy("part").applyInArrow(look, "pack long, part int, again binary"))
+            .repartition(ranges, "part").groupBy("part").applyInArrow(look, "pack long, part int, again binary"))
 
 
 def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFrame:
@@ -273,11 +276,14 @@ def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFra
             data = np.frombuffer(zstandard.decompress(row["texts"]) + bytes(8), np.uint8)
             begins = np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1
             at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            runs.append((counts, fingerprints(_eights(data), at), np.repeat(_expand(row["docs"], np.int64), counts)))
-            levels.add(*runs[-1][1:])
+            suffixes, docs = fingerprints(_eights(data), at), np.repeat(_expand(row["docs"], np.int64), counts)
+            order = np.argsort(suffixes)
+            runs.append((counts, order, suffixes[order], docs[order]))
+            levels.add(*runs[-1][2:])
         rows = []
-        for pack, at, run, (counts, suffixes, docs) in zip(group["pack"].to_pylist(), group["at"], group["run"], runs, strict=True):
-            found = levels.earlier(suffixes, docs).astype(np.uint64)
+        for pack, at, run, (counts, order, suffixes, docs) in zip(group["pack"].to_pylist(), group["at"], group["run"], runs, strict=True):
+            found = np.empty(len(order), np.uint64)
+            found[order] = levels.earlier(suffixes, docs)
             shift = (np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint64)
             bits = np.add.reduceat(found << shift, np.cumsum(counts) - counts)
             every = (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
@@ -287,18 +293,20 @@ def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFra
                 rows.append((pack, _squeeze(at[hits > 0]), _squeeze(hits[hits > 0])))
         return pa.Table.from_batches([_batch(answer, rows)])
 
-    marked = packs.join(marks, "pack")
+    marked = packs.repartition(ranges, "pack").join(marks.repartition(ranges, "pack"), "pack")
     return (marked.mapInArrow(send, "part int, pack long, counts binary, docs binary, texts binary, at binary, run binary")
-            .groupBy("part").applyInArrow(scan, "pack long, at binary, hits binary"))
+            .repartition(ranges, "part").groupBy("part").applyInArrow(scan, "pack long, at binary, hits binary"))
 
 
-def remove_repeats(docs: DataFrame, pack_bytes: int = PACK_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, pack_bytes: int = PACK_BYTES, range_bytes: int = RANGE_BYTES,
+                   with_text: bool = True) -> DataFrame:
     """Every row of ``docs`` without the passages of earlier documents.
 
     Columns: doc_id, n_bytes, n_removed, n_spans, kept_sha256, the ``text`` that is left, and a
     struct ``others`` of the other columns. Strings are judged on the input. Characters of which
     only some bytes are left go from ``text``, not from the digest. Null texts are empty. Rows
-    that share an id count as one document, so what they have in common stays.
+    that share an id count as one document, so what they have in common stays. ``text`` is null
+    without ``with_text``.
     """
     packs = pack_texts(docs, pack_bytes)
     total = packs.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
@@ -325,14 +333,14 @@ def remove_repeats(docs: DataFrame, pack_bytes: int = PACK_BYTES, range_bytes: i
                 own = gone[begin:end]
                 left = pack.data[begin:end][~own].tobytes()
                 spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                rows.append((doc_id, end - begin, int(own.sum()), spans, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore"), other))
+                rows.append((doc_id, end - begin, int(own.sum()), spans, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore") if with_text else None, other))
                 begin = end
             yield _batch(schema, rows)
 
-    return packs.join(hits, "pack", "left").mapInArrow(cut, spark_schema)
+    return packs.repartition(ranges, "pack").join(hits.repartition(ranges, "pack"), "pack", "left").mapInArrow(cut, spark_schema)
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes that each document repeats from earlier ones, and a digest of what is left."""
-    left = remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
+    left = remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"), with_text=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
