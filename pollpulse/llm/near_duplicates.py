@@ -5,13 +5,14 @@ Classes that agree in a band of MinHash values are candidates. Odd sketches, bit
 the parity of the MinHash samples folded into them, tell from one XOR how many samples differ
 and drop candidates that are surely too different; the full sets confirm the others.
 
-Candidates are compared in two steps so that a large group of near copies costs no pair of all
-with all: first every class with the smallest of each of its bands, then only classes of a band
-that are not yet connected.
+Candidates are compared in steps so that a large group of near copies costs no pair of all with
+all: every class with one member of each of its bands, again with other members while many
+classes of a band are unconnected, and then all classes of a band that still are.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import numpy as np
@@ -102,12 +103,13 @@ def _similarity(a: Column, b: Column) -> Column:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * F.log(F.greatest(1 - 2 * differ / SKETCH_BITS, F.lit(1e-9)))
 
 
-def confirm_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) of class ids whose full sets have a similarity of ``threshold`` percent."""
+def confirm_pairs(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) of ids of ``classes`` (id, text, sketch) whose full sets have a similarity of
+    ``threshold`` percent."""
     sketch = classes.select("id", "sketch")
     likely = (pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
               .filter(_similarity(F.col("sketch_a"), F.col("sketch_b")) >= threshold / 100 - MARGIN).select("a", "b"))
-    texts = docs.select("doc_id", "text")
+    texts = classes.select("id", "text")
     both = likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
     state: list[Shingles] = []
 
@@ -147,6 +149,27 @@ def connect(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (band, id, component) of the bands that hold more than one component."""
+    own = members.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    mixed = own.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return own.join(mixed.select("band"), "band")
+
+
+def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Each member with one of its band: the smallest at first, later another for each band and turn."""
+    order = F.col("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
+    centre = F.min(F.struct(order.alias("order"), "id", "component")).alias("centre")
+    return (members.join(members.groupBy("band").agg(centre), "band").filter("component <> centre.component")
+            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of members of one band that are in different components."""
+    return (members.toDF("band", "a", "component_a").join(members.toDF("band", "b", "component_b"), "band")
+            .filter("a < b and component_a <> component_b").select("a", "b").distinct())
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """Component of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -159,20 +182,25 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     classes = stored(signed.join(ids.select("id"), signed["doc_id"] == F.col("id"), "left_semi")
                      .select(F.col("doc_id").alias("id"), "set_id", "bands", "sketch").dropDuplicates(["id"]))
     bands = classes.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    grouped = stored(bands.join(shared.select("band", "first"), "band"))
-    stars = grouped.filter("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    edges = stored(confirm_pairs(stars, classes, docs, threshold))
-    labels = connect(edges)
-
-    members = grouped.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
-    members = stored(members.join(mixed, "band"))
-    rest = (members.toDF("band", "a", "component_a").join(members.toDF("band", "b", "component_b"), "band")
-            .filter("a < b and component_a <> component_b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    more = stored(confirm_pairs(rest, classes, docs, threshold))
-    if not more.isEmpty():
-        labels = connect(edges.union(more))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    members = stored(bands.join(shared, "band"))
+    alike = members.select("id").distinct().join(docs.select(F.col("doc_id").alias("id"), "text"), "id").dropDuplicates(["id"])
+    alike = stored(alike.join(classes.select("id", "sketch"), "id"))
+    edges, progress, labels = None, True, members.select("id", F.col("id").alias("component")).distinct()
+    for turn in itertools.count():
+        open_members = stored(_unconnected(members, labels))
+        sizes = open_members.groupBy("band", "component").count().groupBy("band").agg(F.sum("count").alias("n"), F.sum(F.pow("count", F.lit(2))).alias("own"))
+        n, pairs = sizes.agg(F.sum("n"), F.sum((F.pow("n", F.lit(2)) - F.col("own")) / 2)).first()
+        if not n:
+            break
+        full = turn and (pairs <= 2 * n or not progress)
+        found = stored(confirm_pairs(_all_pairs(open_members) if full else _star_pairs(open_members, turn), alike, threshold))
+        progress = not found.isEmpty()
+        if progress:
+            edges = found if edges is None else edges.union(found)
+            labels = connect(edges)
+        if full:
+            break
 
     components = ids.join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     return (signed.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left")
