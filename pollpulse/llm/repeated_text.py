@@ -33,6 +33,8 @@ PACK_BYTES = 3_000_000
 #: Bytes of the corpus per range of anchors, and per partition. The partitions are numbered by hand: their
 #: few compressed bytes would make Spark join too many of them into one task.
 RANGE_BYTES = 6_000_000
+#: A range's suffixes are compared in this many shares, one after the other, to save memory.
+SHARES = 8
 #: Positions whose hashes are computed at a time, so that they stay in a processor's cache.
 BLOCK = 1 << 15
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -181,6 +183,7 @@ class Pack:
         """Runs of strings sorted by anchor: start, number, anchor, and where each range begins."""
         eights = _eights(self.data)
         starts, counts, anchors = strings_by_anchor(eights, self.ends)
+        anchors = _mix(anchors * _GOLDEN)  # least hashes are small; ranges need even ones
         order = np.argsort(anchors, kind="stable")
         anchors = anchors[order]
         of_range = ((anchors >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
@@ -270,22 +273,26 @@ def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFra
             yield _batch(sent, rows)
 
     def scan(group: pa.Table) -> pa.Table:
-        levels, runs = SuffixLevels(), []
+        runs = []
         for row in group.select(["counts", "docs", "texts"]).to_pylist():
             counts = _expand(row["counts"], np.uint8).astype(np.int64)
             data = np.frombuffer(zstandard.decompress(row["texts"]) + bytes(8), np.uint8)
             begins = np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1
             at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            suffixes, docs = fingerprints(_eights(data), at), np.repeat(_expand(row["docs"], np.int64), counts)
-            order = np.argsort(suffixes)
-            runs.append((counts, order, suffixes[order], docs[order]))
-            levels.add(*runs[-1][2:])
+            runs.append((counts, _expand(row["docs"], np.int64), fingerprints(_eights(data), at), np.zeros(len(at), bool)))
+        for share in range(SHARES):
+            levels, arrays = SuffixLevels(), []
+            for counts, docs, suffixes, _ in runs:
+                own = np.flatnonzero(suffixes % np.uint64(SHARES) == share)
+                own = own[np.argsort(suffixes[own])]
+                arrays.append((own, suffixes[own], docs[np.searchsorted(np.cumsum(counts), own, "right")]))
+                levels.add(*arrays[-1][1:])
+            for (own, suffixes, docs), (_, _, _, found) in zip(arrays, runs, strict=True):
+                found[own] = levels.earlier(suffixes, docs)
         rows = []
-        for pack, at, run, (counts, order, suffixes, docs) in zip(group["pack"].to_pylist(), group["at"], group["run"], runs, strict=True):
-            found = np.empty(len(order), np.uint64)
-            found[order] = levels.earlier(suffixes, docs)
+        for pack, at, run, (counts, _, _, found) in zip(group["pack"].to_pylist(), group["at"], group["run"], runs, strict=True):
             shift = (np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint64)
-            bits = np.add.reduceat(found << shift, np.cumsum(counts) - counts)
+            bits = np.add.reduceat(found.astype(np.uint64) << shift, np.cumsum(counts) - counts)
             every = (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
             run, at = _expand(run.as_py(), np.int32), _expand(at.as_py(), np.int64)
             hits = np.where(run < 0, every[np.where(run < 0, -1 - run, run)], bits[np.where(run < 0, -1 - run, run)])
