@@ -247,7 +247,7 @@ def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFra
         for row in _rows(batches):
             pack = Pack(row)
             eights, starts, counts, anchors, edges = pack.strings(ranges)
-            by_part = {m["part"]: m["again"] for m in row["marks"]}
+            by_part = {m["part"]: m["again"] for m in row["marks"] or ()}
             rows = []
             for part in range(ranges):
                 own = slice(edges[part], edges[part + 1])
@@ -300,7 +300,7 @@ def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFra
                 rows.append((pack, _squeeze(at[hits > 0]), _squeeze(hits[hits > 0])))
         return pa.Table.from_batches([_batch(answer, rows)])
 
-    marked = packs.repartition(ranges, "pack").join(marks.repartition(ranges, "pack"), "pack")
+    marked = packs.repartition(ranges, "pack").join(marks.repartition(ranges, "pack"), "pack", "left")  # as below, so that one shuffle serves both
     return (marked.mapInArrow(send, "part int, pack long, counts binary, docs binary, texts binary, at binary, run binary")
             .repartition(ranges, "part").groupBy("part").applyInArrow(scan, "pack long, at binary, hits binary"))
 
