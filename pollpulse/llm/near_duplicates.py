@@ -5,17 +5,18 @@ Classes that agree in a band of MinHash values are candidates. Odd sketches, bit
 the parity of the MinHash samples folded into them, tell from one XOR how many samples differ
 and drop candidates that are surely too different; the full sets confirm the others.
 
-Candidates are compared in steps so that a large group of near copies costs no pair of all with
-all: every class with one member of each of its bands, again with other members while many
-classes of a band are unconnected, and then all classes of a band that still are.
+Candidates are compared in two steps so that a large group of near copies costs no pair of all
+with all: first every class with the smallest of each of its bands, and then the classes of a
+band that are still unconnected. Small bands give pairs; large ones are compared in blocks, which
+emit links alone.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
 #: Candidates whose estimate lies this far below the threshold are dropped (over five standard errors).
 MARGIN = 0.17
+#: Members up to which a band gives pairs (so at most 32 each), and members of a block above it.
+SMALL, BLOCK = 64, 1000
 _SEEDS = np.random.default_rng(7).integers(1, 2**32, (2, SAMPLES, 1), np.uint32)
 _UPPER = re.compile("[A-Z]+")
 
@@ -156,12 +159,10 @@ def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
     return own.join(mixed.select("band"), "band")
 
 
-def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with one of its band: the smallest at first, later another for each band and turn."""
-    order = F.col("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
-    centre = F.min(F.struct(order.alias("order"), "id", "component")).alias("centre")
-    return (members.join(members.groupBy("band").agg(centre), "band").filter("component <> centre.component")
-            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
+def _star_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a band with the band's smallest."""
+    first = members.groupBy("band").agg(F.min("id").alias("a"))
+    return members.join(first, "band").filter("id <> a").select("a", F.col("id").alias("b")).distinct()
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
@@ -170,6 +171,34 @@ def _all_pairs(members: DataFrame) -> DataFrame:
             .filter("a < b and component_a <> component_b").select("a", "b").distinct())
 
 
+def _block_links(members: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
+    """Links (a, b) between different components of each band, found in tasks that hold two blocks."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    placed = (members.select("band", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+              .select("band", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+              .join(classes.select("id", "text"), "id"))
+
+    def linked(group: pa.Table) -> pa.Table:
+        shingles = Shingles()
+        sets = [shingles.of(text) for text in group["text"].to_pylist()]
+        ids, components = group["id"].to_numpy(), group["component"].to_numpy()
+        sizes = np.array(list(map(len, sets)))
+        begins, numbers = np.cumsum(sizes) - sizes, np.unique(np.concatenate(sets), return_inverse=True)[1]
+        names, counts = np.unique(components, return_counts=True)
+        has, links = np.zeros(len(numbers), bool), []
+        for i in np.flatnonzero(components != names[counts.argmax()]).tolist():  # one of each pair is outside the largest
+            own = numbers[begins[i]:begins[i] + sizes[i]]
+            has[own] = True
+            common = np.add.reduceat(has[numbers], begins, dtype=np.int64)
+            has[own] = False
+            near = (100 * common >= threshold * (sizes + sizes[i] - common)) & (components != components[i])
+            links += [(int(ids[i]), int(other)) for other in ids[near]]
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+    return placed.groupBy("band", "low", "high").applyInArrow(linked, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """Component of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -186,21 +215,11 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     members = stored(bands.join(shared, "band"))
     alike = members.select("id").distinct().join(docs.select(F.col("doc_id").alias("id"), "text"), "id").dropDuplicates(["id"])
     alike = stored(alike.join(classes.select("id", "sketch"), "id"))
-    edges, progress, labels = None, True, members.select("id", F.col("id").alias("component")).distinct()
-    for turn in itertools.count():
-        open_members = stored(_unconnected(members, labels))
-        sizes = open_members.groupBy("band", "component").count().groupBy("band").agg(F.sum("count").alias("n"), F.sum(F.pow("count", F.lit(2))).alias("own"))
-        n, pairs = sizes.agg(F.sum("n"), F.sum((F.pow("n", F.lit(2)) - F.col("own")) / 2)).first()
-        if not n:
-            break
-        full = turn and (pairs <= 2 * n or not progress)
-        found = stored(confirm_pairs(_all_pairs(open_members) if full else _star_pairs(open_members, turn), alike, threshold))
-        progress = not found.isEmpty()
-        if progress:
-            edges = found if edges is None else edges.union(found)
-            labels = connect(edges)
-        if full:
-            break
+    edges = stored(confirm_pairs(_star_pairs(members), alike, threshold))
+    rest = _unconnected(members, connect(edges))
+    rest = stored(rest.join(rest.groupBy("band").agg(F.count("*").alias("n")), "band"))
+    pairs = confirm_pairs(_all_pairs(rest.filter(F.col("n") <= SMALL).drop("n")), alike, threshold)
+    labels = connect(edges.union(stored(pairs.union(_block_links(rest.filter(F.col("n") > SMALL), alike, threshold)))))
 
     components = ids.join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     return (signed.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left")

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from pollpulse.llm import near_duplicates as module
 from pollpulse.llm.common import WORDS
 from pollpulse.llm.near_duplicates import connect, near_duplicates
 from pollpulse.llm.repeated_text import LENGTH, remove_repeats
@@ -32,7 +33,10 @@ def components(texts: dict[int, str | None], threshold: int) -> dict[int, int]:
 
 
 @pytest.mark.parametrize("threshold", [80, 85])
-def test_near_duplicates_match_all_pairs(odd_docs, odd_texts, threshold):
+@pytest.mark.parametrize("sizes", [(64, 1000), (2, 4)])
+def test_near_duplicates_match_all_pairs(odd_docs, odd_texts, threshold, sizes, monkeypatch):
+    monkeypatch.setattr(module, "SMALL", sizes[0])
+    monkeypatch.setattr(module, "BLOCK", sizes[1])
     got = {r["doc_id"]: r for r in near_duplicates(odd_docs, threshold).collect()}
     want = components(odd_texts, threshold)
     assert {i: r["component_id"] for i, r in got.items()} == want
