@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollpulse.llm.common import map_batches, table
+from pollpulse.llm.common import map_batches, parts, table
 from pollpulse.llm.license_texts import LICENSE_TEXTS
 
 WORD = re.compile(r"[^\W_]+")
@@ -85,10 +85,14 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverag
     index = NoticeIndex(notices or LICENSE_TEXTS)
 
     def searched(columns: dict[str, list]) -> dict[str, list]:
-        found: list[list[dict]] = [[] for _ in columns["text"]]
-        texts = [WORD.findall((text or "").lower()) for text in columns["text"]]
-        sizes = np.array([len(t) for t in texts], np.int64)
-        words = np.fromiter(map(index.numbers.get, itertools.chain.from_iterable(texts), itertools.repeat(0)), np.int64, int(sizes.sum()))
+        found = [own for part in parts(columns["text"]) for own in search(columns["text"][part])]
+        return {"doc_id": columns["doc_id"], "found": found}
+
+    def search(texts: list[str | None]) -> list[list[dict]]:
+        found: list[list[dict]] = [[] for _ in texts]
+        split = [WORD.findall((text or "").lower()) for text in texts]
+        sizes = np.array([len(own) for own in split], np.int64)
+        words = np.fromiter(map(index.numbers.get, itertools.chain.from_iterable(split), itertools.repeat(0)), np.int64, int(sizes.sum()))
         if len(words) >= GRAM and len(index.known):
             hits = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
             codes = index.codes(words)[hits]
@@ -100,8 +104,8 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverag
                 own = words[begin:ends[i]]
                 starts = {(name, at - begin - place) for at in hits[owners == i].tolist()
                           for name, place in index.places.get(int(index.codes(words[at:at + GRAM])[0]), ())}
-                found[i] = _best(columns["text"][i], own.tolist(), starts, index, coverage)
-        return {"doc_id": columns["doc_id"], "found": found}
+                found[i] = _best(texts[i], own.tolist(), starts, index, coverage)
+        return found
 
     return map_batches(docs.select("doc_id", "text"), searched,
                        "doc_id long, found array<struct<name: string, begin: int, end: int, coverage: double>>")
