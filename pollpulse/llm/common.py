@@ -67,6 +67,18 @@ def add_column(df: DataFrame, name: str, kind: str, function: Callable[[list], l
     return df.mapInArrow(run, schema)
 
 
+def parts(texts: list[str | None], size: int = 4_000_000) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``size`` characters, or of one longer text."""
+    begin, length = 0, 0
+    for i, text in enumerate(texts):
+        if i > begin and length + len(text or "") > size:
+            yield slice(begin, i)
+            begin, length = i, 0
+        length += len(text or "")
+    if texts:
+        yield slice(begin, len(texts))
+
+
 class Numbering(dict):
     """Numbers keys in the order in which they are first looked up."""
 

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollpulse.llm.common import Numbering, add_column, map_batches, table
+from pollpulse.llm.common import Numbering, add_column, map_batches, parts, table
 
 #: Runs of letters.
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -118,16 +118,18 @@ def fit_model(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
     def counted(columns: dict[str, list]) -> dict[str, list]:
         out = {"lang": [], "bucket": [], "n": []}
         for lang in sorted(set(columns["lang"])):
-            words = [w for text, own in zip(columns["text"], columns["lang"], strict=True) if own == lang for w in LETTERS.findall(text)]
-            if words:
-                points, begins = _code_points(words)
-                found = np.bincount(np.concatenate(_grams(points)), minlength=BUCKETS)
-                scripts = np.bincount(np.searchsorted(SCRIPTS, points[begins], "right"), minlength=len(SCRIPTS) + 1)
-                n = np.r_[found, scripts]
-                used = np.flatnonzero(n)
-                out["lang"] += [lang] * len(used)
-                out["bucket"] += used.tolist()
-                out["n"] += n[used].tolist()
+            texts = [text for text, own in zip(columns["text"], columns["lang"], strict=True) if own == lang]
+            n = np.zeros(BUCKETS + len(SCRIPTS) + 1, np.int64)
+            for part in parts(texts):
+                if words := LETTERS.findall("\n".join(texts[part])):
+                    points, begins = _code_points(words)
+                    for grams in _grams(points):
+                        n[:BUCKETS] += np.bincount(grams, minlength=BUCKETS)
+                    n[BUCKETS:] += np.bincount(np.searchsorted(SCRIPTS, points[begins], "right"), minlength=len(SCRIPTS) + 1)
+            used = np.flatnonzero(n)
+            out["lang"] += [lang] * len(used)
+            out["bucket"] += used.tolist()
+            out["n"] += n[used].tolist()
         return out
 
     counts = (map_batches(sample, counted, "lang string, bucket int, n long")
@@ -165,6 +167,13 @@ def _identifier(shared: Broadcast, switch: float) -> Callable[[list[str | None]]
         return ids, seen[1]
 
     def identified(texts: list[str | None]) -> dict[str, list]:
+        out: dict[str, list] = {"lang": [], "score": [], "spans": []}
+        for part in parts(texts):
+            for name, values in identified_part(texts[part]).items():
+                out[name] += values
+        return out
+
+    def identified_part(texts: list[str | None]) -> dict[str, list]:
         languages = shared.value.languages
         found = [LETTERS.findall(text or "") if languages else [] for text in texts]
         out: dict[str, list] = {"lang": [UNKNOWN] * len(found), "score": [0.0] * len(found), "spans": [[] for _ in found]}
