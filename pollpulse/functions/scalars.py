@@ -16,10 +16,9 @@ RETENTION_EDGES = (0, 3, 7, 14, 30, 90, 180)
 
 # Grammar of one list cell of the raw dump: a bracketed, comma-separated list whose
 # elements are quoted ISO dates (attendance) or integers (id lists); None is a null element.
-_DATE_ELEMENT = r"(?:'\d{4}-\d{2}-\d{2}'|\"\d{4}-\d{2}-\d{2}\"|None)"
-_INT_ELEMENT = r"(?:-?\d+|None)"
-DATE_LIST_PATTERN = rf"^\[\s*(?:{_DATE_ELEMENT}(?:\s*,\s*{_DATE_ELEMENT})*)?\s*\]$"
-INT_LIST_PATTERN = rf"^\[\s*(?:{_INT_ELEMENT}(?:\s*,\s*{_INT_ELEMENT})*)?\s*\]$"
+# Elements are tested one by one: a pattern for a whole list would recurse once per element.
+DATE_ELEMENT = r"^\s*(?:'\d{4}-\d{2}-\d{2}'|\"\d{4}-\d{2}-\d{2}\"|None)\s*$"
+INT_ELEMENT = r"^\s*(?:-?\d+|None)\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -61,8 +60,12 @@ def is_valid_list(text: str | Column, kind: str) -> Column:
     Dates must also be real calendar dates. A null cell is valid (it stays null).
     """
     c = _col(text)
+    t = F.trim(c)
+    inner = F.substring(t, F.lit(2), F.greatest(F.length(t) - 2, F.lit(0)))
+    pattern = DATE_ELEMENT if kind == "date" else INT_ELEMENT
+    shape = t.startswith("[") & t.endswith("]") & (
+        (F.trim(inner) == "") | F.forall(F.split(inner, ","), lambda x: x.rlike(pattern)))
     if kind == "date":
-        shape = F.trim(c).rlike(DATE_LIST_PATTERN)
         elements = list_elements(c)
         dates_ok = F.forall(
             elements, lambda x: x.isNull() | F.try_to_date(x, "yyyy-MM-dd").isNotNull()
@@ -71,7 +74,7 @@ def is_valid_list(text: str | Column, kind: str) -> Column:
     ints_ok = F.forall(
         list_elements(c), lambda x: x.isNull() | x.try_cast("bigint").isNotNull()
     )
-    return c.isNull() | (F.trim(c).rlike(INT_LIST_PATTERN) & ints_ok)
+    return c.isNull() | (shape & ints_ok)
 
 
 def list_length(arr: str | Column) -> Column:

@@ -133,7 +133,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
     binned = long.join(F.broadcast(rng), "feature").select(
         "feature",
         F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins))
+            F.least(F.floor((F.col("value") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))) + 1, F.lit(bins))
         ).cast("int").alias("bin"),
     ).groupBy("feature", "bin").agg(F.count("*").alias("n"))
     grid = rng.select("feature", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -188,29 +188,22 @@ def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray
 
 
 def vif(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, float | None]]:
-    """Variance inflation factor of each column against the others, with an intercept.
+    """Variance inflation factor 1 / (1 - R²) of each column against the others, with an intercept.
 
-    With an intercept, R² of column i on the rest equals ``1 − 1 / (C⁻¹)_ii`` for the
-    correlation matrix C, so VIF_i is the i-th diagonal entry of C⁻¹. Constant columns and
-    exactly collinear sets give null.
+    R² comes from the correlations with the pseudo-inverse of the others' matrix, so columns
+    that others determine exactly, and constant ones, give null without touching the rest.
     """
     cols = list(columns)
-    _, cov, n = covariance_matrix(df, cols)
+    _, cov, _ = covariance_matrix(df, cols)
     sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    keep = [i for i in range(len(cols)) if sd[i] > 0]
     out: dict[str, float | None] = {c: None for c in cols}
-    if len(keep) == 1:
-        out[cols[keep[0]]] = 1.0
-    elif keep:
-        sub = cov[np.ix_(keep, keep)] / np.outer(sd[keep], sd[keep])
-        try:
-            inv = np.linalg.inv(sub)
-            cond = np.linalg.cond(sub)
-            for pos, i in enumerate(keep):
-                v = float(inv[pos, pos])
-                out[cols[i]] = v if np.isfinite(v) and cond < 1e14 and v > 0 else None
-        except np.linalg.LinAlgError:
-            pass
+    keep = np.flatnonzero(sd > 0)
+    corr = cov[np.ix_(keep, keep)] / np.outer(sd[keep], sd[keep])
+    for pos, i in enumerate(keep):
+        rest = np.delete(np.arange(len(keep)), pos)
+        own = corr[pos, rest]
+        unexplained = 1.0 - float(own @ np.linalg.pinv(corr[np.ix_(rest, rest)], rcond=1e-12, hermitian=True) @ own)
+        out[cols[i]] = 1.0 / unexplained if unexplained > 1e-10 else None
     return [(c, out[c]) for c in cols]
 
 

@@ -51,7 +51,7 @@ def fit(name: str, preset: str, train: DataFrame):
     """Fit one classifier preset on rows with FEATURES, ``label`` and ``user_id``."""
     if name == "decision_tree":
         if preset == "default":
-            return TR.mllib_tree(train, FEATURES, "label", forest=False, max_depth=30)
+            return TR.mllib_tree(train, FEATURES, "label", forest=False, max_depth=30, max_bins=4096)
         return TR.gini_forest(train, FEATURES, "label", SHALLOW, n_trees=1)
     if name == "random_forest":
         if preset == "default":

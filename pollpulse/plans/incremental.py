@@ -81,13 +81,13 @@ def incremental_mart_merge(spark: SparkSession, source_dir: str, out_dir: str |
     fresh_days = days.distinct().withColumn("month", S.month_start("day")).withColumn("run", F.lit(run))
     fresh_days.write.mode("append").partitionBy("month", "run").parquet(f"{root}/state/user_days")
     store = f"{root}/state/user_days"
-    batch = spark.read.parquet(store).filter(F.col("run") == run)
+    batch = spark.read.schema("user_id bigint, day date, month date, run string").parquet(store).filter(F.col("run") == run)
     touched = cut_lineage(A.active_users(batch.select(F.lit(0).alias("user_id"), "day")).select(
         "grain", "period_start"))
     months = [r["m"] for r in touched.select(F.explode(F.array(
         S.month_start("period_start"), S.month_start(F.date_add("period_start", 6)))).alias("m"))
         .distinct().collect()]
-    relevant = spark.read.parquet(store).filter(F.col("month").isin(months)).select("user_id", "day")
+    relevant = spark.read.schema("user_id bigint, day date, month date, run string").parquet(store).filter(F.col("month").isin(months)).select("user_id", "day")
     fresh = A.active_users(relevant).join(F.broadcast(touched), ["grain", "period_start"], "left_semi")
     current = _published_or_empty(spark, root, "active_users", "grain string, period_start date, active_users bigint")
     merged = current.join(F.broadcast(touched), ["grain", "period_start"], "left_anti").unionByName(fresh)

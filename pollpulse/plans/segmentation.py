@@ -8,7 +8,6 @@ aggregate returning a few numbers, and each score is a column expression.
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -249,21 +248,21 @@ def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return segment_profile_of(cut_lineage(run.segmentation()), run.scaled)
 
 
-def quantile_grades(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
-    """Six quantile grades of the final PTF score, grade 1 the highest sixth.
+def grade_by_quantiles(scores: DataFrame, column: str, grades: int = 6) -> DataFrame:
+    """``scores`` with an int column ``grade``: ``grades`` less the inner quantile edges below the score.
 
-    Equal quantile edges have no fallback: the grades are undefined, an error is logged (or
-    raised with ``strict``) and no rows are returned.
+    Edges may coincide where many rows share a score; a grade may then hold more or fewer rows,
+    or none. Scores within a relative 1e-9 of an edge count as equal to it.
     """
+    edges = Q.exact_quantiles(scores, [column], Q.quantile_edges(grades))[column] or []
+    below = sum((F.when(F.col(column) > e + 1e-9 * max(1.0, abs(e)), 1).otherwise(0) for e in edges[1:-1]), F.lit(0))
+    return scores.withColumn("grade", (F.lit(grades) - below).cast("int"))
+
+
+def quantile_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six quantile grades of the final PTF score, grade 1 the highest sixth."""
     seg = cut_lineage(PtfRun(spark, source_dir).segmentation())
-    edges = Q.exact_quantiles(seg, ["PTF_SCORE"], Q.quantile_edges(6))["PTF_SCORE"]
-    if edges is None or len(set(edges)) < len(edges):
-        message = f"PTF_SCORE has equal sextile edges {edges}; grades are undefined"
-        if strict:
-            raise ValueError(message)
-        logging.getLogger(__name__).error(message)
-        return spark.createDataFrame([], "user_id bigint, grade int")
-    return seg.select("user_id", (7 - Q.edge_score(F.col("PTF_SCORE"), edges)).cast("int").alias("grade"))
+    return grade_by_quantiles(seg, "PTF_SCORE").select("user_id", "grade")
 
 
 def raw_cv_kmeans_grades(spark: SparkSession, source_dir: str) -> DataFrame:

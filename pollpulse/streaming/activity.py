@@ -71,6 +71,14 @@ def _append_user_days(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
     return rows
 
 
+#: User-days kept between batches. The schema is declared, since a first batch may be empty.
+USER_DAYS_SCHEMA = "user_id bigint, day date, month date, batch bigint"
+
+
+def _user_days(spark: SparkSession, state: str) -> DataFrame:
+    return spark.read.schema(USER_DAYS_SCHEMA).parquet(f"{state}/user_days")
+
+
 def _published_or_empty(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     if current_version(spark, root, name) is None:
         return spark.createDataFrame([], schema)
@@ -88,7 +96,7 @@ def _merge_active(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     months = touched.select(F.explode(F.array(
         S.month_start("period_start"), S.month_start(F.date_add("period_start", 6)))).alias("month")).distinct()
     month_list = [r["month"] for r in months.collect()]
-    all_days = spark.read.parquet(f"{state}/user_days").filter(F.col("month").isin(month_list))
+    all_days = _user_days(spark, state).filter(F.col("month").isin(month_list))
     fresh = A.active_users(all_days.select("user_id", "day")).join(
         F.broadcast(touched), ["grain", "period_start"], "left_semi")
     current = _published_or_empty(spark, root, "active_users", ACTIVE_SCHEMA)
@@ -120,17 +128,18 @@ SALES_SCHEMA = ("date date, daily_revenue bigint, heart_777 bigint, heart_200 bi
                 "heart_4000 bigint, heart_1000 bigint")
 
 
+PURCHASES_SCHEMA = "id bigint, user_id bigint, productId string, created_at timestamp_ntz, day date, batch bigint"
+
+
 def _merge_sales(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    state = f"{root}/state/partials"
-    part = A.daily_heart_metrics(batch).withColumn("batch", F.lit(batch_id))
-    part.write.mode("append").partitionBy("batch").parquet(state)
-    days = [r["date"] for r in spark.read.parquet(state).filter(F.col("batch") == batch_id)
-            .select("date").distinct().collect()]
-    # A replayed batch re-reads the same offsets, so its partials repeat exactly: keep one
-    # row per (batch, date) and every source row counts once.
-    partials = spark.read.parquet(state).filter(F.col("date").isin(days)).dropDuplicates(["batch", "date"])
-    value_cols = ["daily_revenue", "heart_777", "heart_200", "heart_4000", "heart_1000"]
-    fresh = partials.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c) for c in value_cols])
+    state = f"{root}/state/purchases"
+    kept = batch.filter("created_at is not null").select(
+        "id", "user_id", "productId", "created_at", S.day_of("created_at").alias("day"), F.lit(batch_id).alias("batch"))
+    kept.write.mode("append").partitionBy("day", "batch").parquet(state)
+    stored = spark.read.schema(PURCHASES_SCHEMA).parquet(state)
+    days = [r["day"] for r in stored.filter(F.col("batch") == batch_id).select("day").distinct().collect()]
+    # A replayed batch or a file delivered again repeats ids; each counts once.
+    fresh = A.daily_heart_metrics(stored.filter(F.col("day").isin(days)).dropDuplicates(["id"]))
     current = _published_or_empty(spark, root, "daily_heart_metrics", SALES_SCHEMA)
     merged = current.filter(~F.col("date").isin(days)).unionByName(fresh)
     publish_table(merged, root, "daily_heart_metrics")
@@ -140,9 +149,8 @@ def streaming_heart_sales(spark: SparkSession, source_dir: str, out_dir: str | N
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily heart sales mart current from the payment stream.
 
-    Each micro-batch's per-day partial sums are stored under its batch id (a replayed batch
-    repeats itself exactly and is read back once, so every source row counts once); the days a batch touches
-    are re-summed over all partials and upserted into the mart.
+    Each micro-batch's purchases are stored by day with their ids, so that every purchase counts
+    once however often it arrives; the days a batch touches are summed anew and upserted.
     """
     root = out_dir or default_output_root(spark, source_dir, "streaming_heart_sales")
     stream = read_source_stream(spark, source_dir, "accounts_paymenthistory", max_files_per_trigger)
@@ -166,13 +174,12 @@ def _merge_cohorts(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     state = f"{root}/state"
     rows = _append_user_days(batch, batch_id, state)
     users = rows.select("user_id").distinct()
-    all_days = spark.read.parquet(f"{state}/user_days").select("user_id", "day")
+    all_days = _user_days(spark, state).select("user_id", "day")
     touched_days = all_days.join(users, "user_id", "left_semi")
     old = _published_or_empty(spark, root, "user_cohorts", "user_id bigint, cohort_month string")
     new_cohorts = A.user_cohorts(touched_days).select("user_id", "cohort_month")
     cohorts = old.join(users, "user_id", "left_anti").unionByName(new_cohorts)
-    publish_table(cohorts, root, "user_cohorts")
-    cohorts = read_published(spark, root, "user_cohorts")
+    cohorts = cut_lineage(cohorts)
     changed = old.join(users, "user_id", "left_semi").select("cohort_month").unionByName(
         new_cohorts.select("cohort_month")).distinct()
     members = cohorts.join(F.broadcast(changed), "cohort_month", "left_semi").select("user_id")
@@ -181,6 +188,8 @@ def _merge_cohorts(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     merged = current.join(F.broadcast(changed), "cohort_month", "left_anti").unionByName(fresh)
     publish_table(merged, root, "cohort_counts")
     publish_table(A.retention_chart(read_published(spark, root, "cohort_counts")), root, "retention_chart")
+    # Last: until here a replay still finds the cohorts that the users left.
+    publish_table(cohorts, root, "user_cohorts")
 
 
 def streaming_cohort_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
