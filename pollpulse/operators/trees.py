@@ -3,13 +3,10 @@
 Features are cut into at most ``max_bins`` quantile bins (an approximate-quantile sketch per
 feature). A tree then grows by passes over the training rows: each pass is one aggregate
 ``groupBy(tree, node, feature, bin)`` summing the rows' statistics (weighted class counts
-for Gini trees, gradients and hessians for boosting), and its result — nodes × features ×
-bins numbers, independent of the row count — is all the driver needs to choose the splits
-of every open node. New node ids are then assigned by a column expression. Several trees
-(the classes of a boosting round, the members of a forest) grow in the same passes.
-
-Grown depth-first is never needed: trees grow level by level (``max_depth``) or best leaf
-first (``max_leaves``), the two growth policies of the boosting libraries.
+for Gini trees), and its result — nodes × features × bins numbers, independent of the row
+count — is all the driver needs to choose the splits of every open node. New node ids are then
+assigned by a column expression. The trees of a forest grow in the same passes, level by level.
+Gradient boosting has passes of its own, in ``boosting``.
 
 Deep library-default trees and forests use MLlib directly.
 """
@@ -67,6 +64,27 @@ def fit_binning(df: DataFrame, features: Sequence[str], max_bins: int = 32) -> B
 
 # --- tree structure ----------------------------------------------------------------------------
 
+def routing(splits: dict[int, tuple[int, float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Heap-numbered ``splits`` (feature, cut) as arrays: node numbers in rising order, then each
+    node's feature (−1: leaf), cut, and the places of its children (a leaf's: its own)."""
+    nodes = sorted({1}.union(*[(2 * n, 2 * n + 1) for n in splits]))
+    place = {n: i for i, n in enumerate(nodes)}
+    feature = np.array([splits[n][0] if n in splits else -1 for n in nodes])
+    cut = np.array([splits[n][1] if n in splits else 0 for n in nodes])
+    child = np.array([[place[2 * n], place[2 * n + 1]] if n in splits else [i, i] for i, n in enumerate(nodes)])
+    return np.array(nodes), feature, cut, child
+
+
+def route(x: np.ndarray, paths: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Place of the leaf that each row of ``x`` reaches (left: at most the cut)."""
+    _, feature, cut, child = paths
+    rows = np.arange(len(x))
+    at = np.zeros(len(x), dtype=np.int64)
+    while (feature[at] >= 0).any():
+        at = child[at, (~(x[rows, feature[at]] <= cut[at])).astype(np.int64)]
+    return at
+
+
 @dataclass
 class Tree:
     """Heap-numbered nodes: root 1, children 2n and 2n + 1 (left: ``x ≤ threshold``)."""
@@ -82,21 +100,10 @@ class Tree:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Leaf values for the rows of ``x`` (n × d) as an (n × width) array."""
-        node = np.ones(len(x), dtype=np.int64)
-        done = np.zeros(len(x), dtype=bool)
-        for _ in range(64):
-            done = np.isin(node, list(self.leaves))
-            if done.all():
-                break
-            for n, (j, _, thr, _) in self.splits.items():
-                sel = (~done) & (node == n)
-                if sel.any():
-                    node[sel] = np.where(x[sel, j] <= thr, 2 * n, 2 * n + 1)
+        paths = routing({n: (j, thr) for n, (j, _, thr, _) in self.splits.items()})
         width = len(next(iter(self.leaves.values())))
-        out = np.zeros((len(x), width))
-        for n, v in self.leaves.items():
-            out[node == n] = v
-        return out
+        values = np.array([self.leaves.get(n, np.zeros(width)) for n in paths[0]])
+        return values[route(x, paths)]
 
     def gains_by_feature(self, d: int) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros(d)
@@ -114,12 +121,9 @@ class GrowSpec:
     max_depth: int | None = 2
     min_leaf: float = 1.0
     min_split: float = 2.0
-    max_leaves: int | None = None
-    leafwise: bool = False
     min_child_hess: float = 0.0
     min_gain: float = 1e-12
     feature_subset: Callable[[int, int], Sequence[int]] | None = None
-    max_tentative: int | None = None  # leaf-wise: tentative splits per tree and pass (None: budget)
 
 
 def _histograms(data: DataFrame, open_nodes: dict[int, set[int]], d: int, n_bins: int,
@@ -147,7 +151,7 @@ def _histograms(data: DataFrame, open_nodes: dict[int, set[int]], d: int, n_bins
     return out
 
 
-def _best_split(hist: np.ndarray, score: Callable[[np.ndarray], np.ndarray], spec: GrowSpec,
+def best_split(hist: np.ndarray, score: Callable[[np.ndarray], np.ndarray], spec: GrowSpec,
                 count_idx: int, hess_idx: int | None, allowed: Sequence[int]):
     total = hist[0].sum(axis=0)
     if total[count_idx] < spec.min_split:
@@ -182,139 +186,26 @@ def _new_nodes(splits: dict[tuple[int, int], tuple[int, int]]) -> Column:
     bmap = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(v) for v in bins]))
     j = F.try_element_at(fmap, key)
     b = F.try_element_at(bmap, key)
-    binval = F.element_at(F.array(*[F.col(c) for c in _bin_cols(max(feats) + 1)]), j + 1)
+    binval = F.element_at(F.array(*[F.col(c) for c in bin_names(max(feats) + 1)]), j + 1)
     return F.when(j.isNull(), F.col("node")).otherwise(
         F.col("node") * 2 + F.when(binval > b, 1).otherwise(0))
 
 
-def _bin_cols(d: int) -> list[str]:
+def bin_names(d: int) -> list[str]:
     return [f"b_{j}" for j in range(d)]
 
 
-def _revert_nodes(rejected: Sequence[tuple[int, int]]) -> Column:
-    """Send the rows of undone splits back from the children to the parent node."""
-    keys, parents = [], []
-    for t, n in rejected:
-        for child in (2 * n, 2 * n + 1):
-            keys.append(t * TREE_KEY + child)
-            parents.append(n)
-    key = F.col("tree").cast("bigint") * F.lit(TREE_KEY) + F.col("node")
-    back = F.try_element_at(F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                                              F.array(*[F.lit(v) for v in parents]).cast("array<bigint>")), key)
-    return F.when(back.isNull(), F.col("node")).otherwise(back)
-
-
-def _grow_leafwise(data: DataFrame, binning: Binning, trees: Sequence[int], stats: Sequence[str],
-                   score: Callable[[np.ndarray], np.ndarray], leaf: Callable[[np.ndarray], np.ndarray],
-                   spec: GrowSpec, ci: int, hi: int | None) -> dict[int, Tree]:
-    """Best-leaf-first growth with speculative passes.
-
-    Each pass tentatively splits, per tree, the open leaves with the highest gains (as many
-    as the leaf budget allows) and computes their children's histograms at once. The driver
-    then replays best-first order: it accepts the best leaf while that leaf was split in
-    this pass, adding its children (whose gains are now known) to the open set, and stops at
-    the first leaf that still needs a pass. Tentative splits not reached are undone. The
-    trees equal strict one-leaf-per-pass growth, with fewer passes.
-    """
-    d = len(binning.features)
-    nb = binning.n_bins
-    result = {t: Tree() for t in trees}
-    depth = {t: {1: 0} for t in trees}
-    totals: dict[tuple[int, int], np.ndarray] = {}
-    frontier: dict[int, dict[int, tuple]] = {t: {} for t in trees}
-    data = data.withColumn("node", F.lit(1).cast("bigint")).persist()
-    frames = [data]
-
-    def budget(t: int) -> float:
-        cap = spec.max_leaves if spec.max_leaves is not None else math.inf
-        return cap - (1 + len(result[t].splits))
-
-    def candidates_of(hists, pending):
-        found = {}
-        for t, nodes in pending.items():
-            for n in nodes:
-                h = hists.get((t, n))
-                if h is None:
-                    continue
-                if spec.max_depth is not None and depth[t][n] >= spec.max_depth:
-                    continue
-                allowed = list(spec.feature_subset(t, n)) if spec.feature_subset else range(d)
-                best, _ = _best_split(h, score, spec, ci, hi, allowed)
-                if best is not None:
-                    found[(t, n)] = best
-        return found
-
-    root = _histograms(data, {t: {1} for t in trees}, d, nb, stats)
-    for t in trees:
-        if (t, 1) in root:
-            totals[(t, 1)] = root[(t, 1)][0].sum(axis=0)
-    for (t, n), c in candidates_of(root, {t: {1} for t in trees}).items():
-        frontier[t][n] = c
-    while True:
-        tentative: dict[tuple[int, int], tuple[int, int]] = {}
-        for t in trees:
-            room = budget(t)
-            if room <= 0 or not frontier[t]:
-                continue
-            ranked = sorted(frontier[t].items(), key=lambda kv: (-kv[1][2], kv[0]))
-            limit = min(room, len(ranked), spec.max_tentative or len(ranked))
-            for n, (j, b, _, _, _) in ranked[:int(limit)]:
-                tentative[(t, n)] = (j, b)
-        if not tentative:
-            break
-        data = data.withColumn("node", _new_nodes(tentative)).persist()
-        frames.append(data)
-        pending: dict[int, set[int]] = {t: set() for t in trees}
-        child_stats = {}
-        for (t, n) in tentative:
-            _, _, _, left, right = frontier[t][n]
-            for child, st in ((2 * n, left), (2 * n + 1, right)):
-                child_stats[(t, child)] = st
-                depth[t][child] = depth[t][n] + 1
-                at_limit = spec.max_depth is not None and depth[t][child] >= spec.max_depth
-                if not (at_limit or st[ci] < max(spec.min_split, 2 * spec.min_leaf)):
-                    pending[t].add(child)
-        child_cands = candidates_of(_histograms(data, pending, d, nb, stats), pending)
-        rejected = []
-        for t in trees:
-            open_ = dict(frontier[t])
-            while budget(t) > 0 and open_:
-                n, (j, b, g, _, _) = max(open_.items(), key=lambda kv: (kv[1][2], -kv[0]))
-                if (t, n) not in tentative:
-                    break
-                result[t].splits[n] = (j, b, binning.edges[j][b], g)
-                del open_[n]
-                del frontier[t][n]
-                for child in (2 * n, 2 * n + 1):
-                    totals[(t, child)] = child_stats[(t, child)]
-                    if (t, child) in child_cands:
-                        open_[child] = frontier[t][child] = child_cands[(t, child)]
-            rejected += [(tt, n) for (tt, n) in tentative if tt == t and n not in result[t].splits]
-        if rejected:
-            data = data.withColumn("node", _revert_nodes(rejected)).persist()
-            frames.append(data)
-    for f in frames:
-        f.unpersist()
-    for (t, n), total in totals.items():
-        if n not in result[t].splits:
-            result[t].leaves[n] = leaf(total)
-    return result
-
-
 def grow_trees(data: DataFrame, binning: Binning, trees: Sequence[int], stats: Sequence[str],
                score: Callable[[np.ndarray], np.ndarray], leaf: Callable[[np.ndarray], np.ndarray],
                spec: GrowSpec, count_stat: str = "cnt", hess_stat: str | None = None) -> dict[int, Tree]:
     """Grow one tree per ``tree`` value of ``data`` (rows: tree, node, b_j..., stats).
 
-    Level-wise: every open node is split in the same pass. Leaf-wise: best leaf first, up to
-    ``max_leaves`` leaves (see ``_grow_leafwise``).
+    Every open node is split in the same pass.
     """
     d = len(binning.features)
     nb = binning.n_bins
     ci = list(stats).index(count_stat)
     hi = list(stats).index(hess_stat) if hess_stat else None
-    if spec.leafwise:
-        return _grow_leafwise(data, binning, trees, stats, score, leaf, spec, ci, hi)
     result = {t: Tree() for t in trees}
     depth = {t: {1: 0} for t in trees}
     data = data.withColumn("node", F.lit(1).cast("bigint")).persist()
@@ -330,7 +221,7 @@ def grow_trees(data: DataFrame, binning: Binning, trees: Sequence[int], stats: S
                 continue
             allowed = list(spec.feature_subset(t, n)) if spec.feature_subset else range(d)
             too_deep = spec.max_depth is not None and depth[t][n] >= spec.max_depth
-            best, total = (None, h[0].sum(axis=0)) if too_deep else _best_split(h, score, spec, ci, hi, allowed)
+            best, total = (None, h[0].sum(axis=0)) if too_deep else best_split(h, score, spec, ci, hi, allowed)
             totals[(t, n)] = total
             if best is not None:
                 candidates[(t, n)] = best
@@ -441,7 +332,7 @@ class TreeModel:
         return df.select(*cols, *[c for c in feats if c not in cols]).mapInPandas(run, schema)
 
 
-def _normalise(v: np.ndarray, features: Sequence[str]) -> dict[str, float | None]:
+def normalise(v: np.ndarray, features: Sequence[str]) -> dict[str, float | None]:
     s = float(np.sum(v))
     if s <= 0:
         return {f: None for f in features}
@@ -477,7 +368,7 @@ def gini_forest(train: DataFrame, features: Sequence[str], label: str, spec: Gro
     else:
         exploded = exploded.withColumn("_w", F.lit(1.0))
     stats = [f"w{c}" for c in range(k)] + ["cnt"]
-    data = cut_lineage(exploded.select("tree", *_bin_cols(d), *[
+    data = cut_lineage(exploded.select("tree", *bin_names(d), *[
         F.when(F.col("_y") == c, F.col("_w")).otherwise(0.0).alias(f"w{c}") for c in range(k)],
         F.col("_w").alias("cnt")).filter(F.col("cnt") > 0))
     if max_features is not None and max_features < d:
@@ -492,7 +383,7 @@ def gini_forest(train: DataFrame, features: Sequence[str], label: str, spec: Gro
         if g.sum() > 0:
             imp += g / g.sum()
     members = [(grown[t], 1.0, 0) for t in trees]
-    return TreeModel(features, classes, "vote", members, _normalise(imp, features))
+    return TreeModel(features, classes, "vote", members, normalise(imp, features))
 
 
 def _step(data: DataFrame, round_no: int, cached: list[DataFrame], every: int = 5) -> DataFrame:
@@ -538,7 +429,7 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
     spec = GrowSpec(max_depth=1, min_leaf=1, min_split=2)
     stats = [f"w{c}" for c in range(k)] + ["cnt"]
     for r in range(rounds):
-        rows = data.select(F.lit(0).alias("tree"), *_bin_cols(d), *[
+        rows = data.select(F.lit(0).alias("tree"), *bin_names(d), *[
             F.when(F.col("_y") == c, F.col("_w")).otherwise(0.0).alias(f"w{c}") for c in range(k)],
             F.lit(1.0).alias("cnt"))
         stump = grow_trees(rows, binning, [0], stats, gini_score(k), class_leaf(k), spec)[0]
@@ -565,62 +456,7 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
                                .otherwise(F.col("_w") / total))
         data = _step(data, r, cached)
     _release(cached)
-    return TreeModel(features, classes, "samme", members, _normalise(imp, features))
-
-
-def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds: int, rate: float,
-                  max_depth: int | None, l1: float = 0.0, l2: float = 1.0, leafwise: bool = False,
-                  max_leaves: int | None = None, min_leaf: float = 1.0, min_child_hess: float = 1.0,
-                  importance: str = "mean_gain", max_bins: int = 32) -> TreeModel:
-    """Softmax gradient boosting: one tree per class per round (Chen and Guestrin, 2016).
-
-    Per round the rows' gradients ``p − y`` and hessians ``p(1 − p)`` come from the current
-    class scores (a projection); the class trees grow together on histograms, level-wise or
-    best leaf first (Ke et al., 2017); the scores are updated by the trees' column
-    expressions and checkpointed every few rounds so lineage stays short.
-    """
-    checkpoint_dir(train.sparkSession)
-    features = list(features)
-    d = len(features)
-    classes = sorted(r[0] for r in train.select(label).distinct().collect())
-    k = len(classes)
-    binning = fit_binning(train, features, max_bins)
-    idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    data = cut_lineage(train.select(*features, *binning.bin_columns(), idx[F.col(label)].alias("_y"),
-                        *[F.lit(0.0).alias(f"_s{c}") for c in range(k)]))
-    spec = GrowSpec(max_depth=max_depth, min_leaf=min_leaf, min_split=2 * min_leaf, leafwise=leafwise,
-                    max_leaves=max_leaves, min_child_hess=min_child_hess)
-    members = []
-    cached: list[DataFrame] = []
-    gain_total = np.zeros(d)
-    gain_count = np.zeros(d)
-    for r in range(rounds):
-        mx = F.greatest(*[F.col(f"_s{c}") for c in range(k)])
-        denom = sum((F.exp(F.col(f"_s{c}") - mx) for c in range(k)), F.lit(0.0))
-        probs = [F.exp(F.col(f"_s{c}") - mx) / denom for c in range(k)]
-        gh = F.array(*[F.struct(
-            F.lit(c).alias("tree"),
-            (probs[c] - F.when(F.col("_y") == c, 1.0).otherwise(0.0)).alias("g"),
-            F.greatest(probs[c] * (1.0 - probs[c]), F.lit(1e-16)).alias("h"),
-        ) for c in range(k)])
-        rows = data.select(*_bin_cols(d), F.inline(gh)).withColumn("cnt", F.lit(1.0))
-        grown = grow_trees(rows, binning, list(range(k)), ["g", "h", "cnt"], boost_score(l1, l2),
-                           boost_leaf(l1, l2, rate), spec, hess_stat="h")
-        updates = {}
-        for c in range(k):
-            tree = grown[c]
-            members.append((tree, 1.0, c))
-            g, n = tree.gains_by_feature(d)
-            gain_total += g
-            gain_count += n
-            updates[f"_s{c}"] = F.col(f"_s{c}") + tree.expr(features, lambda v: F.lit(float(v[0])))
-        data = _step(data.withColumns(updates), r, cached)
-    _release(cached)
-    if importance == "mean_gain":
-        imp = np.where(gain_count > 0, gain_total / np.where(gain_count > 0, gain_count, 1), 0.0)
-    else:
-        imp = gain_total
-    return TreeModel(features, classes, "boost", members, _normalise(imp, features))
+    return TreeModel(features, classes, "samme", members, normalise(imp, features))
 
 
 # --- MLlib wrappers for library-default deep trees -----------------------------------------------------
@@ -652,4 +488,4 @@ def mllib_tree(train: DataFrame, features: Sequence[str], label: str, forest: bo
                                      maxBins=max_bins, impurity="gini", seed=seed)
     model = est.fit(data)
     imp = model.featureImportances.toArray()
-    return MLlibModel(features, model, _normalise(np.asarray(imp), features))
+    return MLlibModel(features, model, normalise(np.asarray(imp), features))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pollpulse.operators import evaluation as EV
 from pollpulse.operators import sampling as SM
 from pollpulse.operators import trees as TR
+from pollpulse.operators.boosting import boosted_trees
 from pollpulse.operators.smote import smote
 from pollpulse.plans import clusters as CL
 from pollpulse.plans import deskew as D
@@ -63,16 +64,14 @@ def fit(name: str, preset: str, train: DataFrame):
         return TR.adaboost(train, FEATURES, "label", rounds=rounds, rate=rate)
     if name == "boosted_trees":
         if preset == "default":
-            return TR.boosted_trees(train, FEATURES, "label", rounds=100, rate=0.3, max_depth=6, l2=1.0)
-        return TR.boosted_trees(train, FEATURES, "label", rounds=10, rate=0.1, max_depth=2, l1=0.1, l2=1.0)
+            return boosted_trees(train, FEATURES, "label", rounds=100, rate=0.3, max_depth=6, l2=1.0)
+        return boosted_trees(train, FEATURES, "label", rounds=10, rate=0.1, max_depth=2, l1=0.1, l2=1.0)
     if name == "leafwise_boosted":
         if preset == "default":
-            return TR.boosted_trees(train, FEATURES, "label", rounds=100, rate=0.1, max_depth=None,
-                                    leafwise=True, max_leaves=31, min_leaf=20, min_child_hess=1e-3,
-                                    importance="total_gain")
-        return TR.boosted_trees(train, FEATURES, "label", rounds=10, rate=0.1, max_depth=2, l1=0.1,
-                                l2=1.0, leafwise=True, max_leaves=31, min_leaf=20, min_child_hess=1e-3,
-                                importance="total_gain")
+            return boosted_trees(train, FEATURES, "label", rounds=100, rate=0.1, max_depth=None,
+                                 max_leaves=31, min_leaf=20, min_child_hess=1e-3, importance="total_gain")
+        return boosted_trees(train, FEATURES, "label", rounds=10, rate=0.1, max_depth=2, l1=0.1, l2=1.0,
+                             max_leaves=31, min_leaf=20, min_child_hess=1e-3, importance="total_gain")
     raise ValueError(name)
 
 

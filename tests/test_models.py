@@ -10,6 +10,7 @@ from pollpulse.operators import clustering as C
 from pollpulse.operators import evaluation as EV
 from pollpulse.operators import sampling as SM
 from pollpulse.operators import trees as TR
+from pollpulse.operators.boosting import boosted_trees
 from pollpulse.operators.smote import smote
 
 FEATS = ["a", "b", "noise", "sparse"]
@@ -146,14 +147,54 @@ def test_adaboost_learns(split_planted):
     assert _laws(TR.adaboost(train, FEATS, "label", rounds=5, rate=1.0), train, test) > 0.8
 
 
-@pytest.mark.parametrize("leafwise", [False, True])
-def test_boosting_learns(split_planted, leafwise):
+@pytest.mark.parametrize("max_leaves", [None, 4])
+def test_boosting_learns(split_planted, max_leaves):
     train, test = split_planted
-    model = TR.boosted_trees(train, FEATS, "label", rounds=4, rate=0.3, max_depth=2, l1=0.1, l2=1.0,
-                             leafwise=leafwise, max_leaves=4, min_leaf=5 if leafwise else 1)
+    model = boosted_trees(train, FEATS, "label", rounds=12, rate=0.3, max_depth=2, l1=0.1, l2=1.0,
+                          max_leaves=max_leaves, min_leaf=5 if max_leaves else 1)
     assert _laws(model, train, test) > 0.9
 
 
+def _row_boosting(x, y, edges, rounds, rate, leaves, min_leaf, l2=1.0):
+    """Class scores of boosting that works on plain rows and splits one best leaf at a time."""
+    k = y.max() + 1
+    scores = np.zeros((len(y), k))
+    for _ in range(rounds):
+        p = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        for c in range(k):
+            g, h = p[:, c] - (y == c), p[:, c] * (1 - p[:, c])
+            value = lambda m: g[m].sum() ** 2 / (h[m].sum() + l2) / 2
+
+            def best(m):
+                found = (1e-12, None)
+                for j, cuts in enumerate(edges):
+                    for e in cuts:
+                        left, right = m & (x[:, j] <= e), m & (x[:, j] > e)
+                        if min(left.sum(), right.sum()) >= min_leaf:
+                            gain = value(left) + value(right) - value(m)
+                            if gain > found[0] + 1e-12:
+                                found = (gain, (left, right))
+                return found
+
+            parts = [(np.ones(len(y), bool), best(np.ones(len(y), bool)))]
+            while len(parts) < leaves and any(b[1] for _, b in parts):
+                i = max((i for i, (_, b) in enumerate(parts) if b[1]), key=lambda i: parts[i][1][0])
+                parts += [(m, best(m)) for m in parts.pop(i)[1][1]]
+            for m, _ in parts:
+                scores[m, c] -= rate * g[m].sum() / (h[m].sum() + l2)
+    return scores
+
+
+def test_boosting_equals_boosting_of_plain_rows(split_planted):
+    train, _ = split_planted
+    rows = train.toPandas()
+    x, y = rows[FEATS].to_numpy(dtype=float), rows["label"].to_numpy()
+    edges = TR.fit_binning(train, FEATS, 8).edges
+    model = boosted_trees(train, FEATS, "label", rounds=12, rate=0.3, max_depth=None, max_leaves=5, min_leaf=5,
+                          min_child_hess=0.0, max_bins=8)
+    assert np.allclose(model.scores(x), _row_boosting(x, y, edges, 12, 0.3, 5, 5), atol=1e-6)
+
+
 def test_classification_report(spark):
     pairs = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (2, 1)], "label int, prediction int")
     rep = {r["class_name"]: r for r in EV.classification_report(spark, pairs).collect()}
@@ -173,22 +214,3 @@ def test_smote_balances_classes_inside_bounding_boxes(split_planted):
     outside = synth.filter(" OR ".join(f"({c} < lo_{c} - 1e-9 OR {c} > hi_{c} + 1e-9)" for c in FEATS))
     assert outside.count() == 0
     assert out.filter("synthetic AND user_id IS NOT NULL").count() == 0
-
-
-def test_speculative_leafwise_equals_one_leaf_per_pass(spark, split_planted):
-    train, _ = split_planted
-    binning = TR.fit_binning(train, FEATS, 16)
-    rows = train.select(F.lit(0).alias("tree"), *binning.bin_columns(),
-                        F.when(F.col("label") == 0, 1.0).otherwise(0.0).alias("w0"),
-                        F.when(F.col("label") == 1, 1.0).otherwise(0.0).alias("w1"),
-                        F.when(F.col("label") == 2, 1.0).otherwise(0.0).alias("w2"),
-                        F.lit(1.0).alias("cnt"))
-    stats = ["w0", "w1", "w2", "cnt"]
-    fast = TR.grow_trees(rows, binning, [0], stats, TR.gini_score(3), TR.class_leaf(3),
-                         TR.GrowSpec(max_depth=None, min_leaf=5, leafwise=True, max_leaves=9))[0]
-    strict = TR.grow_trees(rows, binning, [0], stats, TR.gini_score(3), TR.class_leaf(3),
-                           TR.GrowSpec(max_depth=None, min_leaf=5, leafwise=True, max_leaves=9,
-                                       max_tentative=1))[0]
-    assert fast.splits == strict.splits
-    assert set(fast.leaves) == set(strict.leaves)
-    assert len(fast.leaves) <= 9
