@@ -29,6 +29,9 @@ from pollpulse.session import cut_lineage
 # Rounds between two updates of the stored scores; trees of later rounds travel with each pass.
 ROUNDS_PER_UPDATE = 10
 
+# Cells that one task of a pass takes.
+CELLS_PER_TASK = 200_000
+
 
 @dataclass
 class GrowingTree:
@@ -105,6 +108,12 @@ def _raised(batch: pd.DataFrame, d: int, k: int, members: list[tuple]) -> tuple[
     return bins, scores
 
 
+def _stored(cells: DataFrame) -> DataFrame:
+    """Cells kept for the coming passes, in as few tasks as their number needs."""
+    cells = cut_lineage(cells)
+    return cells.coalesce(math.ceil(cells.count() / CELLS_PER_TASK) or 1).persist()
+
+
 def _gradient_sums(cells: DataFrame, trees: Sequence[GrowingTree], members: list[tuple], d: int,
                    n_bins: int) -> list[dict[int, np.ndarray]]:
     """Sums of gradients, hessians and rows per pending node, feature and bin: one job."""
@@ -150,7 +159,7 @@ def _with_scores(cells: DataFrame, members: list[tuple], d: int, k: int) -> Data
             _, scores = _raised(batch, d, k, members)
             yield batch.assign(**{f"_s{c}": scores[:, c] for c in range(k)})
 
-    return cut_lineage(cells.mapInPandas(run, cells.schema)).persist()
+    return _stored(cells.mapInPandas(run, cells.schema))
 
 
 def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds: int, rate: float,
@@ -167,9 +176,9 @@ def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds:
     k = len(classes)
     binning = fit_binning(train, features, max_bins)
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    cells = cut_lineage(
+    cells = _stored(
         train.select(*binning.bin_columns(), index[F.col(label)].alias("_y")).groupBy(*bin_names(d), "_y").agg(
-            F.count("*").alias("_n")).withColumns({f"_s{c}": F.lit(0.0) for c in range(k)})).persist()
+            F.count("*").alias("_n")).withColumns({f"_s{c}": F.lit(0.0) for c in range(k)}))
     spec = GrowSpec(max_depth=max_depth, min_leaf=min_leaf, min_split=2 * min_leaf, min_child_hess=min_child_hess)
     leaf = boost_leaf(l1, l2, rate)
     members: list[tuple[Tree, float, int]] = []
