@@ -27,19 +27,21 @@ from pollpulse.session import cut_lineage
 SILHOUETTE_MAX_POINTS = 200_000
 
 
-# Partitions of the distinct-vector table that seeded fits run on.
-FIT_PARTITIONS = 16
+# Distinct vectors in one partition of a fit, and the least number of partitions.
+VECTORS_PER_PARTITION = 250_000
+MIN_FIT_PARTITIONS = 16
 
 
 def distinct_vectors(df: DataFrame, cols: Sequence[str], weight: str = "w") -> DataFrame:
     """Distinct feature vectors with their multiplicity, in a fixed layout.
 
-    The vectors are hash-partitioned on their values into a fixed number of partitions and
-    sorted within each, so a seeded fit sees the same rows in the same order whatever the
-    upstream partitioning was, and reruns reach the same clustering.
+    The vectors are hash-partitioned on their values, into a number of partitions that follows
+    from their count, and sorted within each, so a seeded fit sees the same rows in the same order
+    whatever the upstream partitioning was, and reruns reach the same clustering.
     """
-    return df.groupBy(*cols).agg(F.count("*").cast("double").alias(weight)).repartition(
-        FIT_PARTITIONS, *cols).sortWithinPartitions(*cols)
+    vectors = cut_lineage(df.groupBy(*cols).agg(F.count("*").cast("double").alias(weight)))
+    partitions = max(MIN_FIT_PARTITIONS, vectors.count() // VECTORS_PER_PARTITION)
+    return vectors.repartition(partitions, *cols).sortWithinPartitions(*cols)
 
 
 def nearest(cols: Sequence[str], centers: np.ndarray) -> Column:
@@ -78,11 +80,12 @@ def _farthest(vc: DataFrame, cols: Sequence[str], centers: np.ndarray) -> np.nda
 
 
 def lloyd_fixed_point(vc: DataFrame, cols: Sequence[str], centers: np.ndarray,
-                      weight: str = "w", max_iter: int = 200) -> np.ndarray:
+                      weight: str = "w", max_iter: int = 10_000) -> np.ndarray:
     """Lloyd steps until the centres are the means of their nearest points.
 
     An emptied cluster is re-seeded at the vector farthest from its centre, so with at least
-    k distinct vectors every cluster stays non-empty.
+    k distinct vectors every cluster stays non-empty. Fails, rather than return centres that are
+    no fixed point, after ``max_iter`` steps.
     """
     centers = np.array(centers, dtype=float)
     for _ in range(max_iter):
@@ -100,7 +103,7 @@ def lloyd_fixed_point(vc: DataFrame, cols: Sequence[str], centers: np.ndarray,
         if np.max(np.abs(new - centers)) <= 1e-12 * scale:
             return new
         centers = new
-    return centers
+    raise RuntimeError(f"k-means reached no fixed point in {max_iter} steps")
 
 
 def kmeans_fit(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, n_init: int = 1,
@@ -191,8 +194,8 @@ def gmm_labels(df: DataFrame, cols: Sequence[str], k: int, out: str, seed: int =
     means = np.array([r["mean"].toArray() for r in model.gaussiansDF.select("mean").collect()])
     rank = {int(i): pos for pos, i in enumerate(sorted(range(len(means)), key=lambda i: by_sum(means[i])))}
     mapping = F.create_map(*[x for i, p in rank.items() for x in (F.lit(i), F.lit(p))])
-    labelled = model.transform(data).select(*cols, mapping[F.col("_pred")].cast("int").alias(out))
-    return df.join(labelled, list(cols), "left")
+    rows = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df)
+    return model.transform(rows).select(*df.columns, mapping[F.col("_pred")].cast("int").alias(out))
 
 
 # --- silhouette --------------------------------------------------------------------------------

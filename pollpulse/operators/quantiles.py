@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollpulse.session import cut_lineage
-from pollpulse.session import cut_lineage
 
 
 def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
@@ -37,13 +36,14 @@ def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
 
 
 # Up to this many distinct (key, value) pairs, exact quantiles use Spark's weighted
-# ``percentile`` aggregate directly; above it, the rank-range plan below.
+# ``percentile`` aggregate directly; above it, the rank-range plan below, which interpolates by
+# the same formula, so both give the same numbers to the last bit.
 SMALL_DISTINCT = 1_000_000
 
 
-def range_buckets(rows: int, per_bucket: int = 2_000_000, low: int = 64, high: int = 1024) -> int:
+def range_buckets(rows: int, per_bucket: int = 2_000_000, low: int = 64) -> int:
     """Number of value ranges so that one range holds about ``per_bucket`` rows."""
-    return int(min(high, max(low, rows // per_bucket)))
+    return max(low, rows // per_bucket)
 
 
 def cumulative_ranks(long: DataFrame, keys: Sequence[str] = ("feature",), buckets: int | None = None,
@@ -123,7 +123,9 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence
         F.max_by("v", "k").alias("v_hi"),
     ).select(
         *keys, "p",
-        (F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))).alias("value"),
+        F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise(
+            (F.ceil("pos") - F.col("pos")) * F.col("v_lo") + (F.col("pos") - F.floor("pos")) * F.col("v_hi")
+        ).alias("value"),
     )
 
 

@@ -214,3 +214,21 @@ def test_smote_balances_classes_inside_bounding_boxes(split_planted):
     outside = synth.filter(" OR ".join(f"({c} < lo_{c} - 1e-9 OR {c} > hi_{c} + 1e-9)" for c in FEATS))
     assert outside.count() == 0
     assert out.filter("synthetic AND user_id IS NOT NULL").count() == 0
+
+
+def test_kmeans_fails_rather_than_stop_short_of_a_fixed_point(spark):
+    vectors = spark.createDataFrame([(float(x * x), 1.0) for x in range(12)], "x double, w double")
+    with pytest.raises(RuntimeError):
+        C.lloyd_fixed_point(vectors, ["x"], np.array([[0.0], [1.0]]), max_iter=1)
+    low, high = sorted(C.lloyd_fixed_point(vectors, ["x"], np.array([[0.0], [1.0]]))[:, 0])
+    values = np.array([float(x * x) for x in range(12)])
+    near_low = np.abs(values - low) <= np.abs(values - high)
+    assert (values[near_low].mean(), values[~near_low].mean()) == pytest.approx((low, high))
+
+
+def test_mixture_labels_every_row_of_repeated_vectors(spark):
+    rows = spark.range(400).select(F.col("id").alias("user_id"), F.when(F.col("id") < 300, F.pmod("id", F.lit(3)))
+                                   .otherwise(100 + F.pmod("id", F.lit(5))).cast("double").alias("x"))
+    out = C.gmm_labels(rows, ["x"], 2, "segment").toPandas()
+    assert list(out.columns) == ["user_id", "x", "segment"] and len(out) == 400
+    assert (out["segment"] == (out["x"] >= 100)).all()

@@ -166,3 +166,16 @@ def test_kolmogorov_distance_against_numpy(spark):
     upper = np.searchsorted(xs, xs, side="right") / n
     lower = np.searchsorted(xs, xs, side="left") / n
     assert got == pytest.approx(max((upper - cdf).max(), (cdf - lower).max()), abs=1e-12)
+
+
+def test_quantiles_are_the_same_bits_by_either_plan(spark, monkeypatch):
+    rows = spark.range(500).select((F.pmod(F.xxhash64("id"), F.lit(997)) / 7.3).alias("x"))
+    probs = [i / 7 for i in range(8)]
+    direct = Q.exact_quantiles(rows, ["x"], probs)
+    monkeypatch.setattr(Q, "SMALL_DISTINCT", 0)
+    assert Q.exact_quantiles(rows, ["x"], probs) == direct
+
+
+def test_value_ranges_grow_with_the_rows():
+    assert Q.range_buckets(10) == 64
+    assert Q.range_buckets(20_000_000_000) == 10_000
