@@ -11,7 +11,8 @@ import importlib
 import inspect
 
 MODULES = ("plans.marts", "plans.ingest", "plans.features", "plans.profiling", "plans.segmentation",
-           "plans.deskew", "plans.clusters", "plans.explain", "plans.incremental", "streaming.activity")
+           "plans.deskew", "plans.clusters", "plans.explain", "plans.engagement", "plans.reports",
+           "plans.incremental", "streaming.activity")
 
 
 # Functions that return an unbounded stream rather than a result table.

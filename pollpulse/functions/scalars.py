@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_DAY = 86_400_000_000
+
 # Retention day-range edges: a user-day with offset d falls in the smallest edge >= d.
 RETENTION_EDGES = (0, 3, 7, 14, 30, 90, 180)
 
@@ -92,6 +94,13 @@ def day_of(c: str | Column) -> Column:
     return F.to_date(_col(c))
 
 
+def micros_of(c: str | Column) -> Column:
+    """Microseconds from 1970 to a zone-free timestamp, as written (no zone shift)."""
+    x = _col(c)
+    seconds = F.hour(x) * 3600 + F.minute(x) * 60 + F.extract(F.lit("SECOND"), x)
+    return F.unix_date(F.to_date(x)) * F.lit(MICROS_PER_DAY) + (seconds * 1_000_000).cast("bigint")
+
+
 def week_start(c: str | Column) -> Column:
     """Monday of the Monday-to-Sunday week containing the day."""
     return F.date_trunc("week", _col(c)).cast("date")

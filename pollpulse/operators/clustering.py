@@ -35,13 +35,14 @@ MIN_FIT_PARTITIONS = 16
 def distinct_vectors(df: DataFrame, cols: Sequence[str], weight: str = "w") -> DataFrame:
     """Distinct feature vectors with their multiplicity, in a fixed layout.
 
-    The vectors are hash-partitioned on their values, into a number of partitions that follows
+    The vectors are hash-partitioned on their rounded values (their last bits can differ between
+    runs), into a number of partitions that follows
     from their count, and sorted within each, so a seeded fit sees the same rows in the same order
     whatever the upstream partitioning was, and reruns reach the same clustering.
     """
     vectors = cut_lineage(df.groupBy(*cols).agg(F.count("*").cast("double").alias(weight)))
     partitions = max(MIN_FIT_PARTITIONS, vectors.count() // VECTORS_PER_PARTITION)
-    return vectors.repartition(partitions, *cols).sortWithinPartitions(*cols)
+    return vectors.repartition(partitions, *[F.round(c, 6) for c in cols]).sortWithinPartitions(*cols)
 
 
 def nearest(cols: Sequence[str], centers: np.ndarray) -> Column:

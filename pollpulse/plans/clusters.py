@@ -16,6 +16,7 @@ from pollpulse.operators import transforms as T
 from pollpulse.operators.features import PTF_COLUMNS
 from pollpulse.plans import deskew as D
 from pollpulse.plans import segmentation as SG
+from pollpulse.plans.features import behaviour_features, ptf_features
 from pollpulse.session import cut_lineage, default_output_root
 from pollpulse.sources.sinks import publish_table, read_published
 
@@ -113,7 +114,11 @@ def silhouette_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pca_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = D.deskewed(spark, source_dir)
+    return project(D.deskewed(spark, source_dir))
+
+
+def project(d: DataFrame) -> DataFrame:
+    """Users on the first two principal components of the de-skewed features."""
     return cut_lineage(T.pca_project(d, D.FEATURES, 2).select("user_id", "pc1", "pc2"))
 
 
@@ -142,6 +147,16 @@ def ppf_weighted_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return ppf_weighted(D.deskewed(spark, source_dir))
 
 
+def ppf_clusters(w: DataFrame, n_init: int) -> tuple[DataFrame, dict]:
+    """``w`` with ``cluster_k3`` and ``cluster_k4``, and the fit of each k."""
+    vectors = cut_lineage(C.distinct_vectors(w, PPF_COLUMNS))
+    fits = {k: C.kmeans_fit(w, PPF_COLUMNS, k, n_init=n_init, vectors=vectors) for k in (3, 4)}
+    labelled = w
+    for k, (centers, _) in fits.items():
+        labelled = labelled.withColumn(f"cluster_k{k}", C.nearest(PPF_COLUMNS, C.order_centers(centers, C.by_sum)))
+    return cut_lineage(labelled), fits
+
+
 def ppf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                      n_init: int = 10, sample: int = 50_000) -> DataFrame:
     """Final PPF segmentation: best-of-10 k-means with k = 3 and 4 on the weighted features.
@@ -151,12 +166,7 @@ def ppf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     root = out_dir or default_output_root(spark, source_dir, "segments")
     w = cut_lineage(ppf_weighted(D.deskewed(spark, source_dir)))
-    vectors = cut_lineage(C.distinct_vectors(w, PPF_COLUMNS))
-    fits = {k: C.kmeans_fit(w, PPF_COLUMNS, k, n_init=n_init, vectors=vectors) for k in (3, 4)}
-    labelled = w
-    for k, (centers, _) in fits.items():
-        labelled = labelled.withColumn(f"cluster_k{k}", C.nearest(PPF_COLUMNS, C.order_centers(centers, C.by_sum)))
-    labelled = cut_lineage(labelled)
+    labelled, fits = ppf_clusters(w, n_init)
     curve = [(k, fits[k][1]) if k in fits else (k, v) for k, v in
              C.elbow(w, PPF_COLUMNS, [k for k in range(1, 11) if k not in fits])] + \
         [(k, fits[k][1]) for k in fits]
@@ -167,6 +177,25 @@ def ppf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None =
     return read_published(spark, root, "ppf_segments")
 
 
+def refresh_user_segments(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                          n_init: int = 10) -> DataFrame:
+    """Publish both user feature tables, and from these alone the segments of every user in either.
+
+    Columns of a segmentation are null for users missing from its feature table. A run that stops
+    leaves complete tables only; the next one replaces all three.
+    """
+    root = out_dir or default_output_root(spark, source_dir, "user_segments")
+    ptf = ptf_features(spark, source_dir, root)
+    deskewed = cut_lineage(D.deskew(behaviour_features(spark, source_dir, root)))
+    scores = SG.PtfRun(ptf).segmentation().select("user_id", "PTF_SCORE", "PTF_cluster_k4")
+    by_behaviour = pca_segments(project(deskewed)).select(
+        "user_id", F.col("segment_k3").alias("behaviour_k3"), F.col("segment_k4").alias("behaviour_k4"))
+    by_ppf = ppf_clusters(cut_lineage(ppf_weighted(deskewed)), n_init)[0].select(
+        "user_id", F.col("cluster_k3").alias("ppf_k3"), F.col("cluster_k4").alias("ppf_k4"))
+    publish_table(scores.join(by_behaviour.join(by_ppf, "user_id"), "user_id", "full"), root, "user_segments")
+    return read_published(spark, root, "user_segments")
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, raw tables registered as views under their names).
 

@@ -7,6 +7,8 @@ keyed by the input), replacing each table whole with an atomic pointer swap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +77,9 @@ def active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.active_users(mart_activity_days(spark, source_dir))
 
 
-def _publish_active(active: DataFrame, root: str) -> None:
+def _publish_active(active: DataFrame, root: str, publish: Callable[..., str] = publish_table) -> None:
     for grain, name in (("day", "dau"), ("week", "wau"), ("month", "mau")):
-        publish_table(A.grain_mart(active, grain), root, name)
+        publish(A.grain_mart(active, grain), root, name)
 
 
 def _published_active(spark: SparkSession, root: str) -> DataFrame:
@@ -129,6 +131,17 @@ def retention_refresh(spark: SparkSession, source_dir: str, out_dir: str | None
     return read_published(spark, root, "retention_chart")
 
 
+def publish_marts(tables: dict[str, DataFrame], root: str, publish: Callable[..., str] = publish_table) -> None:
+    """Compute the five marts of the nine raw ``tables`` and write each with ``publish``."""
+    spark = tables["accounts_user"].sparkSession
+    log = A.stack_activity(tables, dedupe_rows=False)
+    publish_table(A.to_user_days(log), root, "user_days")
+    shared = read_published(spark, root, "user_days")
+    _publish_active(cut_lineage(A.active_users(shared)), root, publish)
+    publish(A.daily_heart_metrics(tables["accounts_paymenthistory"]), root, "daily_heart_metrics")
+    publish(A.retention_chart(A.cohort_counts(shared)), root, "retention_chart")
+
+
 def refresh_all_marts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute and publish all five marts from the raw tables in one job.
 
@@ -139,13 +152,7 @@ def refresh_all_marts(spark: SparkSession, source_dir: str, out_dir: str | None
     previous tables intact and a rerun publishes identical ones. Returns ``mart, row_count``.
     """
     root = _out(spark, source_dir, out_dir)
-    publish_table(mart_user_days(spark, source_dir), root, "user_days")
-    shared = read_published(spark, root, "user_days")
-    active = cut_lineage(A.active_users(shared))
-    _publish_active(active, root)
-    payments = read_raw(spark, source_dir, "accounts_paymenthistory")
-    publish_table(A.daily_heart_metrics(payments), root, "daily_heart_metrics")
-    publish_table(A.retention_chart(A.cohort_counts(shared)), root, "retention_chart")
+    publish_marts(_sources(spark, source_dir), root)
     counts = [
         read_published(spark, root, name).agg(F.count("*").alias("row_count"))
         .select(F.lit(name).alias("mart"), "row_count")

@@ -148,11 +148,10 @@ def segment_by_score(df: DataFrame, score: str, k: int, out: str) -> DataFrame:
 
 
 class PtfRun:
-    """One PTF segmentation over a checkpointed feature table, sharing fits between outputs."""
+    """One PTF segmentation over a stored feature table, sharing fits between outputs."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.features = _features(spark, source_dir)
+    def __init__(self, features: DataFrame):
+        self.features = features
         self.scaled = cut_lineage(ptf_scaled(self.features))
 
     def min_cv(self, safe: bool = True) -> DataFrame:
@@ -215,17 +214,17 @@ def payer_ptf_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def min_cluster_cv_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw minimum within-group CV of T, F and P (may be negative)."""
-    return PtfRun(spark, source_dir).min_cv(safe=False)
+    return PtfRun(_features(spark, source_dir)).min_cv(safe=False)
 
 
 def min_cluster_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Safe minimum within-group CV of T, F and P."""
-    return PtfRun(spark, source_dir).min_cv(safe=True)
+    return PtfRun(_features(spark, source_dir)).min_cv(safe=True)
 
 
 def cv_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature weights from the safe CVs under three schemes."""
-    return PtfRun(spark, source_dir).weights()
+    return PtfRun(_features(spark, source_dir)).weights()
 
 
 def ptf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -234,7 +233,7 @@ def ptf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None =
     Publishes the feature table, the segmented users and the segment profile.
     """
     root = out_dir or default_output_root(spark, source_dir, "segments")
-    run = PtfRun(spark, source_dir)
+    run = PtfRun(_features(spark, source_dir))
     publish_table(run.features, root, "ptf_features")
     publish_table(run.segmentation(), root, "ptf_segments")
     seg = read_published(spark, root, "ptf_segments")
@@ -244,7 +243,7 @@ def ptf_segmentation(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean score and scaled features per final PTF segment, with segment sizes."""
-    run = PtfRun(spark, source_dir)
+    run = PtfRun(_features(spark, source_dir))
     return segment_profile_of(cut_lineage(run.segmentation()), run.scaled)
 
 
@@ -261,13 +260,13 @@ def grade_by_quantiles(scores: DataFrame, column: str, grades: int = 6) -> DataF
 
 def quantile_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six quantile grades of the final PTF score, grade 1 the highest sixth."""
-    seg = cut_lineage(PtfRun(spark, source_dir).segmentation())
+    seg = cut_lineage(PtfRun(_features(spark, source_dir)).segmentation())
     return grade_by_quantiles(seg, "PTF_SCORE").select("user_id", "grade")
 
 
 def raw_cv_kmeans_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """First PTF attempt: raw-CV weighted score, graded by optimal 1-D partitions (k = 6, 4)."""
-    run = PtfRun(spark, source_dir)
+    run = PtfRun(_features(spark, source_dir))
     rows = run.min_cv(safe=False).collect()
     cvs = {r["feature"]: r["min_cv"] for r in rows if r["min_cv"] is not None}
     total = sum(cvs.values())
@@ -283,7 +282,7 @@ def raw_cv_kmeans_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Optimal within-group sum of squares for k = 1..10 of T, F, P and the PTF score."""
-    run = PtfRun(spark, source_dir)
+    run = PtfRun(_features(spark, source_dir))
     seg = run.segmentation().select("user_id", "PTF_SCORE")
     wide = run.scaled.join(seg, "user_id")
     fits = K1.fit_partitions(wide, [*SCALED, "PTF_SCORE"], list(range(1, 11)))
@@ -292,7 +291,7 @@ def elbow_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of the final PTF score on a 200-point grid (Scott's bandwidth)."""
-    seg = cut_lineage(PtfRun(spark, source_dir).segmentation())
+    seg = cut_lineage(PtfRun(_features(spark, source_dir)).segmentation())
     return P.density_curve(seg, "PTF_SCORE", points)
 
 

@@ -70,6 +70,10 @@ MART_SOURCES = (
 # The eight sources of the segmentation log (the marts' nine without question reports).
 SEGMENTATION_SOURCES = tuple(t for t in MART_SOURCES if t != "polls_questionreport")
 
+# What the CSV reader puts in place of an empty cell. It must differ from "", which stands for a
+# quoted empty cell, and from any text; a NUL character occurs in none.
+NULL_CELL = "\u0000"
+
 # List-text columns and the element type each one holds.
 LIST_COLUMNS: dict[str, dict[str, str]] = {
     "accounts_attendance": {"attendance_date_list": "date"},
@@ -107,12 +111,14 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a headered CSV export of a raw table; quoted cells may hold list text.
+    """Read a headered UTF-8 CSV export of a raw table; quoted cells may hold list text.
 
     Every cell is read as text and cast to the declared type, so a malformed time or number
-    becomes null instead of failing the job.
+    becomes null instead of failing the job. An empty cell is null, a quoted empty one (``""``)
+    empty text. Lines end in a line feed; quoted cells may hold line breaks.
     """
-    df = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
+    df = spark.read.csv(path, header=True, escape='"', multiLine=True, lineSep="\n",
+                        nullValue=NULL_CELL, emptyValue="", inferSchema=False)
     return conform(df, table)
 
 

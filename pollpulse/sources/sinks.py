@@ -25,9 +25,10 @@ def new_version() -> str:
 def write_mart_csv(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
     """Publish a (small) mart as headered CSV, the format dashboards load.
 
-    Same versioned layout as ``publish_table``: a complete new folder, then its commit marker.
+    Same versioned layout as ``publish_table``: a complete new folder, then its commit marker. A
+    mart has at most one row per day or cohort, so it goes into one file.
     """
-    return publish_table(df, root, name, version, fmt="csv")
+    return publish_table(df.coalesce(1), root, name, version, fmt="csv")
 
 
 def _hadoop(spark: SparkSession):
@@ -79,12 +80,33 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     return _latest_commit(spark, f"{root.rstrip('/')}/{name}")
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the current version of a published table."""
+def published_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of the current version of a published table."""
     version = current_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/{version}")
+    return f"{root.rstrip('/')}/{name}/{version}"
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the current version of a published table."""
+    return spark.read.parquet(published_path(spark, root, name))
+
+
+def read_mart_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the current version of a mart published as CSV; every column is text."""
+    return spark.read.csv(published_path(spark, root, name), header=True)
+
+
+def name_published(spark: SparkSession, root: str, name: str, database: str) -> None:
+    """Make the current version of a published table readable as ``database.name`` in SQL.
+
+    The name is a view over that version's files. Replacing the view swaps the whole table at once;
+    queries already running keep the version they started with.
+    """
+    path = published_path(spark, root, name).replace("`", "``")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
 
 
 def write_state(df: DataFrame, root: str, name: str, version: str | None = None) -> str:

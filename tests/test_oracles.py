@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, data_dir, run_job
-from pollpulse.plans import clusters, features, incremental, ingest, marts, profiling, segmentation
+from pollpulse.plans import (
+    clusters, engagement, features, incremental, ingest, marts, profiling, reports, segmentation,
+)
 from pollpulse.streaming import activity as streams
 
 CASES = [
@@ -32,6 +34,10 @@ CASES = [
     (features.zero_share_profile, features.ZERO_SHARE_PROFILE_SQL),
     (features.friend_request_funnel, features.FRIEND_REQUEST_FUNNEL_SQL),
     (features.question_popularity, features.QUESTION_POPULARITY_SQL),
+    (engagement.vote_reciprocity, engagement.VOTE_RECIPROCITY_SQL),
+    (engagement.cohort_ltv, engagement.COHORT_LTV_SQL),
+    (engagement.activation_drivers, engagement.ACTIVATION_DRIVERS_SQL),
+    (reports.monthly_kpi_report, reports.MONTHLY_KPI_REPORT_SQL),
     (profiling.null_profile, profiling.NULL_PROFILE_SQL),
     (profiling.duplicate_count, profiling.DUPLICATE_COUNT_SQL),
     (profiling.product_value_counts, profiling.PRODUCT_VALUE_COUNTS_SQL),
