@@ -1,10 +1,8 @@
 """Feature transforms: logs, shifts, scaling, Box-Cox, Yeo-Johnson and PCA.
 
 Every fit returns a handful of numbers per column: means and deviations, exact quartiles and
-covariance entries come from distributed aggregates; Box-Cox and Yeo-Johnson λ come from one
-pandas task per column working on that column's distinct values with their counts (a grid
-over [−10, 10] refined by golden-section search). Every transform is then a column
-expression with those numbers as literals, so it fuses into the scan's whole-stage code
+covariance entries come from distributed aggregates, and so do the likelihoods of the grids of λ
+that fit Box-Cox and Yeo-Johnson. Every transform is then a column expression with those numbers as literals, so it fuses into the scan's whole-stage code
 generation. Rows never leave the executors.
 """
 
@@ -14,7 +12,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +21,6 @@ from pollpulse.session import cut_lineage
 
 LAMBDA_RANGE = (-10.0, 10.0)
 
-# Largest number of distinct values of one column a λ fit takes in one task.
-MAX_FIT_DISTINCT = 5_000_000
-
 
 def log_transform(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """ln(1 + x) of each column."""
@@ -110,119 +104,64 @@ def yeo_johnson_expr(y: Column, lam: float) -> Column:
     return F.when(y >= 0, pos).otherwise(neg)
 
 
-def _weighted_log_var(t: np.ndarray, w: np.ndarray) -> float:
-    """ln of the weighted population variance of ``t`` (−inf for zero, nan for overflow)."""
-    mean = np.sum(w * t) / np.sum(w)
-    var = np.sum(w * (t - mean) ** 2) / np.sum(w)
-    if not np.isfinite(var):
-        return math.nan
-    return math.log(var) if var > 0 else -math.inf
-
-
-def _box_cox_loglik(y: np.ndarray, w: np.ndarray, lam: float, sum_log: float, n: float) -> float:
-    ly = np.log(y)
-    if abs(lam) < 1e-12:
-        lv = _weighted_log_var(ly, w)
-    else:
-        z = lam * ly
-        zmax = float(np.max(z))
-        lv = _weighted_log_var(np.exp(z - zmax), w)
-        lv = lv + 2.0 * zmax - 2.0 * math.log(abs(lam))
-    if not math.isfinite(lv):
-        return -math.inf
-    return (lam - 1.0) * sum_log - n / 2.0 * lv
-
-
-def _yeo_johnson_values(y: np.ndarray, lam: float) -> np.ndarray:
-    out = np.empty_like(y)
-    pos = y >= 0
-    with np.errstate(over="ignore", invalid="ignore"):
-        if abs(lam) < 1e-12:
-            out[pos] = np.log1p(y[pos])
-        else:
-            out[pos] = ((y[pos] + 1.0) ** lam - 1.0) / lam
-        if abs(lam - 2.0) < 1e-12:
-            out[~pos] = -np.log1p(-y[~pos])
-        else:
-            out[~pos] = -((1.0 - y[~pos]) ** (2.0 - lam) - 1.0) / (2.0 - lam)
-    return out
-
+def _bent(x: Column, lam: Column) -> Column:
+    """(e^(λx) − 1) / λ, which is x at λ = 0."""
+    return F.when(lam == 0, x).otherwise(F.expm1(lam * x) / lam)
 
-def _yeo_johnson_loglik(y: np.ndarray, w: np.ndarray, lam: float, sum_log: float, n: float) -> float:
-    lv = _weighted_log_var(_yeo_johnson_values(y, lam), w)
-    if not math.isfinite(lv):
-        return -math.inf
-    return -n / 2.0 * lv + (lam - 1.0) * sum_log
 
-
-def maximise_lambda(y: np.ndarray, w: np.ndarray, kind: str, grid_points: int = 401,
-                    tol: float = 1e-10) -> tuple[float, float] | None:
-    """Maximum-likelihood λ in [−10, 10] for distinct values ``y`` with multiplicities ``w``.
-
-    A grid locates the best cell, then golden-section search refines it. ``None`` for a
-    constant column.
-    """
-    y = np.asarray(y, dtype=float)
-    w = np.asarray(w, dtype=float)
-    if len(y) < 2:
-        return None
-    n = float(w.sum())
-    if kind == "box_cox":
-        sum_log = float(np.sum(w * np.log(y)))
-        f = lambda lam: _box_cox_loglik(y, w, lam, sum_log, n)
-    else:
-        sum_log = float(np.sum(w * np.sign(y) * np.log1p(np.abs(y))))
-        f = lambda lam: _yeo_johnson_loglik(y, w, lam, sum_log, n)
-    lo, hi = LAMBDA_RANGE
-    grid = np.linspace(lo, hi, grid_points)
-    vals = np.array([f(g) for g in grid])
-    j = int(np.argmax(vals))
-    a, b = grid[max(j - 1, 0)], grid[min(j + 1, grid_points - 1)]
-    ratio = (math.sqrt(5.0) - 1.0) / 2.0
-    c, d = b - ratio * (b - a), a + ratio * (b - a)
-    fc, fd = f(c), f(d)
-    while b - a > tol:
-        if fc >= fd:
-            b, d, fd = d, c, fc
-            c = b - ratio * (b - a)
-            fc = f(c)
-        else:
-            a, c, fc = c, d, fd
-            d = a + ratio * (b - a)
-            fd = f(d)
-    best = (a + b) / 2.0
-    candidates = [(f(best), best), (vals[j], float(grid[j]))]
-    ll, lam = max(candidates)
-    return float(lam), float(ll)
-
-
-_FIT_SCHEMA = "feature string, lambda double, loglik double"
-
-
-def _power_fitter(kind: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        got = maximise_lambda(pdf["value"].to_numpy(), pdf["w"].to_numpy(), kind)
-        lam, ll = got if got else (None, None)
-        return pd.DataFrame([(pdf["feature"].iloc[0], lam, ll)], columns=["feature", "lambda", "loglik"])
-    return run
+def _yeo_johnson_of_log(x: Column, lam: Column) -> Column:
+    """The Yeo-Johnson transform of y, for x = sign(y)·ln(1 + |y|)."""
+    return F.when(x >= 0, _bent(x, lam)).otherwise(-_bent(-x, 2 - lam))
 
 
 def _maximise(df: DataFrame, columns: Sequence[str], kind: str) -> dict[str, tuple[float, float] | None]:
-    """Fit λ per column: distinct values with counts (a distributed aggregate), then one
-    ``applyInPandas`` task per column maximises the profile likelihood over them.
+    """Maximum-likelihood λ in [−10, 10] and the likelihood reached, per column; None if constant.
+
+    Each pass is one aggregate that scores a grid of λ for all columns: 401 values over the whole
+    range, then twice 101 between the neighbours of the best one. The top of the parabola through the
+    last three points gives λ. Values are taken relative to their mean logarithm, so that sums of
+    squares keep their precision.
     """
-    distinct = cut_lineage(to_long(df, columns).groupBy("feature", "value").agg(F.count("*").alias("w")))
-    largest = distinct.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
-    if largest > MAX_FIT_DISTINCT:
-        raise ValueError(f"a column has {largest} distinct values; the λ fit takes at most "
-                         f"{MAX_FIT_DISTINCT}")
-    rows = distinct.groupBy("feature").applyInPandas(_power_fitter(kind), _FIT_SCHEMA).collect()
-    got = {r["feature"]: r for r in rows}
-    out: dict[str, tuple[float, float] | None] = {}
-    for c in columns:
-        r = got.get(c)
-        out[c] = None if r is None or r["lambda"] is None else (r["lambda"], r["loglik"])
-    return out
+    spark = df.sparkSession
+    log = F.log("value") if kind == "box_cox" else F.signum("value") * F.log1p(F.abs("value"))
+    values = cut_lineage(to_long(df, columns).groupBy("feature", "value").agg(F.count("*").alias("w")).select(
+        "feature", log.alias("x"), "w"))
+    stats = {r["feature"]: r for r in values.groupBy("feature").agg(
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("x")).alias("total"),
+        F.min("x").alias("low"), F.max("x").alias("high")).collect() if r["low"] < r["high"]}
+
+    def likelihoods(grids: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        points = [(c, i, float(lam), stats[c]["total"] / stats[c]["n"]) for c, g in grids.items() for i, lam in enumerate(g)]
+        grid = spark.createDataFrame(points, "feature string, i int, lam double, mid double")
+        x, lam, mid = F.col("x"), F.col("lam"), F.col("mid")
+        t = (_bent(x - mid, lam) if kind == "box_cox"
+             else _yeo_johnson_of_log(x, lam) - _yeo_johnson_of_log(mid, lam))
+        sums = values.join(F.broadcast(grid), "feature").select("feature", "i", "w", t.alias("t")).groupBy(
+            "feature", "i").agg(F.sum(F.col("w") * F.col("t")).alias("s1"), F.sum(F.col("w") * F.col("t") * F.col("t")).alias("s2"))
+        found = {c: np.full(len(g), -np.inf) for c, g in grids.items()}
+        for r in sums.collect():
+            c, i, n = r["feature"], r["i"], stats[r["feature"]]["n"]
+            variance = r["s2"] / n - (r["s1"] / n) ** 2
+            if math.isfinite(variance) and variance > 0:
+                scale = 2 * grids[c][i] * stats[c]["total"] / n if kind == "box_cox" else 0.0
+                found[c][i] = (grids[c][i] - 1) * stats[c]["total"] - n / 2 * (math.log(variance) + scale)
+        return found
+
+    grids = {c: np.linspace(*LAMBDA_RANGE, 401) for c in stats}
+    for narrower in (101, 101, None) if grids else ():
+        scores = likelihoods(grids)
+        best = {c: int(np.argmax(s)) for c, s in scores.items()}
+        if narrower:
+            grids = {c: np.linspace(g[max(best[c] - 1, 0)], g[min(best[c] + 1, len(g) - 1)], narrower)
+                     for c, g in grids.items()}
+    fits: dict[str, tuple[float, float] | None] = dict.fromkeys(columns)
+    for c, g in grids.items():
+        i, s = best[c], scores[c]
+        fits[c] = float(g[i]), float(s[i])
+        if 0 < i < len(g) - 1 and (bend := s[i - 1] - 2 * s[i] + s[i + 1]) < 0:
+            shift = (s[i - 1] - s[i + 1]) / (2 * bend)
+            fits[c] = float(g[i] + shift * (g[1] - g[0])), float(s[i] - bend * shift * shift / 2)
+    return fits
 
 
 def box_cox_shifts(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:

@@ -112,7 +112,8 @@ def test_partition_in_spark_keeps_equal_values_together(spark):
 def test_box_cox_lambda_maximises_likelihood(spark):
     rng = np.random.default_rng(1)
     values = np.exp(rng.normal(size=400))
-    lam, ll = T.maximise_lambda(values, np.ones_like(values), "box_cox")
+    shift, lam, ll = T.fit_box_cox(spark.createDataFrame([(float(v),) for v in values], "x double"), ["x"])["x"]
+    assert shift == 0
     for other in (lam - 0.01, lam + 0.01):
         y = values
         t = np.log(y) if other == 0 else (y ** other - 1) / other
@@ -121,6 +122,24 @@ def test_box_cox_lambda_maximises_likelihood(spark):
     assert abs(lam) < 0.3
 
 
+def test_yeo_johnson_lambda_maximises_likelihood(spark):
+    rng = np.random.default_rng(2)
+    values = np.sinh(rng.normal(size=400)) * 3 + 1
+    df = spark.createDataFrame([(float(v), 5.0) for v in values], "x double, same double")
+    fits = T.fit_yeo_johnson(df, ["x", "same"])
+    assert fits["same"] is None
+
+    def likelihood(lam):
+        t = np.array([((v + 1) ** lam - 1) / lam if v >= 0 else -((1 - v) ** (2 - lam) - 1) / (2 - lam) for v in values])
+        return (lam - 1) * np.sum(np.sign(values) * np.log1p(np.abs(values))) - len(values) / 2 * np.log(t.var())
+
+    lam, reached = fits["x"]
+    assert abs(likelihood(lam) - reached) < 1e-6
+    grid = np.linspace(-3.005, 4.995, 801)
+    assert max(map(likelihood, grid)) <= reached + 1e-9
+    assert max(likelihood(lam - 1e-4), likelihood(lam + 1e-4)) < reached
+
+
 def _shapiro_direct(x):
     """W from the full coefficient vector, computed directly in NumPy."""
     import math
