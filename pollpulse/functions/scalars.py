@@ -84,11 +84,6 @@ def list_length(arr: str | Column) -> Column:
     return F.coalesce(F.array_size(_col(arr)), F.lit(0)).cast("bigint")
 
 
-def parse_timestamp(c: str | Column) -> Column:
-    """Date or date-time text (or a timestamp) to a zone-free timestamp; bad text gives null."""
-    return _col(c).try_cast("timestamp_ntz")
-
-
 def day_of(c: str | Column) -> Column:
     """Calendar day of a zone-free timestamp, as written (no zone shift)."""
     return F.to_date(_col(c))
@@ -138,14 +133,3 @@ def extract_int(c: str | Column, pattern: str = r"(\d+)", group: int = 1) -> Col
 def round_half_even(c: str | Column, places: int) -> Column:
     """Round to ``places`` decimals with ties to even (Spark's ``round`` sends ties away from 0)."""
     return F.bround(_col(c), places)
-
-
-def safe_divide(a: str | Column, b: str | Column) -> Column:
-    """Division that gives null for a zero divisor instead of failing."""
-    return F.try_divide(_col(a), _col(b))
-
-
-def finite_or_null(c: str | Column) -> Column:
-    """Null for NaN and infinities, the value otherwise."""
-    x = _col(c).cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None)).otherwise(x)

@@ -164,14 +164,20 @@ def daily_heart_metrics(payments: DataFrame, products: Sequence[str] = HEART_PRO
 
 def day_n_retention(user_days: DataFrame, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per cohort month: size, and the percentage of the cohort active exactly N days after
-    its first day, for each N (rounded to 2 places, ties to even; 0 when nobody was)."""
-    marked = with_first_day(user_days).select(
-        "user_id", S.month_label("first_day").alias("cohort_month"),
-        S.day_diff("day", "first_day").alias("offset"))
-    per_user = marked.groupBy("cohort_month", "user_id").agg(
-        *[F.max(F.when(F.col("offset") == n, 1).otherwise(0)).alias(f"d{n}") for n in days])
-    agg = per_user.groupBy("cohort_month").agg(
-        F.count("*").alias("volume"), *[F.sum(f"d{n}").alias(f"d{n}") for n in days])
-    return agg.select(
-        "cohort_month", F.col("volume").cast("bigint"),
-        *[S.round_half_even(F.col(f"d{n}") * 100.0 / F.col("volume"), 2).alias(f"day{n}") for n in days])
+    its first day, for each N (rounded to 2 places, ties to even; 0 when nobody was).
+
+    Users whose day N lies after the last day of all activity don't count in that percentage; it is
+    null where that holds for the whole cohort.
+    """
+    per_user = with_first_day(user_days).groupBy("user_id", "first_day").agg(
+        F.max("day").alias("last_day"),
+        *[F.max(F.when(S.day_diff("day", "first_day") == n, 1).otherwise(0)).alias(f"d{n}") for n in days])
+    per_first_day = per_user.groupBy("first_day").agg(
+        F.count("*").alias("users"), F.max("last_day").alias("last_day"), *[F.sum(f"d{n}").alias(f"d{n}") for n in days])
+    # One row per calendar day, so a window over all of them stays small.
+    dated = per_first_day.withColumn("last_day", F.max("last_day").over(Window.partitionBy()))
+    known = {n: S.day_diff("last_day", "first_day") >= n for n in days}
+    return dated.groupBy(S.month_label("first_day").alias("cohort_month")).agg(
+        F.sum("users").alias("volume"),
+        *[S.round_half_even(F.try_divide(F.sum(F.when(known[n], F.col(f"d{n}"))) * 100.0,
+                                         F.sum(F.when(known[n], F.col("users")))), 2).alias(f"day{n}") for n in days])

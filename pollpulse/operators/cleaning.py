@@ -1,61 +1,15 @@
-"""Projection, filtering and cleaning operators, and each raw source's cleaning recipe."""
+"""De-duplication, ordering, and each raw source's cleaning recipe."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from pollpulse.functions import scalars as S
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None,
-            rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Select (and order) columns, then rename some."""
-    out = df.select(*keep) if keep else df
-    return out.withColumnsRenamed(dict(rename)) if rename else out
-
-
-def select_matching(df: DataFrame, numeric: bool = True, exclude: Iterable[str] = ()) -> DataFrame:
-    """Keep numeric columns (or all) whose names contain none of the ``exclude`` substrings."""
-    subs = tuple(exclude)
-    names = [
-        f.name for f in df.schema.fields
-        if (not numeric or isinstance(f.dataType, NumericType))
-        and not any(s in f.name for s in subs)
-    ]
-    return df.select(*names)
-
-
-def derive(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace computed columns."""
-    return df.withColumns(dict(exprs))
-
-
-def filter_compare(df: DataFrame, column: str, op: str, value) -> DataFrame:
-    """Keep rows where ``column op value`` holds (op is one of < <= > >= == !=)."""
-    c = F.col(column)
-    ops = {"<": c < value, "<=": c <= value, ">": c > value, ">=": c >= value,
-           "==": c == value, "!=": c != value}
-    return df.filter(ops[op])
-
-
-def filter_in(df: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """Keep rows whose value is in the allow-list (exact match)."""
-    return df.filter(F.col(column).isin(list(values)))
-
-
-def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any column, or in the named columns."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
-
-
-def fill_nulls(df: DataFrame, value=0, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.na.fill(value, subset=list(subset) if subset else None)
-
-
 def dedupe(df: DataFrame, ignore: Sequence[str] = ("id",)) -> DataFrame:
     """Drop the surrogate columns, then keep one of rows equal in every other column.
 
@@ -66,11 +20,6 @@ def dedupe(df: DataFrame, ignore: Sequence[str] = ("id",)) -> DataFrame:
     return df.select(*keep).dropDuplicates()
 
 
-def explode_list(df: DataFrame, column: str, out: str, element_type: str = "bigint") -> DataFrame:
-    """One row per list element of list text; an empty or null list gives one null row."""
-    return df.withColumn(out, F.explode_outer(S.parse_list(column, element_type))).drop(column)
-
-
 def clean_source(df: DataFrame, table: str, dedupe_rows: bool = True) -> DataFrame:
     """The marts' cleaning recipe of one raw source, returning the cleaned rows.
 

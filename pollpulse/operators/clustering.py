@@ -161,8 +161,9 @@ def by_first(c: np.ndarray) -> tuple:
 
 
 def kmeans_labels(df: DataFrame, cols: Sequence[str], k: int, out: str, seed: int = 42,
-                  n_init: int = 1, order: Callable[[np.ndarray], tuple] = by_sum) -> DataFrame:
-    centers, _ = kmeans_fit(df, cols, k, seed=seed, n_init=n_init)
+                  n_init: int = 1, order: Callable[[np.ndarray], tuple] = by_sum,
+                  vectors: DataFrame | None = None) -> DataFrame:
+    centers, _ = kmeans_fit(df, cols, k, seed=seed, n_init=n_init, vectors=vectors)
     return df.withColumn(out, nearest(cols, order_centers(centers, order)))
 
 

@@ -155,18 +155,6 @@ def ptf_features(log: DataFrame, payments: DataFrame, requests: DataFrame,
     return merged.select("user_id", *PTF_COLUMNS)
 
 
-def exclude_early_rows(df: DataFrame, user_col: str, time_col: str = "created_at",
-                       cutoff: str = CUTOFF) -> DataFrame:
-    """Drop every row of users having a row before the cutoff in this same table (anti-join).
-
-    For per-user totals prefer ``early_free_totals``, which aggregates first and needs no
-    join of the raw rows.
-    """
-    early = df.filter(F.col(time_col) < F.lit(cutoff).cast("timestamp_ntz")).select(
-        F.col(user_col).alias("_early_user")).distinct()
-    return df.join(early, F.col(user_col) == F.col("_early_user"), "left_anti")
-
-
 def early_free_totals(df: DataFrame, user_col: str, aggs: Sequence, cutoff: str = CUTOFF,
                       time_col: str = "created_at") -> DataFrame:
     """Per-user aggregates of a table, keeping only users with no row before the cutoff.

@@ -122,10 +122,13 @@ def project(d: DataFrame) -> DataFrame:
     return cut_lineage(T.pca_project(d, D.FEATURES, 2).select("user_id", "pc1", "pc2"))
 
 
-def pca_segments(pcs: DataFrame) -> DataFrame:
-    k3 = C.kmeans_labels(pcs, ["pc1", "pc2"], 3, "segment_k3", order=C.by_first)
-    return C.kmeans_labels(k3, ["pc1", "pc2"], 4, "segment_k4", order=C.by_first).select(
-        "user_id", "segment_k3", "segment_k4")
+def pca_segments(pcs: DataFrame, ks: tuple[int, ...] = (3, 4)) -> DataFrame:
+    """``segment_k<k>`` of each user for every k, fitted on one shared table of distinct vectors."""
+    axes = ["pc1", "pc2"]
+    vectors = cut_lineage(C.distinct_vectors(pcs, axes))
+    for k in ks:
+        pcs = C.kmeans_labels(pcs, axes, k, f"segment_k{k}", order=C.by_first, vectors=vectors)
+    return pcs.select("user_id", *[f"segment_k{k}" for k in ks])
 
 
 def pca_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,9 +6,6 @@ aggregate and every transform a column expression.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -40,7 +40,7 @@ def labelled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users with their eight de-skewed features and their k = 3 PCA segment as ``label``."""
     d = D.deskewed(spark, source_dir)
     pcs = cut_lineage(D.T.pca_project(d, FEATURES, 2).select("user_id", "pc1", "pc2"))
-    seg = CL.pca_segments(pcs).select("user_id", F.col("segment_k3").alias("label"))
+    seg = CL.pca_segments(pcs, (3,)).select("user_id", F.col("segment_k3").alias("label"))
     return cut_lineage(d.join(seg, "user_id"))
 
 

@@ -270,13 +270,14 @@ pu AS (
   SELECT strftime(fd.first_day, '%Y-%m') AS cohort_month, ud.user_id,
          max(CASE WHEN datediff('day', fd.first_day, ud.day) = 1 THEN 1 ELSE 0 END) AS d1,
          max(CASE WHEN datediff('day', fd.first_day, ud.day) = 7 THEN 1 ELSE 0 END) AS d7,
-         max(CASE WHEN datediff('day', fd.first_day, ud.day) = 30 THEN 1 ELSE 0 END) AS d30
-  FROM ud JOIN fd USING (user_id) GROUP BY ALL
+         max(CASE WHEN datediff('day', fd.first_day, ud.day) = 30 THEN 1 ELSE 0 END) AS d30,
+         (SELECT max(day) FROM ud) - min(fd.first_day) AS age
+  FROM ud JOIN fd USING (user_id) GROUP BY cohort_month, ud.user_id
 )
 SELECT cohort_month, count(*)::BIGINT AS volume,
-       round_even(100.0 * sum(d1) / count(*), 2) AS day1,
-       round_even(100.0 * sum(d7) / count(*), 2) AS day7,
-       round_even(100.0 * sum(d30) / count(*), 2) AS day30
+       round_even(100.0 * sum(d1) FILTER (age >= 1) / count(*) FILTER (age >= 1), 2) AS day1,
+       round_even(100.0 * sum(d7) FILTER (age >= 7) / count(*) FILTER (age >= 7), 2) AS day7,
+       round_even(100.0 * sum(d30) FILTER (age >= 30) / count(*) FILTER (age >= 30), 2) AS day30
 FROM pu GROUP BY cohort_month
 """
 

@@ -55,11 +55,12 @@ def ptf_scaled(ptf: DataFrame) -> DataFrame:
 
 def scores_for(df: DataFrame, qs=SCORE_QS, approx: bool = False) -> DataFrame:
     """Quantile scores 1..q of the three robust-scaled features for each q, long by q."""
+    probs = sorted({p for q in qs for p in Q.quantile_edges(q)})
+    fitted = (Q.approx_quantiles(df, PTF_COLUMNS, probs, 0.001) if approx
+              else Q.exact_quantiles(df, PTF_COLUMNS, probs))
     parts = []
     for q in qs:
-        probs = Q.quantile_edges(q)
-        edges = (Q.approx_quantiles(df, PTF_COLUMNS, probs, 0.001) if approx
-                 else Q.exact_quantiles(df, PTF_COLUMNS, probs))
+        edges = {c: v and [v[probs.index(p)] for p in Q.quantile_edges(q)] for c, v in fitted.items()}
         parts.append(df.select(
             "user_id", F.lit(q).cast("int").alias("q"),
             Q.edge_score(F.col("total_using_days"), edges["total_using_days"]).alias("score_t"),

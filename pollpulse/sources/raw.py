@@ -120,7 +120,3 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     df = spark.read.csv(path, header=True, escape='"', multiLine=True, lineSep="\n",
                         nullValue=NULL_CELL, emptyValue="", inferSchema=False)
     return conform(df, table)
-
-
-def read_tables(spark: SparkSession, source_dir: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, source_dir, t) for t in tables}

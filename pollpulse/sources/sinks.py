@@ -107,8 +107,3 @@ def name_published(spark: SparkSession, root: str, name: str, database: str) ->
     path = published_path(spark, root, name).replace("`", "``")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
-
-
-def write_state(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
-    """Same as ``publish_table``; used for job state (watermarks, stored aggregates)."""
-    return publish_table(df, root, name, version)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pandas as pd
 
 from conftest import assert_same, data_dir
+from pollpulse.operators.activity import day_n_retention
 from pollpulse.plans import clusters, engagement, reports, segmentation
 from pollpulse.plans.features import BEHAVIOUR_FEATURES_SQL, PTF_FEATURES_SQL
 from pollpulse.plans.marts import HEART_SALES_SQL, mart_activity_days
@@ -41,6 +44,14 @@ def test_churn_scores_without_activity(spark):
     assert engagement.churn_scores(spark.createDataFrame([], "user_id bigint, day date")).count() == 0
 
 
+def test_retention_of_young_cohorts_is_open(spark):
+    days = spark.createDataFrame(
+        [(1, date(2023, 5, 1)), (1, date(2023, 5, 8)), (2, date(2023, 5, 5)), (3, date(2023, 6, 9)), (3, date(2023, 6, 10))],
+        "user_id bigint, day date")
+    rows = sorted(tuple(r) for r in day_n_retention(days).collect())
+    assert rows == [("2023-05", 2, 0.0, 50.0, 0.0), ("2023-06", 1, 100.0, None, None)]
+
+
 def test_csv_keeps_texts_as_they_are(spark, scratch_dir):
     # Texts made up for the test.
     texts = [' a "b",\\"c\n\r\nd\r ', "", None, "한글 😀 \\", '"', "\\", " heart.200", " "]

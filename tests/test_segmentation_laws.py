@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pollpulse.plans import clusters, deskew, explain, features, segmentation
+from pollpulse.plans.features import compute_ptf_features
+from pollpulse.session import cut_lineage
 
 
 @pytest.fixture(scope="module")
 def run(spark):
-    return segmentation.PtfRun(spark, data_dir("sf0.001"))
+    return segmentation.PtfRun(cut_lineage(compute_ptf_features(spark, data_dir("sf0.001"))))
 
 
 def test_ptf_segments_are_contiguous_score_ranges(run):
