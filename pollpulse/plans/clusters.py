@@ -106,7 +106,7 @@ def bootstrap_users(spark: SparkSession, source_dir: str, n: int = 10000, seed:
 
 def silhouette_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silhouette of the final PTF segments on (T, F, P) over the 10,000-user sample."""
-    run = SG.PtfRun(spark, source_dir)
+    run = SG.PtfRun(SG._features(spark, source_dir))
     seg = run.segmentation().select("user_id", "PTF_cluster_k4")
     points = run.scaled.join(seg, "user_id")
     s, n = C.sampled_silhouette(points, SG.SCALED, "PTF_cluster_k4", n=10000, seed=42)
