@@ -8,8 +8,9 @@ holds it. A segment tree over the possible amounts of room finds that sequence.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from pollpulse.llm.common import table, vocabulary_file
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
+#: The splitting pattern fails on white space of about a million characters. Blank blocks of this
+#: size are looked for, so every run of twice the size is noticed.
+BLANK = 100_000
 #: Pieces packed together; the memory of a task doesn't grow beyond them.
 POOL = 200_000
 
@@ -74,6 +78,34 @@ def best_fit(lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     return sequence, offset, used
 
 
+def token_encoder(ranks: bytes, tokenizer: bytes | None) -> Callable[[str], list[int]]:
+    """The function from a text to its token ids.
+
+    ``ranks`` are the vocabulary's merges for tiktoken, which is fast but knows no special tokens
+    and fails on very long white space. Texts with either go through the full ``tokenizer``; if
+    there is none, the vocabulary has no special tokens.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    if tokenizer is None:
+        return fast.encode_ordinary
+    special = [token["content"] for token in json.loads(tokenizer)["added_tokens"]]
+    full: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        blank = len(text) > BLANK and any(text[i:i + BLANK].isspace() for i in range(0, len(text), BLANK))
+        if not blank and not any(token in text for token in special):
+            return fast.encode_ordinary(text)
+        if not full:
+            full.append(Tokenizer.from_buffer(tokenizer))
+        return full[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def pack_documents(docs: DataFrame, length: int = 1024, tokenizer_dir: str | None = None,
                    vocabulary: str = "byte_bpe_50k.tiktoken", with_ids: bool = True) -> DataFrame:
     """Pieces of the documents (doc_id, text) with their places in sequences of ``length`` tokens.
@@ -82,17 +114,18 @@ def pack_documents(docs: DataFrame, length: int = 1024, tokenizer_dir: str | Non
     packs the documents it reads, so nothing is shuffled; sequence ids are unique across tasks.
     Repeated rows are packed as often as they occur. ``with_ids`` adds the token ids.
     """
-    content = vocabulary_file(vocabulary, tokenizer_dir)
+    ranks = vocabulary_file(vocabulary, tokenizer_dir)
+    try:
+        tokenizer = vocabulary_file(vocabulary.removesuffix(".tiktoken") + ".json", tokenizer_dir)
+    except FileNotFoundError:
+        tokenizer = None
     fields = [pa.field("doc_id", pa.int64())] + [pa.field(n, pa.int64()) for n in (
         "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
     fields += [pa.field("ids", pa.list_(pa.int32()))] * with_ids
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encode = token_encoder(ranks, tokenizer)
         pieces: list[tuple] = []
         kept, first = 0, TaskContext.get().partitionId() << 40
 
@@ -107,7 +140,7 @@ def pack_documents(docs: DataFrame, length: int = 1024, tokenizer_dir: str | Non
 
         for batch in batches:
             for doc_id, text in zip(*batch.to_pydict().values(), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), SEPARATOR], "<u4")
+                ids = np.array([*encode(text or ""), SEPARATOR], "<u4")
                 for start in range(0, len(ids), length):
                     part = ids[start:start + length]
                     pieces.append((doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids), *[part.astype(np.int32)] * with_ids))

@@ -74,6 +74,17 @@ def test_packed_pieces_hold_every_token_once(odd_docs, odd_texts, no_docs):
     assert pack_documents(no_docs).count() == 0
 
 
+def test_special_tokens_and_long_white_space_are_encoded(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "a" * 1_200_000]  # made up for the test
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        own = sorted((r["start"], r["ids"]) for r in pieces if r["doc_id"] == i)
+        assert [x for _, ids in own for x in ids] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0], i
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = random.Random(3)
     lengths = np.array([rng.randrange(1, 65) for _ in range(500)])
