@@ -1,8 +1,8 @@
 """Search of texts for licence notices, with their spans and how much of each notice is there.
 
-Winnowing keeps the least hash of every few neighbouring word triples of a notice; an inverted
-index leads from these fingerprints to the notices and places. Where a text has a fingerprint,
-the notice is aligned with the words around it, within a band around the diagonal.
+An index leads from triples of neighbouring words to the notices and places that have them. Runs
+of matching triples that follow each other in the text and in the notice are chained, so a notice
+is found whole where words were added, left out or changed, and in part where it was cut off.
 """
 
 from __future__ import annotations
@@ -19,31 +19,33 @@ from pollpulse.llm.common import map_batches, parts, table
 from pollpulse.llm.license_texts import LICENSE_TEXTS
 
 WORD = re.compile(r"[^\W_]+")
-#: Words of a fingerprint, and neighbouring fingerprints of which one is kept.
-GRAM, WINDOW = 3, 3
-#: Words by which an alignment may leave the diagonal.
-BAND = 8
+#: Neighbouring words that are looked up together.
+GRAM = 3
+#: Words next to a run that are compared one by one.
+NEAR = 8
+#: Matched words that a skipped word costs when runs are chained.
+SKIP = 0.1
+#: Runs before a run that it can be chained to.
+LOOK_BACK = 200
+#: Matched words that make a find of any coverage.
+PARTIAL = 40
 
 
 @dataclass
 class NoticeIndex:
-    """Fingerprints of the notices: ``places`` leads from a triple of word numbers to (notice, word)."""
+    """Triples of word numbers in ascending order, each with a notice and the place in it."""
 
     notices: dict[str, str]
     numbers: dict[str, int] = field(default_factory=dict)
-    words: dict[str, list[int]] = field(default_factory=dict)
-    places: dict[int, list[tuple[str, int]]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for name, text in self.notices.items():
-            self.words[name] = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.lower())]
-        for name, words in self.words.items():
-            codes = self.codes(np.array(words)).tolist()
-            mixed = [code * 0x9E3779B97F4A7C15 % 2**64 for code in codes]
-            kept = {min(range(i, min(i + WINDOW, len(codes))), key=mixed.__getitem__) for i in range(max(1, len(codes) - WINDOW + 1))} if codes else set()
-            for i in sorted(kept):
-                self.places.setdefault(codes[i], []).append((name, i))
-        self.known = np.array(sorted(self.places), np.int64)
+        self.names = list(self.notices)
+        self.words = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.lower())] for text in self.notices.values()]
+        codes = [self.codes(np.array(words, np.int64)) for words in self.words]
+        order = np.argsort(np.concatenate(codes), kind="stable")
+        self.known = np.concatenate(codes)[order]
+        self.owner = np.repeat(np.arange(len(codes)), list(map(len, codes)))[order]
+        self.place = np.concatenate([np.arange(len(own)) for own in codes])[order]
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """A number for each triple of neighbouring words."""
@@ -51,38 +53,96 @@ class NoticeIndex:
         return (words[:-2] * size + words[1:-1]) * size + words[2:]
 
 
-def align(notice: list[int], text: list[int], start: int) -> tuple[int, int, int]:
-    """Notice words matched in order, and the first and last text word matched.
+def common_words(a: list[int], b: list[int]) -> int:
+    """Length of the longest common subsequence, with a bit per word of ``a``."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full = left = (1 << len(a)) - 1
+    for word in b:
+        both = left & places.get(word, 0)
+        left = (left + both | left - both) & full
+    return len(a) - left.bit_count()
 
-    ``start`` is where the notice would begin in ``text``; only words at most BAND away from
-    that diagonal are compared.
+
+def matching_runs(at: np.ndarray, place: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs of matching words (first in the text, first in the notice, length) from matching triples.
+
+    Runs whose words all belong to longer runs are left out.
     """
-    width = 2 * BAND + 1
-    row = [(0, 0, -1)] * width  # matches, -first, last, by distance from the diagonal
-    for i, word in enumerate(notice):
-        now: list[tuple[int, int, int]] = []
-        for d in range(width):
-            at = start + i + d - BAND
-            best = row[d + 1] if d + 1 < width else (0, 0, -1)  # the notice's word is missing
-            if d and now[d - 1][0] > best[0]:
-                best = now[d - 1]  # the text has a word more
-            matches, first, _ = row[d]
-            if 0 <= at < len(text) and text[at] == word and matches + 1 > best[0]:
-                best = (matches + 1, first if matches else -at, at)
-            now.append(best)
-        row = now
-    matches, first, last = max(row)
-    return matches, -first, last
-
-
-def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
+    order = np.lexsort((at, at - place))
+    at, place = at[order], place[order]
+    begins = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(place) != 1)])
+    sizes = np.diff(np.r_[begins, len(at)]) + GRAM - 1
+    longest = np.zeros(int(at.max() - at.min()) + GRAM, np.int64)
+    runs = []
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        first, size = int(at[begins[i]]), int(sizes[i])
+        own = longest[first - at.min():][:size]
+        if own.min() <= size:
+            np.maximum(own, size, out=own)
+            runs.append((first, int(place[begins[i]]), size))
+    return sorted(runs)
+
+
+def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Runs that follow each other in text and notice, cut where they overlap; each run is in one chain at most."""
+    scores, before = [], []
+    for j, (first, place, size) in enumerate(runs):
+        best = (float(size), -1, 0)
+        for i in range(max(0, j - LOOK_BACK), j):
+            a, b = runs[i][0] + runs[i][2], runs[i][1] + runs[i][2]
+            cut = max(0, a - first, b - place)
+            if cut < size:
+                score = scores[i] + size - cut - SKIP * max(first + cut - a, place + cut - b)
+                best = max(best, (score, i, cut))
+        scores.append(best[0])
+        before.append(best[1:])
+    made, used = [], set()
+    for j in sorted(range(len(runs)), key=lambda j: -scores[j]):
+        chain = []
+        while j >= 0 and j not in used:
+            used.add(j)
+            (first, place, size), (i, cut) = runs[j], before[j]
+            if i in used:
+                cut = 0
+            chain.append((first + cut, place + cut, size - cut))
+            j = i
+        if chain:
+            made.append(chain[::-1])
+    return made
+
+
+def measure_chain(chain: list[tuple[int, int, int]], notice: list[int], text: list[int]) -> tuple[int, int, int]:
+    """Notice words matched in order, and the first and last text word matched."""
+    matches = sum(size for _, _, size in chain)
+    for (a, b, size), (first, place, _) in itertools.pairwise(chain):
+        gaps = text[a + size:first], notice[b + size:place]
+        matches += common_words(*[gap if len(gap) <= 2 * NEAR else gap[:NEAR] + gap[-NEAR:] for gap in gaps])
+    (first, place, _), (a, b, size) = chain[0], chain[-1]
+    last = a + size - 1
+    head, tail = notice[max(0, place - NEAR):place], notice[b + size:b + size + NEAR]
+    own = text[max(0, first - NEAR):first]
+    if more := common_words(head, own):
+        matches += more
+        first -= next(n for n in range(1, len(own) + 1) if common_words(head, own[-n:]) == more)
+    own = text[last + 1:last + 1 + NEAR]
+    if more := common_words(tail, own):
+        matches += more
+        last += next(n for n in range(1, len(own) + 1) if common_words(tail, own[:n]) == more)
+    return matches, first, last
+
+
+def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = 0.8, partial: int = PARTIAL) -> DataFrame:
     """Notices in every row's whole text (doc_id, text), in ``found``.
 
     Each has its name, its begin and end in code points, and the share of its words matched in
-    order, at least ``coverage``. Of overlapping finds the one with more words stays, then the
-    one with the higher share. Null and empty texts have none.
+    order. That share is at least ``coverage``, or at least ``partial`` words match. Of overlapping
+    finds the one with more words stays, then the one with the higher share. Null and empty texts
+    have none.
     """
     index = NoticeIndex(notices or LICENSE_TEXTS)
+    needed = np.array([min(coverage * len(words), partial) for words in index.words])
 
     def searched(columns: dict[str, list]) -> dict[str, list]:
         found = [own for part in parts(columns["text"]) for own in search(columns["text"][part])]
@@ -93,41 +153,47 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverag
         split = [WORD.findall((text or "").lower()) for text in texts]
         sizes = np.array([len(own) for own in split], np.int64)
         words = np.fromiter(map(index.numbers.get, itertools.chain.from_iterable(split), itertools.repeat(0)), np.int64, int(sizes.sum()))
-        if len(words) >= GRAM and len(index.known):
-            hits = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
-            codes = index.codes(words)[hits]
-            hits = hits[index.known[np.searchsorted(index.known, codes).clip(max=len(index.known) - 1)] == codes]
-            ends = np.cumsum(sizes)
-            owners = np.searchsorted(ends, hits, "right")
-            for i in np.unique(owners).tolist():
-                begin = int(ends[i] - sizes[i])
-                own = words[begin:ends[i]]
-                starts = {(name, at - begin - place) for at in hits[owners == i].tolist()
-                          for name, place in index.places.get(int(index.codes(words[at:at + GRAM])[0]), ())}
-                found[i] = _best(texts[i], own.tolist(), starts, index, coverage)
+        if len(words) < GRAM or not len(index.known):
+            return found
+        hits = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
+        ends = np.cumsum(sizes)
+        owners = np.searchsorted(ends, hits, "right")
+        inside = hits + GRAM <= ends[owners]
+        hits, owners = hits[inside], owners[inside]
+        codes = index.codes(words)[hits]
+        low, high = np.searchsorted(index.known, codes), np.searchsorted(index.known, codes, "right")
+        hits, owners, low, high = (x[high > low] for x in (hits, owners, low, high))
+        edges = np.flatnonzero(np.r_[True, np.diff(owners) > 0, True]) if len(hits) else np.zeros(1, np.int64)
+        for a, b in itertools.pairwise(edges.tolist()):
+            i, n = int(owners[a]), high[a:b] - low[a:b]
+            begin = int(ends[i] - sizes[i])
+            entries = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            found[i] = best(texts[i], words[begin:ends[i]], np.repeat(hits[a:b] - begin, n), index.owner[entries], index.place[entries])
         return found
 
+    def best(text: str, words: np.ndarray, at: np.ndarray, owner: np.ndarray, place: np.ndarray) -> list[dict]:
+        finds, own = set(), None
+        # Even with every fifth word changed, a fifth of the words begin a matching triple.
+        for k in np.flatnonzero(5 * np.bincount(owner, minlength=len(needed)) >= needed).tolist():
+            own = own or words.tolist()
+            for chain in chains(matching_runs(at[owner == k], place[owner == k])):
+                matches, first, last = measure_chain(chain, index.words[k], own)
+                if matches >= needed[k]:
+                    finds.add((matches, matches / len(index.words[k]), index.names[k], first, last))
+        kept: list[tuple] = []
+        for find in sorted(finds, reverse=True):
+            if all(find[4] < k[3] or find[3] > k[4] for k in kept):
+                kept.append(find)
+        if not kept:
+            return []
+        places = [m.span() for m in WORD.finditer(text)]
+        return [{"name": name, "begin": places[first][0], "end": places[last][1], "coverage": share}
+                for _, share, name, first, last in sorted(kept, key=lambda k: k[3])]
+
     return map_batches(docs.select("doc_id", "text"), searched,
                        "doc_id long, found array<struct<name: string, begin: int, end: int, coverage: double>>")
 
 
-def _best(text: str, words: list[int], starts: set[tuple[str, int]], index: NoticeIndex, coverage: float) -> list[dict]:
-    finds = set()
-    for name, start in starts:
-        matches, first, last = align(index.words[name], words, start)
-        if matches >= coverage * len(index.words[name]):
-            finds.add((matches, matches / len(index.words[name]), name, first, last))
-    kept: list[tuple] = []
-    for find in sorted(finds, reverse=True):
-        if all(find[4] < k[3] or find[3] > k[4] for k in kept):
-            kept.append(find)
-    if not kept:
-        return []
-    places = [m.span() for m in WORD.finditer(text)]
-    return [{"name": name, "begin": places[first][0], "end": places[last][1], "coverage": share}
-            for _, share, name, first, last in sorted(kept, key=lambda k: k[3])]
-
-
 def document_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices of every document, with the total number of characters they cover."""
     found = find_notices(table(spark, source_dir, "documents"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pollpulse.llm import language, quality
 from pollpulse.llm.common import vocabulary_file
 from pollpulse.llm.decontamination import clean_documents, contaminated_documents
+from pollpulse.llm.license_texts import LICENSE_TEXTS
 from pollpulse.llm.licenses import find_notices
 from pollpulse.llm.packing import best_fit, pack_documents
 from pollpulse.llm.token_counts import LongestMatch, count_tokens
@@ -197,3 +198,15 @@ def test_notices_with_spans(spark, odd_docs):
     assert got[3] == got[4] == []
     assert [f[0] for f in got[5]] == ["Apache-2.0 notice", "MIT notice"]
     assert find_notices(odd_docs).filter(F.size("found") > 0).count() == 0
+
+
+def test_notices_with_added_words_and_cut_off_notices(spark):
+    mit = LICENSE_TEXTS["MIT"].split()
+    added = [f"footer{i}" for i in range(40)]  # made up for the test
+    texts = [mit[:80] + added + mit[80:], mit[:80], mit + added + mit]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: [(f["name"], f["begin"], f["end"], round(f["coverage"], 1)) for f in r["found"]] for r in find_notices(docs).collect()}
+    whole = len(" ".join(mit)) - 1
+    assert got[0] == [("MIT", 0, len(" ".join(texts[0])) - 1, 1.0)]
+    assert got[1] == [("MIT", 0, len(" ".join(texts[1]).rstrip(",.")), 0.5)]
+    assert got[2] == [("MIT", 0, whole, 1.0), ("MIT", len(" ".join(mit + added)) + 1, len(" ".join(texts[2])) - 1, 1.0)]
