@@ -200,6 +200,13 @@ def test_notices_with_spans(spark, odd_docs):
     assert find_notices(odd_docs).filter(F.size("found") > 0).count() == 0
 
 
+def test_every_known_text_is_told_from_its_relatives(spark):
+    docs = spark.createDataFrame([(i, f"Some words before. {text} Then others.") for i, text in enumerate(LICENSE_TEXTS.values())], "doc_id long, text string")
+    got = {r["doc_id"]: [(f["name"], f["coverage"]) for f in r["found"]] for r in find_notices(docs).collect()}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1 header", "AGPL-3.0 header", "MPL-2.0"} <= set(LICENSE_TEXTS)
+    assert got == {i: [(name, 1.0)] for i, name in enumerate(LICENSE_TEXTS)}
+
+
 def test_notices_with_added_words_and_cut_off_notices(spark):
     mit = LICENSE_TEXTS["MIT"].split()
     added = [f"footer{i}" for i in range(40)]  # made up for the test
