@@ -23,39 +23,50 @@ TOKEN = re.compile(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr br label".split())
-#: Elements that never belong to the article, by tag, role, or a word of their class or id.
-OTHER_TAGS = frozenset("head title nav header footer aside form button select dialog menu".split())
-OTHER_WORDS = frozenset(
+#: Elements that don't belong to the article, by tag, or by a whole name in their role, class or id.
+OTHER_TAGS = frozenset("head title nav header footer aside button select dialog menu".split())
+OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
-    "cookies consent disqus footer header login masthead menu nav navbar navigation newsletter notice popup promo related "
-    "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "cookie-banner cookie-consent cookie-notice cookies consent disqus footer header login masthead menu nav navbar navigation newsletter notice popup promo related "
+    "related-posts replies search share sharing sidebar site-footer site-header social sponsor sponsored subscribe toolbar "
+    "widget".split())
+#: A discussion stays out even where it is longer than the article.
+DISCUSSION = frozenset("comment comments disqus replies".split())
 ARTICLE = frozenset(("html", "body", "main", "article"))
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: A parent at least this dense, against the chosen element, is still article.
 ALIKE = 0.5
 
 
-def _is_other(tag: str, rest: str) -> bool:
+def _is_other(tag: str, rest: str, large: bool, in_form: bool) -> bool:
+    """Whether an element is left out; a ``large`` one holds most of the page's text outside links."""
     if tag in ARTICLE:
         return False
-    if tag in OTHER_TAGS:
+    if tag in OTHER_TAGS or tag == "label" and in_form:
         return True
-    marks = " ".join("".join(m) for m in MARKS.findall(rest)) if "=" in rest else ""
-    return not OTHER_WORDS.isdisjoint(re.findall("[a-z]+", marks.lower()))
+    names = frozenset(" ".join("".join(m) for m in MARKS.findall(rest)).lower().split()) if "=" in rest else frozenset()
+    return not (DISCUSSION if large else OTHER_NAMES).isdisjoint(names) or tag == "form" and not large
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks, one a line; empty if the page is null or has no text."""
+def main_text(page: str | None, large: frozenset[int] = frozenset()) -> str:
+    """The article's blocks, one a line; empty if the page is null or has no text.
+
+    ``large`` has the numbers of the elements that hold most of the page's text outside links. They
+    are known after a first reading; a page is read again if one of them was left out.
+    """
     parents, names, own, links, tags = [-1], ["#page"], [0], [0], [1]
     parts: list[tuple[int, str | None]] = []  # element and text, or None at the edge of a block
     begins, ends = [0], [0]
     path, other, in_link, all_chars, all_tags = [0], 0, 0, 0, 1
+    held, left_out, forms = [0], [], 0  # characters outside links in each element, or before it while it is open
 
     def close(depth: int) -> None:
-        nonlocal other, in_link
+        nonlocal other, in_link, forms
         while len(path) > depth:
             node = path.pop()
             ends[node] = len(parts)
+            held[node] = all_chars - held[node]
+            forms -= names[node] == "form"
             in_link -= names[node] == "a"
             if names[node] not in INLINE:
                 parts.append((node, None))
@@ -100,11 +111,17 @@ def main_text(page: str | None) -> str:
                 parts.append((path[-1], None))
             parents.append(path[-1]), names.append(tag), own.append(0), links.append(0), tags.append(1)
             begins.append(len(parts)), ends.append(0)
+            held.append(all_chars)
             in_link += tag == "a"
-            if not other and _is_other(tag, found["rest"]):
+            if not other and _is_other(tag, found["rest"], node in large, forms > 0):
                 other = len(path)
+                if not _is_other(tag, found["rest"], True, forms > 0):
+                    left_out.append(node)
+            forms += tag == "form"
             path.append(node)
     close(0)
+    if not large and any(2 * held[node] > all_chars for node in left_out):
+        return main_text(page, frozenset(node for node, size in enumerate(held) if 2 * size > all_chars))
 
     chars = [a - b for a, b in zip(own, links, strict=True)]
     sums = [float(c) for c in chars]  # an element's own text counts as a child of one tag

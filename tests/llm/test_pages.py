@@ -48,6 +48,19 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body><form id=f><input name=q><label>Name</label><select><option>x</select><div><h1>Title</h1><p>The text of the page.</p></div>"
+     "<button>Send</button></form></body>", "Title\nThe text of the page."),
+    ("<body><div class='has-sidebar'><p>The text of the page.</p><div class='sidebar'>Other</div></div></body>", "The text of the page."),
+    ("<body><div class='widget'><p>The text of the page.</p><nav>Home</nav></div></body>", "The text of the page."),
+    ("<article><h1 class='entry-header'>Title</h1><p>The text of the page.</p></article>", "Title\nThe text of the page."),
+    ("<div><p>The text of the page.</p></div><form><p>Your name</p></form>", "The text of the page."),
+    ("<div><p>Short text.</p></div><div class=comments><p>A much longer comment on the text.</p></div>", "Short text."),
+])
+def test_wrappers_with_the_text_are_kept(page, text):
+    assert main_text(page) == text
+
+
 def test_very_long_and_broken_pages(spark):
     assert main_text("<b" * 50_000) is not None
     assert len(main_text("<p>word word</p>" * 20_000)) == 20_000 * 10 - 1
