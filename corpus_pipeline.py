@@ -14,9 +14,12 @@ from pollpulse.llm.common import stored, table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents with a known language; those without a letter go."""
-    found = language.with_language(docs, language.fit_model(docs), "_language")
-    return found.filter(F.col("_language") != language.UNKNOWN).drop("_language")
+    """Documents with a letter; where ``lang`` is null it gets the language found, if any can be learnt."""
+    model = language.fit_model(docs)
+    if not model.languages:
+        return docs.filter(language.has_letter("text"))
+    found = language.with_language(docs, model, "_language").filter(F.col("_language") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "_language")).drop("_language")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

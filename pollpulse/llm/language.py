@@ -14,8 +14,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollpulse.llm.common import Numbering, add_column, map_batches, parts, table
@@ -215,6 +216,16 @@ def with_language(docs: DataFrame, model: LanguageModel, name: str, switch: floa
     return add_column(docs, name, "string", lambda texts: identified(texts)["lang"], "text")
 
 
+def has_letter(text: str) -> Column:
+    """Whether the text in column ``text`` has a letter, as LETTERS has it."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: LETTERS.search(value or "") is not None).astype(bool)
+
+    return found(text)
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document, learnt from the documents whose id's checksum isn't held out."""
     docs = table(spark, source_dir, "documents")

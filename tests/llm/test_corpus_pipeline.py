@@ -29,3 +29,12 @@ def test_odd_rows_and_none(spark, odd_docs, no_docs):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, source)
         docs.count()
+
+
+def test_documents_without_labels_are_kept_and_labelled_where_possible(spark):
+    rows = [(1, "lorem ipsum dolor", None), (2, "12 -", None), (3, None, None), (4, "ipsum dolor", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    keep = corpus_pipeline.keep_identified
+    assert {tuple(r) for r in keep(spark, docs, "").collect()} == {rows[0], rows[3]}
+    labelled = docs.union(spark.createDataFrame([(5, "lorem ipsum dolor", "xx")], docs.schema))
+    assert {(r["doc_id"], r["lang"]) for r in keep(spark, labelled, "").collect()} == {(1, "xx"), (4, "xx"), (5, "xx")}
