@@ -106,15 +106,16 @@ def label_words(scores: np.ndarray, words: np.ndarray, sizes: np.ndarray, switch
 def fit_model(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
     """Learn from texts with a language (text, lang), about ``max_texts`` of each language at most.
 
-    Which texts are taken depends on a hash of their content. The n-grams are counted on the
+    Which texts are taken depends on a hash of their content, and copies of a text count once. The n-grams are counted on the
     executors; the driver gets one row per language and bucket.
     """
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    shares = {r["lang"]: min(1.0, max_texts / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
+    shares = {r["lang"]: min(1.0, max_texts / r["count"]) for r in texts.collect()}
     if not shares:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((len(SCRIPTS) + 1, 0), bool))
     share = F.element_at(F.create_map(*[F.lit(x) for item in shares.items() for x in item]), F.col("lang"))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def counted(columns: dict[str, list]) -> dict[str, list]:
         out = {"lang": [], "bucket": [], "n": []}

@@ -171,6 +171,13 @@ def test_languages_and_spans(spark, odd_docs, no_docs):
     assert language.with_language(odd_docs, model, "found").columns == [*odd_docs.columns, "found"]
 
 
+def test_copies_of_a_text_do_not_change_the_model(spark):
+    texts = spark.createDataFrame([(f"lorem ipsum {chr(97 + i) * 3}", "xx") for i in range(20)], "text string, lang string")
+    copies = texts.limit(1).crossJoin(spark.range(500)).select("text", "lang")
+    for most in (10, 100):
+        assert np.array_equal(language.fit_model(texts, most).grams, language.fit_model(texts.union(copies), most).grams)
+
+
 def test_word_labels_are_the_best_path():
     rng = np.random.default_rng(0)
     for _ in range(20):
