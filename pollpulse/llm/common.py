@@ -54,19 +54,6 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, I
     return df.mapInArrow(run, schema)
 
 
-def add_column(df: DataFrame, name: str, kind: str, function: Callable[[list], list], source: str) -> DataFrame:
-    """``df`` with one more column, computed from the values of column ``source`` in Arrow batches."""
-    schema = StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])
-    target = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = pa.array(function(batch.column(source).to_pylist()), target.field(len(target) - 1).type)
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=target.names)
-
-    return df.mapInArrow(run, schema)
-
-
 def parts(texts: list[str | None], size: int = 4_000_000) -> Iterator[slice]:
     """Slices of ``texts`` of about ``size`` characters, or of one longer text."""
     begin, length = 0, 0

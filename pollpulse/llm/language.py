@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollpulse.llm.common import Numbering, add_column, map_batches, parts, table
+from pollpulse.llm.common import Numbering, map_batches, parts, table
 
-#: Runs of letters.
+#: Runs of letters, and of numeric signs like ½, which regular expressions count among letters.
 LETTERS = re.compile(r"[^\W\d_]+")
 #: First code point of each range of scripts: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic,
 #: South Asian, Georgian and others, Latin and Greek additions, kana, Han, Hangul, and the rest.
@@ -33,7 +34,18 @@ MAX_TEXTS = 5000
 SWITCH = 12.0
 UNKNOWN = "und"
 #: Words whose scores a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Characters of the texts that a task looks at together, about.
+TOGETHER = 1_000_000
+
+
+def is_word(found: str) -> bool:
+    """Whether one of the characters is a letter indeed."""
+    return found.isalpha() or any(map(str.isalpha, found))
+
+
+def find_words(text: str | None) -> list[str]:
+    return list(filter(is_word, LETTERS.findall(text or "")))
 
 
 def _code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +134,8 @@ def fit_model(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
         for lang in sorted(set(columns["lang"])):
             texts = [text for text, own in zip(columns["text"], columns["lang"], strict=True) if own == lang]
             n = np.zeros(BUCKETS + len(SCRIPTS) + 1, np.int64)
-            for part in parts(texts):
-                if words := LETTERS.findall("\n".join(texts[part])):
+            for part in parts(texts, TOGETHER):
+                if words := find_words("\n".join(texts[part])):
                     points, begins = _code_points(words)
                     for grams in _grams(points):
                         n[:BUCKETS] += np.bincount(grams, minlength=BUCKETS)
@@ -148,7 +160,7 @@ def language_spans(text: str, words: list[str], labels: list[str] | None, lang:
     if labels is None:
         return [{"begin": text.index(words[0]), "end": text.rindex(words[-1]) + len(words[-1]), "lang": lang}]
     spans: list[dict] = []
-    for found, label in zip(LETTERS.finditer(text), labels, strict=True):
+    for found, label in zip((m for m in LETTERS.finditer(text) if is_word(m[0])), labels, strict=True):
         if not spans or spans[-1]["lang"] != label:
             spans.append({"begin": found.start(), "end": 0, "lang": label})
         spans[-1]["end"] = found.end()
@@ -170,14 +182,14 @@ def _identifier(shared: Broadcast, switch: float) -> Callable[[list[str | None]]
 
     def identified(texts: list[str | None]) -> dict[str, list]:
         out: dict[str, list] = {"lang": [], "score": [], "spans": []}
-        for part in parts(texts):
+        for part in parts(texts, TOGETHER):
             for name, values in identified_part(texts[part]).items():
                 out[name] += values
         return out
 
     def identified_part(texts: list[str | None]) -> dict[str, list]:
         languages = shared.value.languages
-        found = [LETTERS.findall(text or "") if languages else [] for text in texts]
+        found = [find_words(text) if languages else [] for text in texts]
         out: dict[str, list] = {"lang": [UNKNOWN] * len(found), "score": [0.0] * len(found), "spans": [[] for _ in found]}
         words = list(itertools.chain.from_iterable(found))
         if not words:
@@ -214,7 +226,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch: float = SW
 def with_language(docs: DataFrame, model: LanguageModel, name: str, switch: float = SWITCH) -> DataFrame:
     """All rows and columns of ``docs`` with the language of ``text`` in a new column ``name``."""
     identified = _identifier(docs.sparkSession.sparkContext.broadcast(model), switch)
-    return add_column(docs, name, "string", lambda texts: identified(texts)["lang"], "text")
+
+    @F.arrow_udf("string")
+    def language(texts: pa.Array) -> pa.Array:
+        return pa.array(identified(texts.to_pylist())["lang"], pa.string())
+
+    # else the plan would call it once for each use of the new column
+    return docs.withColumn(name, language.asNondeterministic()("text"))
 
 
 def has_letter(text: str) -> Column:
@@ -222,7 +240,7 @@ def has_letter(text: str) -> Column:
 
     @F.pandas_udf("boolean")
     def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: LETTERS.search(value or "") is not None).astype(bool)
+        return texts.map(lambda value: any(is_word(m[0]) for m in LETTERS.finditer(value or ""))).astype(bool)
 
     return found(text)
 

@@ -44,7 +44,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 class Shingles:
     """Sorted hashes of a text's distinct shingles; remembers the hashes of words up to a limit."""
 
-    def __init__(self, remembered: int = 400_000):
+    def __init__(self, remembered: int = 150_000):
         self.words: dict[str, int] = {}
         self.remembered = remembered
 

@@ -160,7 +160,7 @@ def test_languages_and_spans(spark, odd_docs, no_docs):
                                   + [(None, "xx"), ("text", None)], "text string, lang string")
     model = language.fit_model(train)
     mixed = "lorem ipsum dolor amet lorem ipsum. kwik zwart bijzon wek kwik zwart bijzon wek kwik"
-    docs = spark.createDataFrame([(1, "ipsum dolor"), (2, "МИР слово"), (3, mixed), (4, None), (5, "12 -"), (6, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "ipsum dolor"), (2, "МИР слово"), (3, mixed), (4, None), (5, "12 -"), (6, "½ ² ①")], "doc_id long, text string")
     got = {r["doc_id"]: r for r in language.identify_languages(docs, model).collect()}
     assert {i: r["lang"] for i, r in got.items()} == {1: "xx", 2: "ru", 3: "yy", 4: "und", 5: "und", 6: "und"}
     assert [(mixed[s["begin"]:s["end"]], s["lang"]) for s in got[3]["spans"]] == [(mixed[:34], "xx"), (mixed[36:], "yy")]
