@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -183,21 +183,101 @@ def elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1, 11),
         return list(pool.map(one, ks))
 
 
+def log_densities(x: np.ndarray, weights: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
+    """Log of each component's weighted Gaussian density at the rows of ``x``."""
+    out = np.empty((len(x), len(means)))
+    for i, (mean, covariance) in enumerate(zip(means, covariances)):
+        factor = np.linalg.cholesky(covariance)
+        z = np.linalg.solve(factor, (x - mean).T)
+        out[:, i] = np.log(weights[i]) - np.log(np.diag(factor)).sum() - 0.5 * (z * z).sum(axis=0)
+    return out - 0.5 * x.shape[1] * np.log(2 * np.pi)
+
+
+def _weighted_sums(vc: DataFrame, cols: Sequence[str], share: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Per component the weight, sum and sum of products of the vectors, and the log likelihood.
+
+    ``share`` gives the shares of the components in each vector, and its log likelihood. Each partition
+    sends one row of sums to the driver.
+    """
+    cols = list(cols)
+    d = len(cols)
+
+    def summed(batches):
+        total = None
+        for pdf in batches:
+            x, w = pdf[cols].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float)
+            shares, likelihood = share(x)
+            held = shares * w[:, None]
+            parts = np.concatenate([held.sum(axis=0), (held.T @ x).ravel(),
+                                    np.einsum("nk,ni,nj->kij", held, x, x, optimize=True).ravel(), [w @ likelihood]])
+            total = parts if total is None else total + parts
+        if total is not None:
+            yield pd.DataFrame({"sums": [total]})
+
+    total = np.sum([r["sums"] for r in vc.mapInPandas(summed, "sums array<double>").collect()], axis=0)
+    k = (len(total) - 1) // (1 + d + d * d)
+    return total[:k], total[k:k + k * d].reshape(k, d), total[k + k * d:-1].reshape(k, d, d), float(total[-1])
+
+
+def mixture_fit(vc: DataFrame, cols: Sequence[str], k: int, seed: int = 42, tol: float = 1e-3,
+                max_iter: int = 100, ridge: float = 1e-6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights, means and covariances of a full-covariance Gaussian mixture of weighted vectors.
+
+    Expectation maximisation starts from k-means clusters, so that clearly separate groups are never
+    merged by an unlucky start, and ends when the mean log likelihood rises by less than ``tol``.
+    ``ridge`` is added to the variances, which keeps components of equal vectors possible.
+    """
+    centers, _ = kmeans_fit(vc, cols, k, seed=seed, n_init=4, vectors=vc)
+
+    def nearest_only(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distance = ((x[:, None, :] - centers) ** 2).sum(axis=2)
+        return np.eye(len(centers))[distance.argmin(axis=1)], np.zeros(len(x))
+
+    def by_density(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        logs = log_densities(x, *model)
+        top = logs.max(axis=1, keepdims=True)
+        shares = np.exp(logs - top)
+        total = shares.sum(axis=1, keepdims=True)
+        return shares / total, (top + np.log(total))[:, 0]
+
+    share, before = nearest_only, -np.inf
+    for _ in range(max_iter + 1):
+        held, sums, products, likelihood = _weighted_sums(vc, cols, share)
+        if share is by_density:
+            if likelihood / held.sum() - before < tol:
+                break
+            before = likelihood / held.sum()
+        held = np.maximum(held, 1e-12)
+        means = sums / held[:, None]
+        covariances = products / held[:, None, None] - means[:, :, None] * means[:, None, :] + ridge * np.eye(len(cols))
+        model, share = (held / held.sum(), means, covariances), by_density
+    return model
+
+
+def likeliest(cols: Sequence[str], weights: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> Column:
+    """Index of the mixture component with the highest density (ties go to the lowest index)."""
+    logs = []
+    for weight, mean, covariance in zip(weights, means, covariances):
+        inverse = np.linalg.inv(np.linalg.cholesky(covariance))
+        log = F.lit(float(np.log(weight) + np.log(np.diag(inverse)).sum()))
+        for i in range(len(cols)):
+            z = sum((F.lit(float(inverse[i, j])) * (F.col(cols[j]) - F.lit(float(mean[j]))) for j in range(i + 1)), F.lit(0.0))
+            log = log - 0.5 * z * z
+        logs.append(log)
+    array = F.array(*logs)
+    return (F.array_position(array, F.array_max(array)) - 1).cast("int")
+
+
 def gmm_labels(df: DataFrame, cols: Sequence[str], k: int, out: str, seed: int = 42,
                tol: float = 1e-3, max_iter: int = 100) -> DataFrame:
     """Full-covariance Gaussian mixture fitted on weighted distinct vectors; hard labels.
 
     Components are renumbered by ascending mean sum.
     """
-    vc = cut_lineage(distinct_vectors(df, cols))
-    data = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(vc)
-    model = GaussianMixture(k=k, seed=seed, tol=tol, maxIter=max_iter, weightCol="w",
-                            featuresCol="_features", predictionCol="_pred").fit(data)
-    means = np.array([r["mean"].toArray() for r in model.gaussiansDF.select("mean").collect()])
-    rank = {int(i): pos for pos, i in enumerate(sorted(range(len(means)), key=lambda i: by_sum(means[i])))}
-    mapping = F.create_map(*[x for i, p in rank.items() for x in (F.lit(i), F.lit(p))])
-    rows = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df)
-    return model.transform(rows).select(*df.columns, mapping[F.col("_pred")].cast("int").alias(out))
+    weights, means, covariances = mixture_fit(cut_lineage(distinct_vectors(df, cols)), cols, k, seed, tol, max_iter)
+    order = sorted(range(len(means)), key=lambda i: by_sum(means[i]))
+    return df.withColumn(out, likeliest(cols, weights[order], means[order], covariances[order]))
 
 
 # --- silhouette --------------------------------------------------------------------------------

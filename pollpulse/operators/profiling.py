@@ -296,7 +296,7 @@ def grouped_histogram(df: DataFrame, column: str, by: str, bins: int = 30) -> Da
                                                "upper double, n bigint")
     width = (hi - lo) / bins
     bin_expr = F.lit(1) if hi == lo else F.least(
-        F.floor((F.col(column) - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+        F.floor((F.col(column) - F.lit(lo)) * bins / F.lit(hi - lo)) + 1, F.lit(bins))
     binned = df.filter(F.col(column).isNotNull()).select(by, bin_expr.cast("int").alias("bin")).groupBy(
         by, "bin").agg(F.count("*").alias("n"))
     grid = df.select(by).distinct().select(by, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

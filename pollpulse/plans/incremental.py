@@ -99,6 +99,13 @@ def incremental_mart_merge(spark: SparkSession, source_dir: str, out_dir: str |
     return read_published(spark, root, "active_users")
 
 
+#: State of the feature upsert. The schemas are declared, since a first run may find no rows.
+FEATURE_STATE = {
+    "user_days": "user_id bigint, day date, run string",
+    "payments": "user_id bigint, productId bigint, phone_type string, created_at timestamp_ntz, run string",
+    "requests": "send_user_id bigint, receive_user_id bigint, status string, created_at timestamp_ntz, "
+                "updated_at timestamp_ntz, run string",
+}
 FEATURE_SCHEMA = "user_id bigint, total_using_days bigint, point_sum bigint, request_count bigint"
 
 
@@ -123,7 +130,7 @@ def incremental_feature_upsert(spark: SparkSession, source_dir: str, out_dir: st
         "run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{root}/state/requests")
 
     def state(name: str) -> DataFrame:
-        return spark.read.parquet(f"{root}/state/{name}")
+        return spark.read.schema(FEATURE_STATE[name]).parquet(f"{root}/state/{name}")
 
     days = state("user_days")
     touched = cut_lineage(days.filter(F.col("run") == run).select("user_id").unionByName(

@@ -9,14 +9,22 @@ batch id. A batch replayed after a restart reads the same input offsets and appe
 rows again, and the state is always read back de-duplicated (distinct user-days, one partial
 per batch and day), so nothing is counted twice and nothing is ever overwritten or deleted.
 Marts are then recomputed for the touched periods from the state and published as a new
-complete version (an atomic pointer swap).
+complete version (an atomic pointer swap). Cohorts keep each user's days in the stream's own
+keyed state instead, and add up the moves of users between cohorts.
 Progress lives in the stream checkpoint, so a restarted query resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
+from datetime import date, timedelta
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pollpulse.functions import scalars as S
 from pollpulse.operators import activity as A
@@ -165,42 +173,80 @@ def streaming_heart_sales(spark: SparkSession, source_dir: str, out_dir: str | N
 COUNTS_SCHEMA = "cohort_month string, days_since_first_act int, n_customers bigint"
 
 
-def _merge_cohorts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Store the batch's user-days, then recount the cohorts of the users it touches.
+#: Counts with the number of the micro-batch that changed them last.
+TOTALS_SCHEMA = f"{COUNTS_SCHEMA}, batch bigint"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cohort_cells(days: Collection[int], edges: Sequence[int] = S.RETENTION_EDGES) -> set[tuple[str, int]]:
+    """The (cohort month, bucket) pairs that a user active on ``days`` (days since 1970) counts in."""
+    if not days:
+        return set()
+    first = min(days)
+    cohort = (date(1970, 1, 1) + timedelta(first)).strftime("%Y-%m")
+    return {(cohort, edges[at]) for day in days if (at := bisect_left(edges, day - first)) < len(edges)}
+
+
+def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row of a batch once, so that a user with very many rows sends few to the next stage."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
+def _move_user(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a user's new days to the days kept, and yield the cells that gain or lose the user."""
+    known = set(state.get[0]) if state.exists else set()
+    days = known.union(*(frame["day"].tolist() for frame in frames))
+    if len(days) > len(known):
+        state.update((sorted(days),))
+        before, after = cohort_cells(known), cohort_cells(days)
+        moves = [(*cell, 1) for cell in after - before] + [(*cell, -1) for cell in before - after]
+        yield pd.DataFrame(moves, columns=["cohort_month", "days_since_first_act", "change"])
+
 
-    A late row can move a user's first day, so the users in the batch are re-bucketed from
-    all their stored days; the cohorts they left and joined are recounted and upserted.
+def _merge_cohorts(spark: SparkSession, moves: DataFrame, batch_id: int, root: str) -> None:
+    """Add the moves of a micro-batch to the counts, unless an earlier attempt has done so.
+
+    The counts carry the batch's number and are published as one version, so a batch that is
+    delivered again after a stop finds its own number and only renews the tables made from them.
     """
-    state = f"{root}/state"
-    rows = _append_user_days(batch, batch_id, state)
-    users = rows.select("user_id").distinct()
-    all_days = _user_days(spark, state).select("user_id", "day")
-    touched_days = all_days.join(users, "user_id", "left_semi")
-    old = _published_or_empty(spark, root, "user_cohorts", "user_id bigint, cohort_month string")
-    new_cohorts = A.user_cohorts(touched_days).select("user_id", "cohort_month")
-    cohorts = old.join(users, "user_id", "left_anti").unionByName(new_cohorts)
-    cohorts = cut_lineage(cohorts)
-    changed = old.join(users, "user_id", "left_semi").select("cohort_month").unionByName(
-        new_cohorts.select("cohort_month")).distinct()
-    members = cohorts.join(F.broadcast(changed), "cohort_month", "left_semi").select("user_id")
-    fresh = A.cohort_counts(all_days.join(members, "user_id", "left_semi"))
-    current = _published_or_empty(spark, root, "cohort_counts", COUNTS_SCHEMA)
-    merged = current.join(F.broadcast(changed), "cohort_month", "left_anti").unionByName(fresh)
-    publish_table(merged, root, "cohort_counts")
-    publish_table(A.retention_chart(read_published(spark, root, "cohort_counts")), root, "retention_chart")
-    # Last: until here a replay still finds the cohorts that the users left.
-    publish_table(cohorts, root, "user_cohorts")
+    totals = _published_or_empty(spark, root, "cohort_totals", TOTALS_SCHEMA)
+    if totals.filter(F.col("batch") >= batch_id).isEmpty():
+        changes = moves.groupBy("cohort_month", "days_since_first_act").agg(F.sum("change").alias("n_customers"))
+        merged = totals.drop("batch").unionByName(changes).groupBy("cohort_month", "days_since_first_act").agg(
+            F.sum("n_customers").alias("n_customers"))
+        publish_table(merged.filter("n_customers > 0").withColumn("batch", F.lit(batch_id).cast("bigint")), root, "cohort_totals")
+    counts = read_published(spark, root, "cohort_totals").drop("batch")
+    publish_table(counts, root, "cohort_counts")
+    publish_table(A.retention_chart(counts), root, "retention_chart")
 
 
 def streaming_cohort_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain cohort-by-bucket counts (and the retention chart) from the activity streams."""
+    """Maintain cohort-by-bucket counts (and the retention chart) from the activity streams.
+
+    The days of each user are keyed state of the stream: a micro-batch reads and writes only the
+    users it has rows of. A late row can move a user's first day; the user then leaves the cells of
+    the old cohort for those of the new one. State is kept in RocksDB unless the session names
+    another store, so that it may exceed the executors' memory.
+    """
     root = out_dir or default_output_root(spark, source_dir, "streaming_cohort_counts")
     stream = activity_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    query = (stream.writeStream.trigger(availableNow=True)
-             .option("checkpointLocation", f"{root}/_checkpoint")
-             .foreachBatch(lambda df, i: _merge_cohorts(spark, df, i, root))
-             .start())
+    days = stream.select("user_id", F.unix_date("day").alias("day"))
+    moves = days.mapInArrow(_distinct_rows, days.schema).groupBy("user_id").applyInPandasWithState(
+        _move_user, "cohort_month string, days_since_first_act int, change bigint", "days array<int>",
+        "update", GroupStateTimeout.NoTimeout)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    own = spark.conf.get(setting, None)
+    if own is None or own.endswith("HDFSBackedStateStoreProvider"):  # the default
+        spark.conf.set(setting, ROCKSDB)
+    try:  # a query keeps the settings it started with
+        query = (moves.writeStream.outputMode("update").trigger(availableNow=True)
+                 .option("checkpointLocation", f"{root}/_checkpoint")
+                 .foreachBatch(lambda df, i: _merge_cohorts(spark, df, i, root))
+                 .start())
+    finally:
+        spark.conf.unset(setting) if own is None else spark.conf.set(setting, own)
     query.awaitTermination()
     return _published_or_empty(spark, root, "cohort_counts", COUNTS_SCHEMA)
 

@@ -70,8 +70,9 @@ def test_silhouette_lone_point_scores_zero(spark):
     assert s == pytest.approx(expected)
 
 
-def test_gaussian_mixture_separates_groups(planted):
-    got = C.gmm_labels(planted, ["a", "b"], 3, "seg")
+@pytest.mark.parametrize("seed", range(42, 52))
+def test_gaussian_mixture_separates_groups(planted, seed):
+    got = C.gmm_labels(planted, ["a", "b"], 3, "seg", seed=seed)
     purity = got.groupBy("seg").agg(F.countDistinct("label").alias("n")).agg(F.max("n")).first()[0]
     assert purity == 1
 

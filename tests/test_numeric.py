@@ -198,3 +198,10 @@ def test_quantiles_are_the_same_bits_by_either_plan(spark, monkeypatch):
 def test_value_ranges_grow_with_the_rows():
     assert Q.range_buckets(10) == 64
     assert Q.range_buckets(20_000_000_000) == 10_000
+
+
+def test_grouped_histogram_puts_edges_in_the_upper_bin(spark):
+    df = spark.createDataFrame([(float(x), x % 2) for x in range(47)], "value double, side int")
+    both = P.grouped_histogram(df, "value", "side").groupBy("bin").agg(F.sum("n").alias("n"))
+    whole = P.histogram(df, ["value"]).select("bin", "n")
+    assert {tuple(r) for r in both.collect()} == {tuple(r) for r in whole.collect()}

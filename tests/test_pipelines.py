@@ -124,7 +124,13 @@ def test_streaming_cohorts_with_late_rows(spark, scratch_dir):
     for files in staged.values():
         pq.write_table(files[1][1], files[1][0])
     got = streams.streaming_cohort_counts(spark, landing, out)
-    assert _rows(got) == _rows(marts.cohort_counts(spark, src))
+    want = _rows(marts.cohort_counts(spark, src))
+    assert _rows(got) == want
+    # a batch delivered again, as after a stop between its two publications, changes nothing
+    moves = spark.createDataFrame([("2023-05", 0, 5)], "cohort_month string, days_since_first_act int, change bigint")
+    last = read_published(spark, out, "cohort_totals").agg(F.max("batch")).first()[0]
+    streams._merge_cohorts(spark, moves, last, out)
+    assert _rows(read_published(spark, out, "cohort_counts")) == want
 
 
 def test_incremental_merge_in_steps_equals_full_refresh(spark, scratch_dir):
@@ -178,3 +184,10 @@ def test_incremental_features_rerun_is_idempotent(spark, scratch_dir):
     first = _rows(incremental.incremental_feature_upsert(spark, src, scratch_dir))
     second = _rows(incremental.incremental_feature_upsert(spark, src, scratch_dir))
     assert first == second
+
+
+def test_feature_upsert_without_new_rows(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    assert incremental.incremental_feature_upsert(spark, src, scratch_dir, upto_id=-1).count() == 0
+    got = incremental.incremental_feature_upsert(spark, src, scratch_dir)
+    assert _rows(got) == _rows(features.ptf_features(spark, src))
