@@ -35,6 +35,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for later: Spark uses its Python processes again for other tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, Iterable]],
                 schema: str, rows: int | None = None) -> DataFrame:
     """Apply ``function`` to the column lists of each Arrow batch; it returns new columns.
@@ -50,6 +55,7 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, I
                 batch = whole.slice(at, step)
                 made = function(batch.to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in target], schema=target)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

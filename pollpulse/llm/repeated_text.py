@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from pollpulse.llm.common import stored, table
+from pollpulse.llm.common import release_memory, stored, table
 
 LENGTH, ANCHOR = 50, 16
 #: Bytes of text in a pack, except for a single longer document.
@@ -194,6 +194,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.slice(i, 1).to_pylist()[0]
+    release_memory()
 
 
 def _batch(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
