@@ -118,20 +118,24 @@ def train(texts: list[str], toxic: np.ndarray, passes: int = PASSES, rate: float
     return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), weights.astype(np.float32), float(base[1] - base[0]))
 
 
-def fit_model(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicityModel:
-    """Learn from texts with a label (text, toxic: 0 or 1), about ``max_texts`` of each label at most.
+def fit_model(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0 or 1), about ``max_texts`` of each label at most.
 
     Which texts are taken depends on a hash of their content, and copies count once. One task trains on
     them. The model then allows for the share of toxic texts among all labelled ones. Rows with a null or
     another label don't count; without texts of both labels nothing is learnt and the score is their share.
     """
-    rows = labelled.filter("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    texts = dict(rows.select("toxic", F.xxhash64("text")).distinct().groupBy("toxic").count().collect())
+    whole = docs.select("doc_id", "text").filter("text is not null")
+    rows = whole.select("doc_id", F.xxhash64("text").alias("hash")).join(
+        labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    different = rows.groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"))
+    texts = dict(different.groupBy("toxic").count().collect())
     if len(texts) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), np.ones(BUCKETS, np.float32), 30.0 if 1 in texts else -30.0)
     shares = {label: min(1.0, max_texts / n) for label, n in texts.items()}
     taken = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]) * 1_000_000
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < taken).distinct()
+    chosen = different.filter(F.pmod("hash", F.lit(1_000_000)) < taken).select("doc_id", "toxic")  # about two times max_texts rows
+    sample = whole.join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())])).sort_by("text")
@@ -161,6 +165,5 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents whose id's checksum isn't held out."""
     docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    known = docs.select("doc_id", "text").filter(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
-    return (score_documents(docs, fit_model(known))
+    return (score_documents(docs, fit_model(docs.filter(~held_out), labels))
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))

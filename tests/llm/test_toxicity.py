@@ -27,7 +27,8 @@ def labelled() -> list[tuple[str | None, int | None]]:
 @pytest.fixture(scope="module")
 def model(spark, labelled):
     rows = [*labelled, *labelled[:50], (None, 1), ("la mi", None), ("la", 7)]
-    return toxicity.fit_model(spark.createDataFrame([(*r, "x") for r in rows], "text string, toxic int, score string"))
+    known = spark.createDataFrame([(i, *r, "x") for i, r in enumerate(rows)], "doc_id long, text string, toxic int, score string")
+    return toxicity.fit_model(known, known)
 
 
 def test_held_out_accuracy_and_misspellings(labelled, model):
@@ -57,5 +58,6 @@ def test_every_row_gets_a_score(odd_docs, no_docs, model):
 
 def test_labels_of_one_kind_or_none(spark):
     for rows, expected in (([], 0), ([("a", 0)], 0), ([("a", 1)], 1)):
-        fitted = toxicity.fit_model(spark.createDataFrame(rows, "text string, toxic int"))
+        known = spark.createDataFrame([(1, *r) for r in rows], "doc_id long, text string, toxic int")
+        fitted = toxicity.fit_model(known, known)
         assert fitted.score(["a", None]) == pytest.approx([expected] * 2, abs=1e-6)
