@@ -3,13 +3,16 @@
 Every element gets a density: its characters outside links per tag. The sum of the densities
 of its children is highest for the element that holds the article. From there the choice moves
 up while the parent is about as dense and denser than the whole page, so that an article in
-several sections stays whole.
+several sections stays whole. What stands beside the chosen element, on the path up to the
+page's main element or its body, stays too unless it is mostly links or marked as something else:
+a headline, a short section or a table belongs to the article however thin it is.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,29 +26,45 @@ TOKEN = re.compile(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr br label".split())
-#: Elements that don't belong to the article, by tag, or by a whole name in their role, class or id.
+#: Elements that don't belong to the article, by tag, or by the first or last word of a name in their role, class or id.
 OTHER_TAGS = frozenset("head title nav header footer aside button select dialog menu".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
-    "cookie-banner cookie-consent cookie-notice cookies consent disqus footer header login masthead menu nav navbar navigation newsletter notice popup promo related "
-    "related-posts replies search share sharing sidebar site-footer site-header social sponsor sponsored subscribe toolbar "
-    "widget".split())
+    "cookies consent disqus footer gdpr header login masthead menu nav navbar navigation newsletter notice popup promo "
+    "related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: A discussion stays out even where it is longer than the article.
 DISCUSSION = frozenset("comment comments disqus replies".split())
+#: First words of names that tell what an element has around or in it ("has-sidebar"), not what it is.
+STATES = frozenset("has hide is no show with without".split())
+#: First words of names for parts of the article; its header holds the headline.
+OWN = frozenset("article content entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(("html", "body", "main", "article"))
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+WORD_EDGE = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 #: A parent at least this dense, against the chosen element, is still article.
 ALIKE = 0.5
 
 
+@lru_cache(4096)
+def _kinds(names: str) -> frozenset[str]:
+    """What the names of a role, class or id say about an element: "cookie-bar" is about cookies."""
+    kinds = set()
+    for name in names.split():
+        words = [word.lower() for word in WORD_EDGE.split(name) if word]
+        if words and words[0] not in STATES:
+            kinds |= {words[0], words[-1]} - ({"header"} if words[0] in OWN else set())
+    return frozenset(kinds)
+
+
 def _is_other(tag: str, rest: str, large: bool, in_form: bool) -> bool:
     """Whether an element is left out; a ``large`` one holds most of the page's text outside links."""
     if tag in ARTICLE:
         return False
     if tag in OTHER_TAGS or tag == "label" and in_form:
         return True
-    names = frozenset(" ".join("".join(m) for m in MARKS.findall(rest)).lower().split()) if "=" in rest else frozenset()
-    return not (DISCUSSION if large else OTHER_NAMES).isdisjoint(names) or tag == "form" and not large
+    kinds = _kinds(" ".join("".join(m) for m in MARKS.findall(rest))) if "=" in rest else frozenset()
+    return not (DISCUSSION if large else OTHER_NAMES).isdisjoint(kinds) or tag == "form" and not large
 
 
 def main_text(page: str | None, large: frozenset[int] = frozenset()) -> str:
@@ -131,11 +150,36 @@ def main_text(page: str | None, large: frozenset[int] = frozenset()) -> str:
         if node:
             sums[parents[node]] += density[node]
             chars[parents[node]] += chars[node]
+            links[parents[node]] += links[node]
             tags[parents[node]] += tags[node]
-    best = max(range(len(parents)), key=sums.__getitem__)
-    while best and density[parents[best]] >= max(ALIKE * density[best], all_chars / all_tags):
+    frame = next((node for name in ("main", "article") for node in range(len(parents))
+                  if names[node] == name and 2 * chars[node] > chars[0]), 0)
+    framed = [node == frame for node in range(len(parents))]
+    for node in range(frame + 1, len(parents)):
+        framed[node] = framed[parents[node]]
+    best = max((node for node in range(len(parents)) if framed[node]), key=sums.__getitem__)
+    while best != frame and density[parents[best]] >= max(ALIKE * density[best], all_chars / all_tags):
         best = parents[best]
-    blocks = "".join("\0" if text is None else text.replace("\0", "") for _, text in parts[begins[best]:ends[best]]).split("\0")
+
+    above, node = set(), best
+    while node != frame:
+        node = parents[node]
+        above.add(node)
+    loose = {node: [own[node], 0] for node in above}  # characters outside and inside links, of text in no block of its own
+    for node in range(frame + 1, len(parents)):
+        if parents[node] in above and names[node] in INLINE:
+            loose[parents[node]][0] += chars[node]
+            loose[parents[node]][1] += links[node]
+    linked = {node for node, (plain, in_links) in loose.items() if in_links > plain}
+    dropped = [False] * len(parents)
+    for node in range(frame + 1, len(parents)):
+        parent = parents[node]
+        dropped[node] = dropped[parent]
+        if parent in above and node != best and node not in above:
+            dropped[node] = parent in linked if names[node] in INLINE else (
+                names[node] == "article" or links[node] > chars[node] and names[node] not in HEADINGS)
+    blocks = "".join("\0" if text is None else text.replace("\0", "") for node, text in parts[begins[frame]:ends[frame]]
+                     if text is None or not dropped[node] and node not in linked).split("\0")
     return "\n".join(filter(None, (" ".join(b.split()) for b in blocks)))
 
 

@@ -61,6 +61,23 @@ def test_wrappers_with_the_text_are_kept(page, text):
     assert main_text(page) == text
 
 
+LONG = "A long paragraph of the article, with many more words than all others. " * 5
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body><div><p>{0}</p></div><div><p>Short end.</p></div></body>", "{0}\nShort end."),
+    ("<main><h1>Title</h1><div>{0}</div><div>Short end.</div><table><tr><td>1<td>2</table></main>", "Title\n{0}\nShort end.\n1\n2"),
+    ("<article><h1><a href=/>Title</a></h1><p>By A. Writer</p><div><p>{0}</p><p>More of it.</p></div></article>",
+     "Title\nBy A. Writer\n{0}\nMore of it."),
+    ("<body><div><a href=/>Home</a> | <a href=/a>About</a><div><p>{0}</p></div></div><ul><li><a href=/b>Other</a></ul></body>", "{0}"),
+    ("<body><div>We changed our terms.</div><article><p>{0}</p></article><div>All rights reserved.</div></body>", "{0}"),
+    ("<body><div class='cookie-bar'>We use cookies.</div><p>{0}</p><div class='footer-links'>Imprint</div><div id=leftSidebar>Tip</div></body>", "{0}"),
+    ("<body><div class='post-header'>Title</div><p>{0}</p><div class='no-ads'>End.</div></body>", "Title\n{0}\nEnd."),
+])
+def test_thin_parts_of_the_article_are_kept(page, text):
+    assert main_text(page.format(LONG)) == text.format(LONG.strip())
+
+
 def test_very_long_and_broken_pages(spark):
     assert main_text("<b" * 50_000) is not None
     assert len(main_text("<p>word word</p>" * 20_000)) == 20_000 * 10 - 1
