@@ -109,6 +109,28 @@ def test_partition_in_spark_keeps_equal_values_together(spark):
     assert groups == [0, 0, 0, 0, 1, 1, 1, 2]
 
 
+@pytest.mark.parametrize("draw", ["normal", "lognormal", "lumps"])
+def test_partition_over_ranges_is_the_exact_one(spark, draw):
+    rng = np.random.default_rng(5)
+    values = {
+        "normal": rng.normal(size=20_000),
+        "lognormal": rng.lognormal(0, 3, 20_000),
+        "lumps": np.concatenate([rng.integers(0, 50, 10_000), 1e4 + rng.random(10_000)]),
+    }[draw]
+    x, w = np.unique(values, return_counts=True)
+    wcss, starts = K1.optimal_partition(x, w, 7)
+    fits = K1.fit_partitions(_col(spark, values), ["x"], range(1, 8), listed=500).collect()
+    assert len(fits) == 7
+    for r in fits:
+        # cumulated squares round relative to the total
+        assert r["wcss"] == pytest.approx(wcss[r["k"] - 1], rel=1e-9, abs=1e-13 * wcss[0])
+        assert r["bounds"] == [x[s - 1] for s in starts[r["k"] - 1][1:]]
+
+
+def test_partition_of_an_empty_table(spark):
+    assert K1.fit_partitions(_col(spark, [1]).limit(0), ["x"], [2]).count() == 0
+
+
 def test_box_cox_lambda_maximises_likelihood(spark):
     rng = np.random.default_rng(1)
     values = np.exp(rng.normal(size=400))
