@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollpulse.llm.common import Numbering, map_batches, parts, table
+from pollpulse.llm.common import Numbering, map_batches, parts, release_memory, table
 
 #: Runs of letters, and of numeric signs like ½, which regular expressions count among letters.
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -229,7 +229,9 @@ def with_language(docs: DataFrame, model: LanguageModel, name: str, switch: floa
 
     @F.arrow_udf("string")
     def language(texts: pa.Array) -> pa.Array:
-        return pa.array(identified(texts.to_pylist())["lang"], pa.string())
+        found = pa.array(identified(texts.to_pylist())["lang"], pa.string())
+        release_memory()
+        return found
 
     # else the plan would call it once for each use of the new column
     return docs.withColumn(name, language.asNondeterministic()("text"))
