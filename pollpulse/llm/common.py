@@ -36,15 +36,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: The C library's call to give free memory back to the system, where it has one.
-TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
-
-
 def release_memory() -> None:
     """Give back what Arrow and the C library keep for later: Spark uses its Python processes again for other tasks."""
     pa.default_memory_pool().release_unused()
-    if TRIM:
-        TRIM(0)
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
 
 
 def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, Iterable]],
