@@ -1,14 +1,17 @@
 """Search of texts for licence notices, with their spans and how much of each notice is there.
 
-An index leads from triples of neighbouring words to the notices and places that have them. Runs
-of matching triples that follow each other in the text and in the notice are chained, so a notice
-is found whole where words were added, left out or changed, and in part where it was cut off.
+Fingerprints are triples of neighbouring words. An inverted index holds a winnowed part of those of
+each notice: at least one of every few neighbours, the rarest first. Fingerprints that a text and a
+notice share pick the places to compare, and an alignment in a narrow band around them counts the
+words that match in order. Aligned parts that follow each other in text and notice are joined, so a
+notice is found whole where words were added, left out or changed, and in part where it was cut off.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,33 +22,62 @@ from pollpulse.llm.common import map_batches, parts, table
 from pollpulse.llm.license_texts import LICENSE_TEXTS
 
 WORD = re.compile(r"[^\W_]+")
-#: Neighbouring words that are looked up together.
+#: Neighbouring words in a fingerprint.
 GRAM = 3
-#: Words next to a run that are compared one by one.
-NEAR = 8
-#: Matched words that a skipped word costs when runs are chained.
-SKIP = 0.1
-#: Runs before a run that it can be chained to.
-LOOK_BACK = 200
+#: Neighbouring fingerprints of long notices of which at least one is indexed.
+WINDOW = 4
+#: Words that may be added or left out within one alignment of a long notice.
+DRIFT = 32
+#: Words by which a band is wider than its fingerprints on either side.
+MARGIN = 8
+#: Notice words that are aligned before the first and after the last fingerprint.
+REACH = 32
+#: Skipped words, in text or notice, that cost as much as a matching word gains.
+SKIPS = 10
 #: Matched words that make a find of any coverage.
 PARTIAL = 40
+#: Alignments that are worked out together.
+TOGETHER = 1000
+
+
+def folded(text: str | None) -> str:
+    """Lower case at the same length: only the dotted capital I would grow."""
+    return (text or "").replace("\u0130", "I").lower()
+
+
+def winnow(codes: np.ndarray) -> np.ndarray:
+    """Places of the fingerprints to index: the rarest of every window, then the one with the lowest hash."""
+    _, inverse, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    hashes = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rank = np.empty(len(codes), np.int64)
+    rank[np.lexsort((hashes, counts[inverse]))] = np.arange(len(codes))
+    window = min(WINDOW, 1 + len(codes) // 12)
+    lowest = np.lib.stride_tricks.sliding_window_view(rank, window).argmin(axis=1)
+    return np.unique(lowest + np.arange(len(lowest)))
 
 
 @dataclass
 class NoticeIndex:
-    """Triples of word numbers in ascending order, each with a notice and the place in it."""
+    """Fingerprints in ascending order, each with a notice and the place in it."""
 
     notices: dict[str, str]
     numbers: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.names = list(self.notices)
-        self.words = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.lower())] for text in self.notices.values()]
-        codes = [self.codes(np.array(words, np.int64)) for words in self.words]
-        order = np.argsort(np.concatenate(codes), kind="stable")
-        self.known = np.concatenate(codes)[order]
-        self.owner = np.repeat(np.arange(len(codes)), list(map(len, codes)))[order]
-        self.place = np.concatenate([np.arange(len(own)) for own in codes])[order]
+        split = {name: WORD.findall(folded(text)) for name, text in self.notices.items()}
+        split = {name: words for name, words in split.items() if len(words) >= GRAM}
+        self.names = list(split)
+        numbered = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64) for words in split.values()]
+        self.words = np.concatenate([*numbered, np.zeros(1, np.int64)])
+        self.sizes = np.array([len(words) for words in numbered], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        codes = [self.codes(words) for words in numbered]
+        places = [winnow(own) for own in codes]
+        known = np.concatenate([own[place] for own, place in zip(codes, places)] or [np.zeros(0, np.int64)])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.owner = np.repeat(np.arange(len(codes)), [len(place) for place in places])[order]
+        self.place = np.concatenate([*places, np.zeros(0, np.int64)])[order].astype(np.int64)
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """A number for each triple of neighbouring words."""
@@ -53,84 +85,126 @@ class NoticeIndex:
         return (words[:-2] * size + words[1:-1]) * size + words[2:]
 
 
-def common_words(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, with a bit per word of ``a``."""
-    places: dict[int, int] = {}
-    for i, word in enumerate(a):
-        places[word] = places.get(word, 0) | 1 << i
-    full = left = (1 << len(a)) - 1
-    for word in b:
-        both = left & places.get(word, 0)
-        left = (left + both | left - both) & full
-    return len(a) - left.bit_count()
+@dataclass
+class Places:
+    """Pairs of a stretch of a notice and a band of text places, an array entry for each."""
+
+    notice: np.ndarray
+    begin: np.ndarray  #: first word of the notice's stretch
+    end: np.ndarray
+    shift: np.ndarray  #: text place less notice place at the band's left edge
+    width: np.ndarray
+    text: np.ndarray
+
+
+def shared_places(index: NoticeIndex, words: np.ndarray, ends: np.ndarray, needed: np.ndarray) -> Places:
+    """Where texts share enough different fingerprints with a notice.
+
+    ``words`` holds the words of all texts, which end at ``ends``. Bands overlap by half, so
+    every path that drifts by no more than half a band lies whole in one of them.
+    """
+    at = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
+    text = np.searchsorted(ends, at, "right")
+    inside = at + GRAM <= ends[text]
+    at, text = at[inside], text[inside]
+    codes = index.codes(words)[at]
+    low, high = np.searchsorted(index.known, codes), np.searchsorted(index.known, codes, "right")
+    n = high - low
+    entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    at, text, notice, place = np.repeat(at, n), np.repeat(text, n), index.owner[entry], index.place[entry]
+    drift = np.clip(index.sizes // 4, 1, DRIFT)[notice]
+    band = (at - place) // drift
+    band, text, notice, place, drift, code = (np.concatenate(two) for two in (
+        (band, band - 1), (text, text), (notice, notice), (place, place), (drift, drift), (index.known[entry], index.known[entry])))
+    order = np.lexsort((place, band, notice, text))
+    band, text, notice, place, drift, code = (x[order] for x in (band, text, notice, place, drift, code))
+    new = np.ones(len(band), bool)
+    new[1:] = (np.diff(band) != 0) | (np.diff(text) != 0) | (np.diff(notice) != 0) | (np.diff(place) > 2 * REACH)
+    group = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
+    last = np.r_[first[1:], len(band)] - 1 if len(first) else first
+    order = np.lexsort((code, group))
+    other = np.ones(len(band), bool)
+    other[1:] = (np.diff(code[order]) != 0) | (np.diff(group[order]) != 0)
+    different = np.bincount(group[order][other], minlength=len(first))
+    enough = different >= np.maximum(1, needed[notice[first]] // 10)
+    first, last = first[enough], last[enough]
+    sizes = index.sizes[notice[first]]
+    return Places(notice[first], np.maximum(place[first] - REACH, 0), np.minimum(place[last] + GRAM + REACH, sizes),
+                  band[first] * drift[first] - MARGIN, 2 * drift[first] + 2 * MARGIN, text[first])
+
+
+def align(index: NoticeIndex, words: np.ndarray, ends: np.ndarray, places: Places, chosen: np.ndarray) -> np.ndarray:
+    """Best local alignment of each chosen pair: matching words, first and last text word, first and last notice word.
+
+    A cell holds the score of the best alignment up to it, and in its lower bits where that one
+    began. Scores count matching words less a little for each skipped one. Matches near the middle
+    of the band count for slightly more, which decides between equal copies side by side.
+    """
+    start_bits, near_bits = 24, 14
+    skip = 1 << (start_bits + near_bits)
+    begin, width, shift = places.begin[chosen], places.width[chosen, None], places.shift[chosen, None]
+    rows = places.end[chosen] - begin
+    notice = index.begins[places.notice[chosen]] + begin
+    text_end = ends[places.text[chosen], None]
+    text_begin = np.r_[0, ends][places.text[chosen], None]
+    across = np.arange(int(width.max()))
+    gain = SKIPS * skip + (((across >= MARGIN) & (across < width - MARGIN)).astype(np.int64) << start_bits)
+    before = np.zeros((len(chosen), len(across) + 1), np.int64)
+    best, best_row, best_column = (np.zeros(len(chosen), np.int64) for _ in range(3))
+    for row in range(int(rows.max())):
+        at = begin[:, None] + row + shift + across
+        open_ = (at >= text_begin) & (at < text_end) & (across < width) & (row < rows)[:, None]
+        own = index.words[np.minimum(notice + row, len(index.words) - 1)]
+        match = open_ & (words[np.clip(at, 0, len(words) - 1)] == own[:, None])
+        value = np.where(match, np.maximum(before[:, :-1], row << 7 | across) + gain, 0)
+        value = np.maximum(value, before[:, 1:] - skip) + across * skip
+        value = np.maximum.accumulate(value, axis=1) - across * skip
+        before[:, :-1] = value
+        column = value.argmax(axis=1)
+        top = value[np.arange(len(chosen)), column]
+        better = top > best
+        best[better], best_row[better], best_column[better] = top[better], row, column[better]
+    first_row, first_column = (best & (1 << start_bits) - 1) >> 7, best & 127
+    text_first = begin + first_row + shift[:, 0] + first_column
+    text_last = begin + best_row + shift[:, 0] + best_column
+    spanned = text_last - text_first + best_row - first_row + 2
+    matches = ((best >> (start_bits + near_bits)) + spanned) // (SKIPS + 2)
+    return np.stack([matches, text_first, text_last, begin + first_row, begin + best_row], axis=1)
 
 
-def matching_runs(at: np.ndarray, place: np.ndarray) -> list[tuple[int, int, int]]:
-    """Runs of matching words (first in the text, first in the notice, length) from matching triples.
+def join_parts(aligned: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Aligned parts of one notice of ``size`` words in one text, alone and joined to those that they continue.
 
-    Runs whose words all belong to longer runs are left out.
+    Returns matching words, first and last text word. A longer gap than is searched costs more than any part gains.
     """
-    order = np.lexsort((at, at - place))
-    at, place = at[order], place[order]
-    begins = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(place) != 1)])
-    sizes = np.diff(np.r_[begins, len(at)]) + GRAM - 1
-    longest = np.zeros(int(at.max() - at.min()) + GRAM, np.int64)
-    runs = []
-    for i in np.argsort(-sizes, kind="stable").tolist():
-        first, size = int(at[begins[i]]), int(sizes[i])
-        own = longest[first - at.min():][:size]
-        if own.min() <= size:
-            np.maximum(own, size, out=own)
-            runs.append((first, int(place[begins[i]]), size))
-    return sorted(runs)
-
-
-def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
-    """Runs that follow each other in text and notice, cut where they overlap; each run is in one chain at most."""
-    scores, before = [], []
-    for j, (first, place, size) in enumerate(runs):
-        best = (float(size), -1, 0)
-        for i in range(max(0, j - LOOK_BACK), j):
-            a, b = runs[i][0] + runs[i][2], runs[i][1] + runs[i][2]
-            cut = max(0, a - first, b - place)
-            if cut < size:
-                score = scores[i] + size - cut - SKIP * max(first + cut - a, place + cut - b)
-                best = max(best, (score, i, cut))
-        scores.append(best[0])
-        before.append(best[1:])
-    made, used = [], set()
-    for j in sorted(range(len(runs)), key=lambda j: -scores[j]):
-        chain = []
-        while j >= 0 and j not in used:
-            used.add(j)
-            (first, place, size), (i, cut) = runs[j], before[j]
-            if i in used:
-                cut = 0
-            chain.append((first + cut, place + cut, size - cut))
-            j = i
-        if chain:
-            made.append(chain[::-1])
+    aligned = np.unique(aligned, axis=0)
+    aligned = aligned[np.argsort(aligned[:, 1], kind="stable")]
+    matches, first, last, begin, end = aligned.T
+    made = [(int(m), int(a), int(b)) for m, a, b in zip(matches, first, last)]
+    total, score, start = matches.copy(), matches.astype(float), first.copy()
+    longest = int((last - first).max()) + 1
+    low = np.searchsorted(first, first - longest - SKIPS * size)
+    for j in range(1, len(aligned)):
+        i = slice(int(low[j]), j)
+        both = np.maximum(0, np.maximum(last[i] + 1 - first[j], end[i] + 1 - begin[j]))
+        gaps = np.maximum(0, first[j] - last[i] - 1) + np.maximum(0, begin[j] - end[i] - 1)
+        joined = np.where(both < matches[j], score[i] + matches[j] - both - gaps / SKIPS, 0)
+        if len(joined) and joined.max() > max(score[j], score[i][joined.argmax()]):
+            k = int(joined.argmax())
+            score[j], total[j], start[j] = joined[k], total[i][k] + matches[j] - both[k], start[i][k]
+            made.append((int(total[j]), int(start[j]), int(last[j])))
     return made
 
 
-def measure_chain(chain: list[tuple[int, int, int]], notice: list[int], text: list[int]) -> tuple[int, int, int]:
-    """Notice words matched in order, and the first and last text word matched."""
-    matches = sum(size for _, _, size in chain)
-    for (a, b, size), (first, place, _) in itertools.pairwise(chain):
-        gaps = text[a + size:first], notice[b + size:place]
-        matches += common_words(*[gap if len(gap) <= 2 * NEAR else gap[:NEAR] + gap[-NEAR:] for gap in gaps])
-    (first, place, _), (a, b, size) = chain[0], chain[-1]
-    last = a + size - 1
-    head, tail = notice[max(0, place - NEAR):place], notice[b + size:b + size + NEAR]
-    own = text[max(0, first - NEAR):first]
-    if more := common_words(head, own):
-        matches += more
-        first -= next(n for n in range(1, len(own) + 1) if common_words(head, own[-n:]) == more)
-    own = text[last + 1:last + 1 + NEAR]
-    if more := common_words(tail, own):
-        matches += more
-        last += next(n for n in range(1, len(own) + 1) if common_words(tail, own[:n]) == more)
-    return matches, first, last
+def without_overlaps(finds: set[tuple]) -> list[tuple]:
+    """Finds (matching words, share, name, first, last) in text order; the greatest of those that overlap stays."""
+    kept: list[tuple] = []
+    for find in sorted(finds, reverse=True):
+        i = bisect_left(kept, find[3], key=lambda k: k[4])
+        if i == len(kept) or kept[i][3] > find[4]:
+            kept.insert(i, find)
+    return kept
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = 0.8, partial: int = PARTIAL) -> DataFrame:
@@ -139,10 +213,11 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverag
     Each has its name, its begin and end in code points, and the share of its words matched in
     order. That share is at least ``coverage``, or at least ``partial`` words match. Of overlapping
     finds the one with more words stays, then the one with the higher share. Null and empty texts
-    have none.
+    have none. Repeated rows are searched each by itself, and an empty table gives an empty one.
+    Notices of fewer than three words are never found.
     """
-    index = NoticeIndex(notices or LICENSE_TEXTS)
-    needed = np.array([min(coverage * len(words), partial) for words in index.words])
+    index = NoticeIndex(LICENSE_TEXTS if notices is None else notices)
+    needed = np.minimum(coverage * index.sizes, partial)
 
     def searched(columns: dict[str, list]) -> dict[str, list]:
         found = [own for part in parts(columns["text"]) for own in search(columns["text"][part])]
@@ -150,45 +225,33 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, coverag
 
     def search(texts: list[str | None]) -> list[list[dict]]:
         found: list[list[dict]] = [[] for _ in texts]
-        split = [WORD.findall((text or "").lower()) for text in texts]
-        sizes = np.array([len(own) for own in split], np.int64)
-        words = np.fromiter(map(index.numbers.get, itertools.chain.from_iterable(split), itertools.repeat(0)), np.int64, int(sizes.sum()))
-        if len(words) < GRAM or not len(index.known):
+        split = [WORD.findall(folded(text)) for text in texts]
+        ends = np.cumsum([len(own) for own in split])
+        words = np.fromiter(map(index.numbers.get, itertools.chain.from_iterable(split), itertools.repeat(0)), np.int64, int(ends[-1]))
+        del split
+        if len(words) < GRAM:
             return found
-        hits = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
-        ends = np.cumsum(sizes)
-        owners = np.searchsorted(ends, hits, "right")
-        inside = hits + GRAM <= ends[owners]
-        hits, owners = hits[inside], owners[inside]
-        codes = index.codes(words)[hits]
-        low, high = np.searchsorted(index.known, codes), np.searchsorted(index.known, codes, "right")
-        hits, owners, low, high = (x[high > low] for x in (hits, owners, low, high))
-        edges = np.flatnonzero(np.r_[True, np.diff(owners) > 0, True]) if len(hits) else np.zeros(1, np.int64)
+        places = shared_places(index, words, ends, needed)
+        order = np.argsort(places.end - places.begin, kind="stable")
+        if not len(order):
+            return found
+        aligned = np.empty((len(order), 5), np.int64)
+        for at in range(0, len(order), TOGETHER):
+            chosen = order[at:at + TOGETHER]
+            aligned[chosen] = align(index, words, ends, places, chosen)
+        finds: dict[int, set] = {}
+        edges = np.flatnonzero(np.r_[True, (np.diff(places.text) != 0) | (np.diff(places.notice) != 0), True])
         for a, b in itertools.pairwise(edges.tolist()):
-            i, n = int(owners[a]), high[a:b] - low[a:b]
-            begin = int(ends[i] - sizes[i])
-            entries = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found[i] = best(texts[i], words[begin:ends[i]], np.repeat(hits[a:b] - begin, n), index.owner[entries], index.place[entries])
-        return found
-
-    def best(text: str, words: np.ndarray, at: np.ndarray, owner: np.ndarray, place: np.ndarray) -> list[dict]:
-        finds, own = set(), None
-        # Even with every fifth word changed, a fifth of the words begin a matching triple.
-        for k in np.flatnonzero(5 * np.bincount(owner, minlength=len(needed)) >= needed).tolist():
-            own = own or words.tolist()
-            for chain in chains(matching_runs(at[owner == k], place[owner == k])):
-                matches, first, last = measure_chain(chain, index.words[k], own)
+            i, k = int(places.text[a]), int(places.notice[a])
+            for matches, first, last in join_parts(aligned[a:b], int(index.sizes[k])):
                 if matches >= needed[k]:
-                    finds.add((matches, matches / len(index.words[k]), index.names[k], first, last))
-        kept: list[tuple] = []
-        for find in sorted(finds, reverse=True):
-            if all(find[4] < k[3] or find[3] > k[4] for k in kept):
-                kept.append(find)
-        if not kept:
-            return []
-        places = [m.span() for m in WORD.finditer(text)]
-        return [{"name": name, "begin": places[first][0], "end": places[last][1], "coverage": share}
-                for _, share, name, first, last in sorted(kept, key=lambda k: k[3])]
+                    finds.setdefault(i, set()).add((matches, matches / int(index.sizes[k]), index.names[k], first, last))
+        for i, own in finds.items():
+            begin = int(ends[i - 1]) if i else 0
+            spans = [m.span() for m in WORD.finditer(folded(texts[i]))]
+            found[i] = [{"name": name, "begin": spans[first - begin][0], "end": spans[last - begin][1], "coverage": share}
+                        for _, share, name, first, last in without_overlaps(own)]
+        return found
 
     return map_batches(docs.select("doc_id", "text"), searched,
                        "doc_id long, found array<struct<name: string, begin: int, end: int, coverage: double>>")
