@@ -3,61 +3,26 @@
 Every class is grown to the size of the largest by synthetic rows, each on the segment
 between a real row and one of its ``k`` nearest same-class rows (Euclidean).
 
-* Nearest neighbours are exact: each class is reduced to distinct vectors with their
-  multiplicity (copies of a vector are its nearest neighbours at distance 0); a class's
-  distinct vectors, checked against ``MAX_CLASS_VECTORS``, are broadcast and every partition
-  finds its own rows' neighbours in NumPy blocks, keeping only the ``k`` best per row.
-* Synthetic row i of a class takes base row ``h(i) mod size`` (rows numbered by sample key
-  with a distributed rank), neighbour ``h'(i) mod k`` and gap ``u(i)`` in [0, 1), all from
-  seeded hashes, so the output does not depend on partitioning.
+Synthetic row i of a class takes base row ``h(i) mod size`` (rows numbered by sample key
+with a distributed rank), neighbour ``h'(i) mod k`` and gap ``u(i)`` in [0, 1), all from
+seeded hashes, so the output does not depend on partitioning. Neighbours are exact and are
+looked for only where a base row was drawn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollpulse.operators.neighbours import nearest_neighbours
 from pollpulse.operators.sampling import global_rank, sample_key
 from pollpulse.session import cut_lineage
 
-# Largest number of distinct vectors of one class whose exact neighbours are computed
-# against a broadcast copy.
-MAX_CLASS_VECTORS = 200_000
-
-
-def _knn_rows(points: np.ndarray, weights: np.ndarray, k: int, cols: Sequence[str]):
-    chunk = max(1, 2_000_000 // max(1, len(points)))
-
-    def run(batches):
-        for pdf in batches:
-            x = pdf[list(cols)].to_numpy(dtype=float)
-            out = []
-            for s in range(0, len(x), chunk):
-                xb = x[s:s + chunk]
-                d2 = np.zeros((len(xb), len(points)))
-                for j in range(points.shape[1]):
-                    diff = xb[:, j][:, None] - points[:, j][None, :]
-                    d2 += diff * diff
-                order = np.argsort(d2, axis=1, kind="stable")
-                for r in range(len(xb)):
-                    picked = []
-                    self_skipped = False
-                    for idx in order[r]:
-                        copies = int(weights[idx])
-                        if not self_skipped and d2[r, idx] == 0.0 and np.array_equal(points[idx], xb[r]):
-                            copies -= 1
-                            self_skipped = True
-                        picked.extend([idx] * max(copies, 0))
-                        if len(picked) >= k:
-                            break
-                    out.append([points[i].tolist() for i in picked[:k]])
-            yield pd.DataFrame({"_row": pdf["_row"].to_numpy(), "neighbours": out})
-
-    return run
+#: Parts into which the draws of one vector are split when they meet its neighbours.
+SALTS = 16
 
 
 def smote(train: DataFrame, cols: Sequence[str], label: str = "label", k: int = 5, seed: int = 42,
@@ -67,54 +32,31 @@ def smote(train: DataFrame, cols: Sequence[str], label: str = "label", k: int =
     spark = train.sparkSession
     real = train.select(key, F.col(label).alias("label"), *[F.col(c).cast("double").alias(c) for c in cols])
     sizes = {r["label"]: r["count"] for r in real.groupBy("label").count().collect()}
-    if not sizes:
-        return real.withColumn("synthetic", F.lit(False))
-    target = max(sizes.values())
-    keyed = real.withColumn("_k", sample_key(F.col(key), seed))
-    numbered = cut_lineage(global_rank(keyed, "_k", ["label"], out="_row"))
-    parts = []
-    for cls, size in sizes.items():
-        need = target - size
-        if need <= 0:
-            continue
-        members = numbered.filter(F.col("label") == cls)
-        vc = members.groupBy(*cols).agg(F.count("*").alias("_w"))
-        if vc.count() > MAX_CLASS_VECTORS:
-            raise ValueError(f"class {cls} has more than {MAX_CLASS_VECTORS} distinct vectors")
-        local = vc.toPandas()
-        pts = local[cols].to_numpy(dtype=float)
-        bc = spark.sparkContext.broadcast((pts, local["_w"].to_numpy()))
-        kk = min(k, size - 1)
-
-        def neighbours(batches, kk=kk, bc=bc):
-            p, w = bc.value
-            if kk <= 0:
-                for pdf in batches:
-                    yield pd.DataFrame({"_row": pdf["_row"].to_numpy(),
-                                        "neighbours": [[] for _ in range(len(pdf))]})
-                return
-            yield from _knn_rows(p, w, kk, cols)(batches)
-
-        nn = members.select("_row", *cols).mapInPandas(
-            neighbours, "_row bigint, neighbours array<array<double>>")
-        base = members.join(nn, "_row")
-        draws = spark.range(need).select(
-            F.col("id").alias("_i"),
-            F.pmod(F.xxhash64(F.lit(seed), F.lit(int(cls)), F.col("id")), F.lit(size)).alias("_row"),
-            F.pmod(F.xxhash64(F.lit(seed + 1), F.lit(int(cls)), F.col("id")), F.lit(max(kk, 1))).alias("_nb"),
-            (F.pmod(F.xxhash64(F.lit(seed + 2), F.lit(int(cls)), F.col("id")), F.lit(1 << 30))
-             / float(1 << 30)).alias("_gap"),
-        )
-        joined = draws.join(base, "_row")
-        nb = F.when(F.size("neighbours") > 0, F.element_at("neighbours", (F.col("_nb") + 1).cast("int")))
-        synth = joined.select(
-            F.lit(None).cast("bigint").alias(key), F.lit(cls).alias("label"),
-            *[F.when(nb.isNull(), F.col(c)).otherwise(
-                F.col(c) + F.col("_gap") * (F.element_at(nb, j + 1) - F.col(c))).alias(c)
-              for j, c in enumerate(cols)],
-        )
-        parts.append(synth)
-    out = real.select(key, "label", F.lit(False).alias("synthetic"), *cols)
-    for p in parts:
-        out = out.unionByName(p.select(key, "label", F.lit(True).alias("synthetic"), *cols))
-    return out
+    target = max(sizes.values(), default=0)
+    rows = real.select(key, "label", F.lit(False).alias("synthetic"), *cols)
+    short = {cls: size for cls, size in sizes.items() if size < target}
+    if not short:
+        return rows
+
+    def draws(cls: int, size: int) -> DataFrame:
+        def drawn(offset: int, below: int):
+            return F.pmod(F.xxhash64(F.lit(seed + offset), F.lit(int(cls)), F.col("id")), F.lit(below))
+
+        return spark.range(target - size).select(
+            F.lit(int(cls)).alias("group"), drawn(0, size).alias("_row"), drawn(1, max(min(k, size - 1), 1)).alias("_nb"),
+            (drawn(2, 1 << 30) / float(1 << 30)).alias("_gap"), F.pmod("id", F.lit(SALTS)).alias("_salt"))
+
+    keyed = real.filter(F.col("label").isin(list(short))).withColumn("_k", sample_key(F.col(key), seed))
+    numbered = cut_lineage(global_rank(keyed, "_k", ["label"], out="_row").select(
+        F.col("label").cast("int").alias("group"), "_row", F.array(*cols).alias("vector")))
+    base = cut_lineage(reduce(DataFrame.unionByName, [draws(*one) for one in short.items()]).join(numbered, ["group", "_row"]))
+    asked = base.select("group", "vector", F.lit(True).alias("asked"), F.lit(0).alias("copies"))
+    vectors = cut_lineage(numbered.select("group", "vector", F.lit(False).alias("asked"), F.lit(1).alias("copies")).unionByName(asked)
+                          .groupBy("group", "vector").agg(F.sum("copies").alias("copies"), F.max("asked").alias("asked")))
+    near = nearest_neighbours(vectors, k).withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])))
+    other = F.coalesce(F.get("neighbours", F.col("_nb").cast("int")), "vector")
+    made = base.join(near, ["group", "vector", "_salt"]).select(
+        F.lit(None).cast(real.schema[key].dataType).alias(key), F.col("group").cast(real.schema["label"].dataType).alias("label"),
+        F.lit(True).alias("synthetic"),
+        *[(F.col("vector")[i] + F.col("_gap") * (other[i] - F.col("vector")[i])).alias(c) for i, c in enumerate(cols)])
+    return rows.unionByName(made)
