@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from pollpulse.functions import scalars as S
 
@@ -35,6 +36,12 @@ BEHAVIOUR_COLUMNS = (
 PTF_COLUMNS = ("total_using_days", "point_sum", "request_count")
 
 
+def select_matching(df: DataFrame, numeric: bool = False, exclude: Sequence[str] = ()) -> DataFrame:
+    """Columns of ``df``, only numeric ones if asked for, without those whose name holds a part in ``exclude``."""
+    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields
+                       if (isinstance(f.dataType, NumericType) or not numeric) and not any(part in f.name for part in exclude)])
+
+
 def merge_user_parts(parts: Sequence[DataFrame], columns: Sequence[str], require: str | None = None,
                      key: str = "user_id") -> DataFrame:
     """Outer-join keyed tables (at most one row per key each) by union and one aggregate.

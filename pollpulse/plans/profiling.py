@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollpulse.operators import profiling as P
-from pollpulse.operators.features import BEHAVIOUR_COLUMNS
+from pollpulse.operators.features import BEHAVIOUR_COLUMNS, select_matching
 from pollpulse.plans.features import BEHAVIOUR_CTES, compute_behaviour_features
 from pollpulse.sources.raw import RAW_TABLES, read_raw
 
@@ -37,12 +37,14 @@ def product_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary statistics of each behaviour feature with exact quartiles."""
-    return P.describe(compute_behaviour_features(spark, source_dir), BEHAVIOUR_COLUMNS)
+    features = select_matching(compute_behaviour_features(spark, source_dir), numeric=True, exclude=["user_id"])
+    return P.describe(features, features.columns)
 
 
 def feature_skewness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population and bias-corrected skewness of each behaviour feature."""
-    return P.skewness(compute_behaviour_features(spark, source_dir), BEHAVIOUR_COLUMNS)
+    features = select_matching(compute_behaviour_features(spark, source_dir), numeric=True, exclude=["user_id"])
+    return P.skewness(features, features.columns)
 
 
 def feature_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pollpulse.functions import scalars as S
 from pollpulse.operators import cleaning as CL
+from pollpulse.operators import features as FE
 from pollpulse.operators import profiling as P
 from pollpulse.sources.raw import read_csv_table
 from pollpulse.sources.sinks import write_mart_csv
@@ -90,3 +91,10 @@ def test_command_line_lists_jobs():
     for name in ("refresh_all_marts", "ptf_segmentation", "streaming_heart_sales", "shapiro_wilk_test"):
         assert name in found
     assert "activity_stream" not in found
+
+
+def test_columns_are_selected_by_type_and_name_part(spark):
+    df = spark.createDataFrame([(1, 2.0, 3.0, "x")], "user_id long, votes double, `votes.sqrt` double, gender string")
+    assert FE.select_matching(df, numeric=True, exclude=["sqrt"]).columns == ["user_id", "votes"]
+    assert FE.select_matching(df, exclude=["votes"]).columns == ["user_id", "gender"]
+    assert FE.select_matching(df).collect() == df.collect()
