@@ -2,9 +2,10 @@
 
 A passage repeats if a string of ``LENGTH`` bytes also starts in a document with a smaller id.
 The corpus is cut into packs of documents. Each pack gets an array of its suffixes, cut to that
-length and sorted by fingerprint. The arrays form a logarithmic family: an array joins the levels
-by merging with those of its own size, so that few levels hold all, and the suffixes of every
-pack are scanned against them for the smallest document that has the same.
+length and sorted by fingerprint; packs with few suffixes share one. The arrays form a logarithmic
+family: an array joins the levels by merging with those of its own size, so that few levels hold
+all, and the suffixes of every pack are scanned against them for the smallest document that has
+the same.
 
 Most suffixes occur once and need not be compared. So a first step looks only at anchors: in any
 ``LENGTH`` bytes, the ``ANCHOR`` bytes with the least hash. Equal strings have equal anchors,
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ PACK_BYTES = 3_000_000
 RANGE_BYTES = 6_000_000
 #: A range's suffixes are compared in this many shares, one after the other, to save memory.
 SHARES = 8
+#: Bytes that the runs of several packs must have together before they are sorted as one array.
+ARRAY_BYTES = 2_000_000
 #: Positions whose hashes are computed at a time, so that they stay in a processor's cache.
 BLOCK = 1 << 15
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -197,6 +200,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     release_memory()
 
 
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
+
+
 def _batch(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -210,27 +218,54 @@ def repeated_anchors(packs: DataFrame, ranges: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             _, _, _, anchors, edges = Pack(row).strings(ranges)
+            first = _firsts(anchors)
+            twice = np.diff(first, append=len(anchors)) > 1
+            anchors, edges = anchors[first], np.searchsorted(first, edges)
             rows = []
-            for part in range(ranges):
-                own, counts = np.unique(anchors[edges[part]:edges[part + 1]], return_counts=True)
-                if len(own):
-                    rows.append((part, row["pack"], _squeeze(np.diff(own, prepend=np.uint64(0))), _squeeze(np.packbits(counts > 1))))
+            for part in np.flatnonzero(np.diff(edges)).tolist():
+                own = slice(edges[part], edges[part + 1])
+                rows.append((part, row["pack"], _squeeze(np.diff(anchors[own], prepend=np.uint64(0))), _squeeze(np.packbits(twice[own]))))
             yield _batch(sent, rows)
 
     def look(group: pa.Table) -> pa.Table:
         own = [np.cumsum(_expand(x.as_py(), np.uint64), dtype=np.uint64) for x in group["anchors"]]
-        every = np.sort(np.concatenate(own))
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
-        rows = []
+        every = np.concatenate(own)
+        order = np.argsort(every)
+        same = every[order[1:]] == every[order[:-1]]
+        twice = np.zeros(len(every), bool)
+        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        rows, begin = [], 0
         for pack, part, anchors, again in zip(group["pack"].to_pylist(), group["part"].to_pylist(), own, group["again"], strict=True):
             marked = np.unpackbits(_expand(again.as_py(), np.uint8), count=len(anchors)).astype(bool)
-            rows.append((pack, part, _squeeze(np.packbits(marked | np.isin(anchors, twice, assume_unique=True)))))
+            rows.append((pack, part, _squeeze(np.packbits(marked | twice[begin:begin + len(anchors)]))))
+            begin += len(anchors)
         return pa.Table.from_batches([_batch(answer, rows)])
 
     return (packs.mapInArrow(send, "part int, pack long, anchors binary, again binary")
             .repartition(ranges, "part").groupBy("part").applyInArrow(look, "pack long, part int, again binary"))
 
 
+def suffix_arrays(counts_of: Sequence[np.ndarray], docs_of: Iterable[pa.Scalar], texts_of: Iterable[pa.Scalar],
+                  least: int = ARRAY_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per array: the sizes of its runs, their documents, all suffixes, and room for a mark on each.
+
+    Packs share an array until it has ``least`` bytes: the larger a corpus, the less of each pack
+    lies in one range, and an array for each would cost more than its suffixes.
+    """
+    joined, size = [], 0
+    for i, (counts, docs, texts) in enumerate(zip(counts_of, docs_of, texts_of, strict=True), 1):
+        joined.append((counts, _expand(docs.as_py(), np.int64), zstandard.decompress(texts.as_py())))
+        size += len(joined[-1][2])
+        if size < least and i < len(counts_of):
+            continue
+        counts, docs = (np.concatenate([x[c] for x in joined]) for c in (0, 1))
+        data = np.frombuffer(b"".join([*(x[2] for x in joined), bytes(8)]), np.uint8)
+        begins = np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1
+        at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        yield counts, docs, fingerprints(_eights(data), at), np.zeros(len(at), bool)
+        joined, size = [], 0
+
+
 def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFrame:
     """Per pack, the runs of string starts (``at``, and a bit for each start in ``hits``) that an
     earlier document has.
@@ -248,39 +283,37 @@ def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFra
         for row in _rows(batches):
             pack = Pack(row)
             eights, starts, counts, anchors, edges = pack.strings(ranges)
-            by_part = {m["part"]: m["again"] for m in row["marks"] or ()}
+            first = _firsts(anchors)
+            places = np.searchsorted(first, edges)
+            again = np.zeros(len(first), bool)  # a bit for each distinct anchor
+            for m in row["marks"] or ():
+                own = slice(places[m["part"]], places[m["part"] + 1])
+                again[own] = np.unpackbits(_expand(m["again"], np.uint8), count=own.stop - own.start)
+            marked = np.flatnonzero(np.repeat(again, np.diff(first, append=len(anchors))))
+            part = np.searchsorted(edges, marked, "right") - 1
+            at, n = starts[marked], counts[marked]
+            docs = pack.ids[np.searchsorted(pack.ends, at, "right")]
+            # First and last string cover the whole run, so their fingerprints identify it.
+            content = fingerprints(eights, at) * _GOLDEN + fingerprints(eights, at + n - 1) + n.astype(np.uint64)
+            order = np.lexsort((docs, content, part))
+            content, docs, at, n = content[order], docs[order], at[order], n[order]
+            edges = np.searchsorted(part, np.arange(ranges + 1))
             rows = []
-            for part in range(ranges):
+            for part in np.flatnonzero(np.diff(edges)).tolist():
                 own = slice(edges[part], edges[part + 1])
-                if part not in by_part:
-                    continue
-                number = np.unique(anchors[own], return_inverse=True)[1]
-                marked = np.unpackbits(_expand(by_part[part], np.uint8), count=int(number.max()) + 1).astype(bool)[number]
-                at, n = starts[own][marked], counts[own][marked]
-                if not len(at):
-                    continue
-                docs = pack.ids[np.searchsorted(pack.ends, at, "right")]
-                # First and last string cover the whole run, so their fingerprints identify it.
-                content = fingerprints(eights, at) * _GOLDEN + fingerprints(eights, at + n - 1) + n.astype(np.uint64)
-                order = np.lexsort((docs, content))
-                content, docs, at, n = content[order], docs[order], at[order], n[order]
-                first = np.r_[True, content[1:] != content[:-1]]
-                run = np.cumsum(first) - 1
-                later = docs > docs[first][run]
+                first = _firsts(content[own])
+                run = np.repeat(np.arange(len(first)), np.diff(first, append=own.stop - own.start))
+                first += own.start
+                later = docs[own] > docs[first][run]
                 sizes = n[first] + LENGTH - 1
-                offsets = np.repeat(at[first] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
+                offsets = np.repeat(at[first] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 rows.append((part, row["pack"], _squeeze(n[first].astype(np.uint8)), _squeeze(docs[first]), _squeeze(pack.data[offsets]),
-                             _squeeze(at.astype(np.int64)), _squeeze(np.where(later, -1 - run, run).astype(np.int32))))
+                             _squeeze(at[own].astype(np.int64)), _squeeze(np.where(later, -1 - run, run).astype(np.int32))))
             yield _batch(sent, rows)
 
     def scan(group: pa.Table) -> pa.Table:
-        runs = []
-        for row in group.select(["counts", "docs", "texts"]).to_pylist():
-            counts = _expand(row["counts"], np.uint8).astype(np.int64)
-            data = np.frombuffer(zstandard.decompress(row["texts"]) + bytes(8), np.uint8)
-            begins = np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1
-            at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            runs.append((counts, _expand(row["docs"], np.int64), fingerprints(_eights(data), at), np.zeros(len(at), bool)))
+        counts_of = [_expand(c.as_py(), np.uint8).astype(np.int64) for c in group["counts"]]
+        runs = list(suffix_arrays(counts_of, group["docs"], group["texts"]))
         for share in range(SHARES):
             levels, arrays = SuffixLevels(), []
             for counts, docs, suffixes, _ in runs:
@@ -290,13 +323,17 @@ def repeated_strings(packs: DataFrame, again: DataFrame, ranges: int) -> DataFra
                 levels.add(*arrays[-1][1:])
             for (own, suffixes, docs), (_, _, _, found) in zip(arrays, runs, strict=True):
                 found[own] = levels.earlier(suffixes, docs)
-        rows = []
-        for pack, at, run, (counts, _, _, found) in zip(group["pack"].to_pylist(), group["at"], group["run"], runs, strict=True):
+        bits = []
+        for counts, _, _, found in runs:
             shift = (np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint64)
-            bits = np.add.reduceat(found.astype(np.uint64) << shift, np.cumsum(counts) - counts)
+            bits.append(np.add.reduceat(found.astype(np.uint64) << shift, np.cumsum(counts) - counts))
+        bits, rows, begin = np.concatenate(bits), [], 0
+        for pack, at, run, counts in zip(group["pack"].to_pylist(), group["at"], group["run"], counts_of, strict=True):
             every = (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
             run, at = _expand(run.as_py(), np.int32), _expand(at.as_py(), np.int64)
-            hits = np.where(run < 0, every[np.where(run < 0, -1 - run, run)], bits[np.where(run < 0, -1 - run, run)])
+            of = np.where(run < 0, -1 - run, run)
+            hits = np.where(run < 0, every[of], bits[begin + of])
+            begin += len(counts)
             if hits.any():
                 rows.append((pack, _squeeze(at[hits > 0]), _squeeze(hits[hits > 0])))
         return pa.Table.from_batches([_batch(answer, rows)])

@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from pollpulse.llm import near_duplicates as module
 from pollpulse.llm.common import WORDS
 from pollpulse.llm.near_duplicates import connect, near_duplicates
-from pollpulse.llm.repeated_text import LENGTH, remove_repeats
+from pollpulse.llm.repeated_text import LENGTH, remove_repeats, suffix_arrays
 
 pytest_plugins = ["corpus_tables"]
 
@@ -81,6 +84,16 @@ def test_repeated_passages_match_brute_force(odd_docs, odd_texts, sizes):
     assert all(r["others"]["id"] == -r["doc_id"] and r["others"]["kept"] == "x" for r in got)
 
 
+def test_small_packs_share_a_suffix_array():
+    n = 300
+    docs = [pa.scalar(zstandard.compress(np.array([i]).tobytes())) for i in range(n)]
+    texts = [pa.scalar(zstandard.compress(bytes([i % 7]) * (LENGTH + 1))) for i in range(n)]
+    [(counts, owners, suffixes, _)] = suffix_arrays([np.array([2])] * n, docs, texts)
+    assert counts.tolist() == [2] * n and owners.tolist() == list(range(n))
+    assert len(suffixes) == 2 * n and len(set(suffixes.tolist())) == 7
+    assert len(list(suffix_arrays([np.array([2])] * n, docs, texts, least=3 * (LENGTH + 1)))) == n / 3
+
+
 def test_repeated_passages_of_nothing_and_repeated_rows(spark, no_docs):
     assert remove_repeats(no_docs).count() == 0
     rows = spark.createDataFrame([(1, "a" * 80), (1, "a" * 80), (None, "b" * 60), (2, "b" * 60)], "doc_id long, text string")
