@@ -1,11 +1,12 @@
 """Softmax gradient boosting as Spark jobs over binned training rows.
 
 Training rows with equal bins and label always have equal scores, so they are first reduced to
-distinct cells with a count. A pass sends the growing trees to the cells: each partition finds the
-gradients and nodes of its cells and sums them per (tree, node, feature, bin) in NumPy, and one
-aggregate adds up the partitions. Only those sums, whose number doesn't depend on the rows, reach
-the driver, which picks the splits. No pass rewrites the cells; their scores are brought up to date
-once every few rounds.
+distinct cells with a count, kept as blocks of NumPy arrays. A pass sends the growing trees to the
+blocks: each partition finds the gradients and nodes of its cells and sums them per (tree, node,
+feature, bin), and a tree of reductions adds up the partitions. Only those sums, whose number
+doesn't depend on the rows, reach the driver, which picks the splits. The first pass of a round
+also adds the trees of the round before to the cells' scores and keeps them in memory, so that
+no pass goes through finished trees again.
 
 Trees grow best leaf first. Without a limit on leaves that gives the same tree as growth by level.
 """
@@ -17,8 +18,9 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pollpulse.operators.trees import (
@@ -26,11 +28,24 @@ from pollpulse.operators.trees import (
 )
 from pollpulse.session import cut_lineage
 
-# Rounds between two updates of the stored scores; trees of later rounds travel with each pass.
-ROUNDS_PER_UPDATE = 10
+# Rounds between two checkpoints of the scores.
+ROUNDS_PER_CHECKPOINT = 20
 
-# Cells that one task of a pass takes.
-CELLS_PER_TASK = 200_000
+# Cells that one task of a pass takes, and those of a block.
+CELLS_PER_TASK = 50_000
+CELLS_PER_BLOCK = 10_000
+
+# Partitions whose sums the driver adds up itself; those of more are added up by tasks first.
+SUMS_TO_DRIVER = 32
+
+
+@dataclass
+class Block:
+    """Cells with equal places in every array: bins (feature × cell), label, rows and class scores."""
+    bins: np.ndarray
+    label: np.ndarray
+    rows: np.ndarray
+    scores: np.ndarray
 
 
 @dataclass
@@ -99,25 +114,31 @@ def grow_together(trees: Sequence[GrowingTree], sums: Callable[[Sequence[Growing
     return [t.advance(count) for t in trees]
 
 
-def _raised(batch: pd.DataFrame, d: int, k: int, members: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Bins and class scores of a batch of cells, the values of ``members`` added."""
-    bins = batch[bin_names(d)].to_numpy()
-    scores = batch[[f"_s{c}" for c in range(k)]].to_numpy(dtype=float, copy=True)
-    for c, paths, values in members:
-        scores[:, c] += values[route(bins, paths)]
-    return bins, scores
+def _blocks(cells: DataFrame, d: int, k: int) -> RDD:
+    """Blocks of binned cells with scores of zero, in as many tasks as their number needs."""
+    cells = cut_lineage(cells)
+    tasks = math.ceil(cells.count() / CELLS_PER_TASK) or 1
+    spread = cells.coalesce(tasks) if tasks <= cells.rdd.getNumPartitions() else cells.repartition(tasks)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, CELLS_PER_BLOCK):
+                part = batch.slice(at, CELLS_PER_BLOCK)
+                bins = np.array([part[name].to_numpy() for name in bin_names(d)], np.int16)
+                columns = [bins, part["_y"].to_numpy().astype(np.int16), part["_n"].to_numpy().astype(float)]
+                yield pa.RecordBatch.from_pydict({n: [c.tobytes()] for n, c in zip(("bins", "label", "rows"), columns)})
 
+    def unpack(row: Row) -> Block:
+        rows = np.frombuffer(row["rows"])
+        return Block(np.frombuffer(row["bins"], np.int16).reshape(d, -1), np.frombuffer(row["label"], np.int16), rows,
+                     np.zeros((k, len(rows))))
 
-def _stored(cells: DataFrame) -> DataFrame:
-    """Cells kept for the coming passes, in as few tasks as their number needs."""
-    cells = cut_lineage(cells)
-    return cells.coalesce(math.ceil(cells.count() / CELLS_PER_TASK) or 1).persist()
+    return spread.mapInArrow(pack, "bins binary, label binary, rows binary").rdd.map(unpack).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
-def _gradient_sums(cells: DataFrame, trees: Sequence[GrowingTree], members: list[tuple], d: int,
-                   n_bins: int) -> list[dict[int, np.ndarray]]:
+def _gradient_sums(blocks: RDD, trees: Sequence[GrowingTree], d: int, n_bins: int) -> list[dict[int, np.ndarray]]:
     """Sums of gradients, hessians and rows per pending node, feature and bin: one job."""
-    k = len(trees)
     plans, slots = [], 0
     for t in trees:
         paths = routing(t.tried)
@@ -125,41 +146,39 @@ def _gradient_sums(cells: DataFrame, trees: Sequence[GrowingTree], members: list
         slot[np.searchsorted(paths[0], t.pending)] = slots + np.arange(len(t.pending))
         slots += len(t.pending)
         plans.append((paths, slot))
-    size = slots * d * n_bins
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((3, size))
-        for batch in batches:
-            bins, scores = _raised(batch, d, k, members)
-            label, rows = batch["_y"].to_numpy(), batch["_n"].to_numpy(dtype=float)
-            p = np.exp(scores - scores.max(axis=1, keepdims=True))
-            p /= p.sum(axis=1, keepdims=True)
+    def run(part: Iterator[Block]) -> Iterator[np.ndarray]:
+        total = np.zeros((3, d, slots * n_bins))
+        for block in part:
+            p = np.exp(block.scores - block.scores.max(axis=0))
+            p /= p.sum(axis=0)
             for c, (paths, slot) in enumerate(plans):
-                at = slot[route(bins, paths)]
-                used = at >= 0
-                where = ((at[used, None] * d + np.arange(d)) * n_bins + bins[used]).ravel()
-                pc = p[used, c]
-                for i, v in enumerate((pc - (label[used] == c), np.maximum(pc * (1 - pc), 1e-16), np.ones(len(pc)))):
-                    total[i] += np.bincount(where, np.repeat(v * rows[used], d), size)
-        at = np.flatnonzero(total[2])
-        yield pd.DataFrame({"at": at, "g": total[0, at], "h": total[1, at], "n": total[2, at]})
-
-    got = cells.mapInPandas(run, "at long, g double, h double, n double").groupBy("at").agg(
-        F.sum("g"), F.sum("h"), F.sum("n")).toArrow()
-    sums = np.zeros((size, 3))
-    sums[got[0].to_numpy()] = np.column_stack([got[i].to_numpy() for i in (1, 2, 3)])
-    nodes = iter(sums.reshape(slots, d, n_bins, 3))
+                if not (slot >= 0).any():
+                    continue
+                at = slot[route(block.bins.T, paths)]
+                used = np.flatnonzero(at >= 0)
+                at, pc, rows = at[used] * n_bins, p[c, used], block.rows[used]
+                values = ((pc - (block.label[used] == c)) * rows, np.maximum(pc * (1 - pc), 1e-16) * rows, rows)
+                for j in range(d):
+                    where = at + block.bins[j, used]
+                    for i, v in enumerate(values):
+                        total[i, j] += np.bincount(where, v, slots * n_bins)
+        yield total
+
+    sums = blocks.mapPartitions(run).treeReduce(np.add, depth=1 if blocks.getNumPartitions() <= SUMS_TO_DRIVER else 2)
+    nodes = iter(sums.reshape(3, d, slots, n_bins).transpose(2, 1, 3, 0))
     return [{n: next(nodes) for n in t.pending} for t in trees]
 
 
-def _with_scores(cells: DataFrame, members: list[tuple], d: int, k: int) -> DataFrame:
-    """Cells with the values of ``members`` added to their stored scores."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            _, scores = _raised(batch, d, k, members)
-            yield batch.assign(**{f"_s{c}": scores[:, c] for c in range(k)})
+def _with_scores(blocks: RDD, members: list[tuple]) -> RDD:
+    """Blocks with the values of ``members`` added to their scores, kept once a pass has read them."""
+    def add(block: Block) -> Block:
+        scores = block.scores.copy()
+        for c, paths, values in members:
+            scores[c] += values[route(block.bins.T, paths)]
+        return Block(block.bins, block.label, block.rows, scores)
 
-    return _stored(cells.mapInPandas(run, cells.schema))
+    return blocks.map(add).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds: int, rate: float,
@@ -176,18 +195,19 @@ def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds:
     k = len(classes)
     binning = fit_binning(train, features, max_bins)
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    cells = _stored(
-        train.select(*binning.bin_columns(), index[F.col(label)].alias("_y")).groupBy(*bin_names(d), "_y").agg(
-            F.count("*").alias("_n")).withColumns({f"_s{c}": F.lit(0.0) for c in range(k)}))
+    blocks = _blocks(train.select(*binning.bin_columns(), index[F.col(label)].alias("_y")).groupBy(
+        *bin_names(d), "_y").agg(F.count("*").alias("_n")), d, k)
+    before = None
     spec = GrowSpec(max_depth=max_depth, min_leaf=min_leaf, min_split=2 * min_leaf, min_child_hess=min_child_hess)
     leaf = boost_leaf(l1, l2, rate)
     members: list[tuple[Tree, float, int]] = []
-    recent: list[tuple] = []
     gain_total, gain_count = np.zeros(d), np.zeros(d)
     for r in range(rounds):
         growing = [GrowingTree(spec, max_leaves or math.inf) for _ in classes]
-        grown = grow_together(growing, lambda trees: _gradient_sums(cells, trees, recent, d, binning.n_bins),
+        grown = grow_together(growing, lambda trees: _gradient_sums(blocks, trees, d, binning.n_bins),
                               boost_score(l1, l2), count=2, hess=1)
+        if before:
+            before.unpersist()
         added = []
         for c, (splits, state) in enumerate(zip(grown, growing)):
             paths = routing(splits)
@@ -198,11 +218,10 @@ def boosted_trees(train: DataFrame, features: Sequence[str], label: str, rounds:
             gains, count = tree.gains_by_feature(d)
             gain_total += gains
             gain_count += count
-        recent = recent + added
-        if r % ROUNDS_PER_UPDATE == ROUNDS_PER_UPDATE - 1 and r < rounds - 1:
-            before, cells = cells, _with_scores(cells, recent, d, k)
-            before.unpersist()
-            recent = []
-    cells.unpersist()
+        if r < rounds - 1:
+            before, blocks = blocks, _with_scores(blocks, added)
+            if r % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1:
+                blocks.checkpoint()
+    blocks.unpersist()
     gains = gain_total / np.maximum(gain_count, 1) if importance == "mean_gain" else gain_total
     return TreeModel(features, classes, "boost", members, normalise(gains, features))

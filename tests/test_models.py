@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pollpulse.operators import boosting
 from pollpulse.operators import clustering as C
 from pollpulse.operators import evaluation as EV
 from pollpulse.operators import sampling as SM
@@ -156,6 +157,15 @@ def test_boosting_learns(split_planted, max_leaves):
     assert _laws(model, train, test) > 0.9
 
 
+def test_boosting_spreads_cells_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "CELLS_PER_TASK", 100)
+    cells = spark.range(1000, numPartitions=1).selectExpr("int(id % 32) b_0", "int(id / 32) b_1", "int(id % 3) _y", "1L _n")
+    blocks = boosting._blocks(cells, 2, 3)
+    assert blocks.getNumPartitions() == 10
+    assert max(blocks.mapPartitions(lambda part: [sum(len(b.label) for b in part)]).collect()) <= 200
+    blocks.unpersist()
+
+
 def _row_boosting(x, y, edges, rounds, rate, leaves, min_leaf, l2=1.0):
     """Class scores of boosting that works on plain rows and splits one best leaf at a time."""
     k = y.max() + 1
