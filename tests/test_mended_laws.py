@@ -57,14 +57,16 @@ def test_sales_count_each_purchase_once(spark, scratch_dir):
 
 
 def test_cohorts_survive_a_stop_before_the_last_table(spark, scratch_dir, monkeypatch):
-    days = "user_id bigint, day date"
-    first = spark.createDataFrame([(1, dt.date(2023, 6, 3)), (2, dt.date(2023, 6, 4))], days)
-    late = spark.createDataFrame([(1, dt.date(2023, 5, 2))], days)
+    cells = [activity.cohort_cells([(day - dt.date(1970, 1, 1)).days for day in days]) for days in (
+        [dt.date(2023, 6, 3)], [dt.date(2023, 6, 4)], [dt.date(2023, 5, 2), dt.date(2023, 6, 3)])]
+    moves = "cohort_month string, days_since_first_act int, change bigint"
+    first = spark.createDataFrame([(*cell, 1) for user in cells[:2] for cell in user], moves)
+    late = spark.createDataFrame([(*cell, 1) for cell in cells[2] - cells[0]] + [(*cell, -1) for cell in cells[0] - cells[2]], moves)
     activity._merge_cohorts(spark, first, 0, scratch_dir)
     publish = activity.publish_table
 
     def stop(df, root, name):
-        if name == "user_cohorts":
+        if name == "retention_chart":
             raise RuntimeError("stopped")
         return publish(df, root, name)
 
