@@ -84,6 +84,14 @@ def list_length(arr: str | Column) -> Column:
     return F.coalesce(F.array_size(_col(arr)), F.lit(0)).cast("bigint")
 
 
+def list_text_length(text: str | Column) -> Column:
+    """``list_length(parse_list(text))`` without making the list: its commas are counted."""
+    t = F.trim(_col(text))
+    commas = F.length(t) - F.length(F.replace(t, F.lit(","), F.lit("")))
+    blank = t.isNull() | (F.trim(F.regexp_replace(t, r"^\[|\]$", "")) == "")
+    return F.when(blank, 0).otherwise(commas + 1).cast("bigint")
+
+
 def day_of(c: str | Column) -> Column:
     """Calendar day of a zone-free timestamp, as written (no zone shift)."""
     return F.to_date(_col(c))

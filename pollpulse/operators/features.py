@@ -181,12 +181,12 @@ def vote_totals(records: DataFrame, question_sets: DataFrame, cap: int = VOTE_CA
                 cutoff: str = CUTOFF) -> DataFrame:
     """Votes cast plus question pieces joined per user, after the per-table cutoff.
 
-    Lists are only counted (``array_size``), never exploded.
+    Lists are only counted, never parsed.
     """
     create = early_free_totals(records, "user_id", [F.count("*").cast("bigint").alias("create_times")],
                                cutoff)
     join = early_free_totals(question_sets, "user_id", [
-        F.sum(S.list_length(S.parse_list("question_piece_id_list"))).cast("bigint").alias("join_times")],
+        F.sum(S.list_text_length("question_piece_id_list")).cast("bigint").alias("join_times")],
         cutoff)
     both = merge_user_parts([create, join], ["create_times", "join_times"])
     total = F.col("create_times") + F.col("join_times")
@@ -200,8 +200,8 @@ def profile_features(users: DataFrame) -> DataFrame:
     """Friend and block list lengths and the profile counters of each user row."""
     return users.select(
         F.col("id").alias("user_id"),
-        S.list_length(S.parse_list("friend_id_list")).alias("friend_count"),
-        S.list_length(S.parse_list("block_user_id_list")).alias("block_count"),
+        S.list_text_length("friend_id_list").alias("friend_count"),
+        S.list_text_length("block_user_id_list").alias("block_count"),
         F.col("report_count").cast("bigint").alias("report_count"),
         F.col("pending_chat").cast("bigint").alias("pending_chat"),
         F.col("pending_votes").cast("bigint").alias("pending_votes_count"),
