@@ -114,9 +114,8 @@ def grow_together(trees: Sequence[GrowingTree], sums: Callable[[Sequence[Growing
     return [t.advance(count) for t in trees]
 
 
-def _blocks(cells: DataFrame, d: int, k: int) -> RDD:
-    """Blocks of binned cells with scores of zero, in as many tasks as their number needs."""
-    cells = cut_lineage(cells)
+def pack_cells(cells: DataFrame, d: int) -> DataFrame:
+    """Checkpointed binned cells as rows of packed arrays (``bins``, ``label``, ``rows``), in as many tasks as their number needs."""
     tasks = math.ceil(cells.count() / CELLS_PER_TASK) or 1
     spread = cells.coalesce(tasks) if tasks <= cells.rdd.getNumPartitions() else cells.repartition(tasks)
 
@@ -128,13 +127,17 @@ def _blocks(cells: DataFrame, d: int, k: int) -> RDD:
                 columns = [bins, part["_y"].to_numpy().astype(np.int16), part["_n"].to_numpy().astype(float)]
                 yield pa.RecordBatch.from_pydict({n: [c.tobytes()] for n, c in zip(("bins", "label", "rows"), columns)})
 
+    return spread.mapInArrow(pack, "bins binary, label binary, rows binary")
+
+
+def _blocks(cells: DataFrame, d: int, k: int) -> RDD:
+    """Blocks of binned cells with scores of zero."""
     def unpack(row: Row) -> Block:
         rows = np.frombuffer(row["rows"])
         return Block(np.frombuffer(row["bins"], np.int16).reshape(d, -1), np.frombuffer(row["label"], np.int16), rows,
                      np.zeros((k, len(rows))))
 
-    return spread.mapInArrow(pack, "bins binary, label binary, rows binary").rdd.map(unpack).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    return pack_cells(cut_lineage(cells), d).rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _gradient_sums(blocks: RDD, trees: Sequence[GrowingTree], d: int, n_bins: int) -> list[dict[int, np.ndarray]]:

@@ -6,19 +6,19 @@ feature). A tree then grows by passes over the training rows: each pass is one a
 for Gini trees), and its result — nodes × features × bins numbers, independent of the row
 count — is all the driver needs to choose the splits of every open node. New node ids are then
 assigned by a column expression. The trees of a forest grow in the same passes, level by level.
-Gradient boosting has passes of its own, in ``boosting``.
+Gradient boosting and deep forests have passes of their own, in ``boosting`` and ``forest``.
 
-Deep library-default trees and forests use MLlib directly.
+The deep library-default tree uses MLlib directly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,13 +78,39 @@ def routing(splits: dict[int, tuple[int, float]]) -> tuple[np.ndarray, np.ndarra
 def route(x: np.ndarray, paths: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """Place of the leaf that each row of ``x`` reaches (left: at most the cut)."""
     _, feature, cut, child = paths
-    rows = np.arange(len(x))
     at = np.zeros(len(x), dtype=np.int64)
-    while (feature[at] >= 0).any():
-        at = child[at, (~(x[rows, feature[at]] <= cut[at])).astype(np.int64)]
+    rows = np.arange(len(x) if feature[0] >= 0 else 0)
+    while len(rows):
+        node = at[rows]
+        node = child[node, (~(x[rows, feature[node]] <= cut[node])).astype(np.int64)]
+        at[rows] = node
+        rows = rows[feature[node] >= 0]
     return at
 
 
+@dataclass
+class FlatTree:
+    """A finished tree as arrays: the ``paths`` that ``route`` follows and each node's values."""
+    paths: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, edges: Sequence[Sequence[float]],
+           values: np.ndarray) -> FlatTree:
+        """The tree of heap-numbered ``nodes`` in any order, with cuts given as bins."""
+        order = np.argsort(nodes)
+        nodes, feature, cut = nodes[order], feature[order], cut[order]
+        threshold = np.array([edges[j][b] if j >= 0 else 0.0 for j, b in zip(feature, cut)])
+        left = np.where(feature >= 0, np.searchsorted(nodes, 2 * nodes), np.arange(len(nodes)))
+        return cls((nodes, feature, threshold, np.stack([left, left + (feature >= 0)], 1)), values[order])
+
+    def flat(self) -> FlatTree:
+        return self
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.values[route(x, self.paths)]
+
+
 @dataclass
 class Tree:
     """Heap-numbered nodes: root 1, children 2n and 2n + 1 (left: ``x ≤ threshold``)."""
@@ -98,12 +124,14 @@ class Tree:
         return F.when(F.col(features[j]) <= F.lit(thr), self.expr(features, out, 2 * node)).otherwise(
             self.expr(features, out, 2 * node + 1))
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """Leaf values for the rows of ``x`` (n × d) as an (n × width) array."""
+    def flat(self) -> FlatTree:
         paths = routing({n: (j, thr) for n, (j, _, thr, _) in self.splits.items()})
         width = len(next(iter(self.leaves.values())))
-        values = np.array([self.leaves.get(n, np.zeros(width)) for n in paths[0]])
-        return values[route(x, paths)]
+        return FlatTree(paths, np.array([self.leaves.get(n, np.zeros(width)) for n in paths[0]]))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Leaf values for the rows of ``x`` (n × d) as an (n × width) array."""
+        return self.flat().predict(x)
 
     def gains_by_feature(self, d: int) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros(d)
@@ -294,7 +322,7 @@ class TreeModel:
     features: list[str]
     classes: list[int]
     kind: str  # 'vote' (class-count leaves) | 'samme' | 'boost'
-    members: list[tuple[Tree, float, int]]  # (tree, weight, class index for 'boost')
+    members: list[tuple[Tree | FlatTree, float, int]]  # (tree, weight, class index for 'boost')
     importances: dict[str, float]
 
     def scores(self, x: np.ndarray) -> np.ndarray:
@@ -316,7 +344,7 @@ class TreeModel:
 
         The model (a few trees of bounded size) travels inside the task closure.
         """
-        m = self
+        m = replace(self, members=[(tree.flat(), w, c) for tree, w, c in self.members])
         cols = list(keep)
         feats = list(self.features)
 
@@ -459,7 +487,7 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
     return TreeModel(features, classes, "samme", members, normalise(imp, features))
 
 
-# --- MLlib wrappers for library-default deep trees -----------------------------------------------------
+# --- MLlib wrapper for the library-default deep tree -----------------------------------------------------
 
 @dataclass
 class MLlibModel:
@@ -473,19 +501,13 @@ class MLlibModel:
             *keep, F.col("prediction").cast("int").alias("prediction"))
 
 
-def mllib_tree(train: DataFrame, features: Sequence[str], label: str, forest: bool = False,
-               n_trees: int = 100, max_depth: int = 30, seed: int = 42, max_bins: int = 32) -> MLlibModel:
-    """MLlib Gini decision tree or random forest (√d features per split)."""
+def mllib_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 30, seed: int = 42,
+               max_bins: int = 32) -> MLlibModel:
+    """MLlib Gini decision tree."""
     features = list(features)
     data = VectorAssembler(inputCols=features, outputCol="_features").transform(
         train.withColumn("_label", F.col(label).cast("double")))
-    if forest:
-        est = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=n_trees,
-                                     maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed,
-                                     maxBins=max_bins, impurity="gini")
-    else:
-        est = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", maxDepth=max_depth,
-                                     maxBins=max_bins, impurity="gini", seed=seed)
-    model = est.fit(data)
+    model = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", maxDepth=max_depth,
+                                   maxBins=max_bins, impurity="gini", seed=seed).fit(data)
     imp = model.featureImportances.toArray()
     return MLlibModel(features, model, normalise(np.asarray(imp), features))

@@ -2,8 +2,8 @@
 
 The labelled table (eight de-skewed features plus the k = 3 PCA segment) is built once per
 job and checkpointed. Users are split 80/20 per segment and the training users get five
-stratified folds, all by seeded MD5 keys. Shallow presets use the histogram tree learners;
-library-default deep trees and forests use MLlib.
+stratified folds, all by seeded MD5 keys. All models are histogram tree learners, except
+the library-default deep tree, which uses MLlib.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pollpulse.operators import evaluation as EV
 from pollpulse.operators import sampling as SM
 from pollpulse.operators import trees as TR
 from pollpulse.operators.boosting import boosted_trees
+from pollpulse.operators.forest import random_forest
 from pollpulse.operators.smote import smote
 from pollpulse.plans import clusters as CL
 from pollpulse.plans import deskew as D
@@ -52,11 +53,12 @@ def fit(name: str, preset: str, train: DataFrame):
     """Fit one classifier preset on rows with FEATURES, ``label`` and ``user_id``."""
     if name == "decision_tree":
         if preset == "default":
-            return TR.mllib_tree(train, FEATURES, "label", forest=False, max_depth=30, max_bins=4096)
+            return TR.mllib_tree(train, FEATURES, "label", max_depth=30, max_bins=4096)
         return TR.gini_forest(train, FEATURES, "label", SHALLOW, n_trees=1)
     if name == "random_forest":
         if preset == "default":
-            return TR.mllib_tree(train, FEATURES, "label", forest=True, n_trees=100, max_depth=30)
+            return random_forest(train, FEATURES, "label", n_trees=100, max_depth=30,
+                                 max_features=int(np.floor(np.sqrt(len(FEATURES)))))
         return TR.gini_forest(train, FEATURES, "label", SHALLOW, n_trees=10, bootstrap=True,
                               max_features=int(np.floor(np.sqrt(len(FEATURES)))))
     if name == "adaboost":
@@ -236,7 +238,7 @@ def rf_importance_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Robust-scaled PTF features weighted by forest importances learned from k-means segments."""
     rs = CL._robust(spark, source_dir)
     seg = cut_lineage(CL.C.kmeans_labels(rs, list(SG.PTF_COLUMNS), 4, "segment"))
-    model = TR.mllib_tree(seg, list(SG.PTF_COLUMNS), "segment", forest=True, n_trees=100, max_depth=30)
+    model = random_forest(seg, SG.PTF_COLUMNS, "segment", n_trees=100, max_depth=30)
     w = model.importances
     expr = sum((F.lit(float(w.get(c) or 0.0)) * F.col(c) for c in SG.PTF_COLUMNS), F.lit(0.0))
     return seg.select("user_id", expr.alias("score"))

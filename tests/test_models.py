@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pollpulse.operators import boosting
+from pollpulse.operators import boosting, forest
 from pollpulse.operators import clustering as C
 from pollpulse.operators import evaluation as EV
 from pollpulse.operators import sampling as SM
@@ -144,6 +144,21 @@ def test_mllib_default_tree(split_planted):
     assert _laws(TR.mllib_tree(train, FEATS, "label"), train, test) > 0.9
 
 
+@pytest.mark.parametrize("cells", [forest.CELLS_PER_BRANCH, 40])
+def test_deep_forest_learns(split_planted, monkeypatch, cells):
+    """Also when nodes of more than 40 cells are split in passes and only their branches by single tasks."""
+    monkeypatch.setattr(forest, "CELLS_PER_BRANCH", cells)
+    train, test = split_planted
+    model = forest.random_forest(train, FEATS, "label", n_trees=20)
+    assert _laws(model, train, test) > 0.95
+    assert model.importances["a"] + model.importances["b"] > 0.8 and sum(model.importances.values()) == pytest.approx(1.0)
+    for tree, _, _ in model.members:
+        nodes, feature, _, child = tree.paths
+        inner = feature >= 0
+        assert (nodes[child[inner]] == 2 * nodes[inner][:, None] + [0, 1]).all()
+        assert np.allclose(tree.values[inner], tree.values[child[inner]].sum(axis=1))  # no row is lost or counted twice
+
+
 def test_adaboost_learns(split_planted):
     train, test = split_planted
     assert _laws(TR.adaboost(train, FEATS, "label", rounds=5, rate=1.0), train, test) > 0.8
