@@ -396,9 +396,10 @@ def gini_forest(train: DataFrame, features: Sequence[str], label: str, spec: Gro
     else:
         exploded = exploded.withColumn("_w", F.lit(1.0))
     stats = [f"w{c}" for c in range(k)] + ["cnt"]
-    data = cut_lineage(exploded.select("tree", *bin_names(d), *[
-        F.when(F.col("_y") == c, F.col("_w")).otherwise(0.0).alias(f"w{c}") for c in range(k)],
-        F.col("_w").alias("cnt")).filter(F.col("cnt") > 0))
+    # Rows with equal bins share every node of a tree, so only their sums are kept.
+    data = cut_lineage(exploded.filter(F.col("_w") > 0).groupBy("tree", *bin_names(d)).agg(*[
+        F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(0.0)).alias(f"w{c}") for c in range(k)],
+        F.sum("_w").alias("cnt")))
     if max_features is not None and max_features < d:
         def subset(t: int, n: int, m=max_features) -> list[int]:
             rng = np.random.default_rng([seed, t, n])
