@@ -450,8 +450,9 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
     binning = fit_binning(train, features, max_bins)
     idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
     n = train.count()
-    data = cut_lineage(train.select(*features, *binning.bin_columns(), idx[F.col(label)].alias("_y")).withColumn(
-        "_w", F.lit(1.0 / n)))
+    # Rows with equal bins and label always have equal weights; ``_w`` is their total.
+    data = cut_lineage(train.select(*binning.bin_columns(), idx[F.col(label)].alias("_y")).groupBy(
+        *bin_names(d), "_y").agg(F.count("*").cast("double").alias("_n")).withColumn("_w", F.col("_n") / n))
     members = []
     cached: list[DataFrame] = []
     imp = np.zeros(d)
@@ -460,9 +461,10 @@ def adaboost(train: DataFrame, features: Sequence[str], label: str, rounds: int
     for r in range(rounds):
         rows = data.select(F.lit(0).alias("tree"), *bin_names(d), *[
             F.when(F.col("_y") == c, F.col("_w")).otherwise(0.0).alias(f"w{c}") for c in range(k)],
-            F.lit(1.0).alias("cnt"))
+            F.col("_n").alias("cnt"))
         stump = grow_trees(rows, binning, [0], stats, gini_score(k), class_leaf(k), spec)[0]
-        pred = stump.expr(features, lambda v: F.lit(int(np.argmax(v))))
+        by_bin = Tree({node: (j, b, b, g) for node, (j, b, _, g) in stump.splits.items()}, stump.leaves)
+        pred = by_bin.expr(bin_names(d), lambda v: F.lit(int(np.argmax(v))))
         leaves = list(stump.leaves.values())
         weight = sum(float(v.sum()) for v in leaves)
         err = sum(float(v.sum() - v.max()) for v in leaves) / weight if weight > 0 else 0.0
