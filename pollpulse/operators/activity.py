@@ -13,6 +13,7 @@ Everything here is a DataFrame-to-DataFrame function. The plan shape at scale:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,9 @@ HEART_PRODUCTS = ("heart.777", "heart.200", "heart.4000", "heart.1000")
 
 GRAINS = ("day", "week", "month")
 
+# Rows of a source that one task compares for the activity log.
+ROWS_PER_TASK = 500_000
+
 
 def stack_activity(tables: Mapping[str, DataFrame], dedupe_rows: bool = False) -> DataFrame:
     """UNION ALL of every source's cleaned ``(source, user_id, created_at)`` rows."""
@@ -40,18 +44,27 @@ def stack_activity(tables: Mapping[str, DataFrame], dedupe_rows: bool = False) -
 
 
 def activity_log(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per ``(source, user_id, created_at)`` with the source's cleaned row count."""
+    """One row per ``(source, user_id, created_at)`` with the source's cleaned row count.
+
+    Rows are dealt by user and time over as many tasks as their number needs before any are compared.
+    Both removing repeats and counting then happen in one task of bounded size, while aggregating
+    as the files are read would hold all distinct rows of a file split.
+    """
     parts = []
     for name, df in tables.items():
-        cleaned = clean_source(df, name, dedupe_rows=True)
-        parts.append(
-            cleaned.select(F.lit(name).alias("source"), "user_id", "created_at")
-            .filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-        )
+        if name == "accounts_attendance":  # each listed date becomes a row
+            rows = df.agg(F.sum(S.list_text_length("attendance_date_list"))).first()[0] or 0
+            dealt = clean_source(df, name).repartition(math.ceil(rows / ROWS_PER_TASK) or 1, "user_id", "created_at")
+        else:
+            user = {"accounts_friendrequest": "send_user_id", "accounts_user": "id"}.get(name, "user_id")
+            known = df.filter(F.col(user).isNotNull() & F.col("created_at").isNotNull())
+            dealt = clean_source(known.repartition(math.ceil(df.count() / ROWS_PER_TASK) or 1, user, "created_at"), name)
+        parts.append(dealt.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).groupBy(
+            F.lit(name).alias("source"), "user_id", "created_at").agg(F.count("*").alias("n_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("source", "user_id", "created_at").agg(F.count("*").alias("n_rows"))
+    return out
 
 
 def to_user_days(log: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollpulse.functions import scalars as S
+from pollpulse.operators import activity as A
 from pollpulse.operators import cleaning as CL
 from pollpulse.operators import features as FE
 from pollpulse.operators import profiling as P
@@ -98,3 +99,20 @@ def test_columns_are_selected_by_type_and_name_part(spark):
     assert FE.select_matching(df, numeric=True, exclude=["sqrt"]).columns == ["user_id", "votes"]
     assert FE.select_matching(df, exclude=["votes"]).columns == ["user_id", "gender"]
     assert FE.select_matching(df).collect() == df.collect()
+
+
+def test_length_of_list_text_equals_that_of_the_list(spark):
+    texts = [None, "", "[]", "[ ]", " [] ", "[1]", "[1, 2,3]", "[1, None, x]", "[,]", "[1,]", "1, 2", "[[1], 2]", "['2023-05-01', None]"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for row in df.select("t", S.list_length(S.parse_list("t")), S.list_text_length("t")).collect():
+        assert row[1] == row[2], row
+
+
+def test_activity_log_compares_few_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(A, "ROWS_PER_TASK", 100)
+    votes = spark.range(3000, numPartitions=1).selectExpr(
+        "id", "id % 500 user_id", "id % 1000 question_id", "timestamp_ntz'2023-05-01 10:00:00' + make_dt_interval(id % 500) created_at")
+    log = A.activity_log({"polls_questionreport": votes})
+    sizes = [r["count"] for r in log.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 500 and max(sizes) < 100
+    assert {r["n_rows"] for r in log.collect()} == {2}
