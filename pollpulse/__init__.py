@@ -8,7 +8,7 @@ statistics, cluster centres, trees) are computed by distributed aggregates and c
 to the driver only as a handful of numbers.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 import sys as _sys
 

@@ -17,6 +17,7 @@ Progress lives in the stream checkpoint, so a restarted query resumes where it s
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date, timedelta
 
@@ -175,6 +176,8 @@ COUNTS_SCHEMA = "cohort_month string, days_since_first_act int, n_customers bigi
 
 #: Counts with the number of the micro-batch that changed them last.
 TOTALS_SCHEMA = f"{COUNTS_SCHEMA}, batch bigint"
+# Users whose ids differ only in this many last bits share an entry of the state.
+USER_BITS = 6
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -193,15 +196,28 @@ def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
 
 
-def _move_user(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a user's new days to the days kept, and yield the cells that gain or lose the user."""
-    known = set(state.get[0]) if state.exists else set()
-    days = known.union(*(frame["day"].tolist() for frame in frames))
-    if len(days) > len(known):
-        state.update((sorted(days),))
-        before, after = cohort_cells(known), cohort_cells(days)
-        moves = [(*cell, 1) for cell in after - before] + [(*cell, -1) for cell in before - after]
-        yield pd.DataFrame(moves, columns=["cohort_month", "days_since_first_act", "change"])
+def _move_users(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new days of a few users to the days kept, and yield how many of them each cell gains or loses."""
+    known: defaultdict[int, set[int]] = defaultdict(set)
+    if state.exists:
+        for user, day in zip(*state.get):
+            known[user].add(day)
+    fresh: defaultdict[int, set[int]] = defaultdict(set)
+    for frame in frames:
+        for user, day in zip(frame["user_id"].tolist(), frame["day"].tolist()):
+            if day not in known[user]:
+                fresh[user].add(day)
+    if fresh:
+        moves: Counter[tuple[str, int]] = Counter()
+        for user, days in fresh.items():
+            before, after = cohort_cells(known[user]), cohort_cells(known[user] | days)
+            moves.update(after - before)
+            moves.subtract(before - after)
+            known[user] |= days
+        pairs = [(user, day) for user in sorted(known) for day in sorted(known[user])]
+        state.update(tuple(map(list, zip(*pairs))))
+        yield pd.DataFrame([(*cell, change) for cell, change in moves.items() if change],
+                           columns=["cohort_month", "days_since_first_act", "change"])
 
 
 def _merge_cohorts(spark: SparkSession, moves: DataFrame, batch_id: int, root: str) -> None:
@@ -225,16 +241,16 @@ def streaming_cohort_counts(spark: SparkSession, source_dir: str, out_dir: str |
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain cohort-by-bucket counts (and the retention chart) from the activity streams.
 
-    The days of each user are keyed state of the stream: a micro-batch reads and writes only the
-    users it has rows of. A late row can move a user's first day; the user then leaves the cells of
+    The days of users are keyed state of the stream, an entry for every 64 consecutive ids, as a call for
+    each user would take most of the time: a micro-batch reads and writes only entries it has rows of. A late row can move a user's first day; the user then leaves the cells of
     the old cohort for those of the new one. State is kept in RocksDB unless the session names
     another store, so that it may exceed the executors' memory.
     """
     root = out_dir or default_output_root(spark, source_dir, "streaming_cohort_counts")
     stream = activity_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    days = stream.select("user_id", F.unix_date("day").alias("day"))
-    moves = days.mapInArrow(_distinct_rows, days.schema).groupBy("user_id").applyInPandasWithState(
-        _move_user, "cohort_month string, days_since_first_act int, change bigint", "days array<int>",
+    days = stream.select(F.shiftright("user_id", USER_BITS).alias("entry"), "user_id", F.unix_date("day").alias("day"))
+    moves = days.mapInArrow(_distinct_rows, days.schema).groupBy("entry").applyInPandasWithState(
+        _move_users, "cohort_month string, days_since_first_act int, change bigint", "users array<bigint>, days array<int>",
         "update", GroupStateTimeout.NoTimeout)
     setting = "spark.sql.streaming.stateStore.providerClass"
     own = spark.conf.get(setting, None)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+import pandas as pd
 import pytest
 
 from pollpulse.functions.scalars import is_valid_list
@@ -77,3 +79,21 @@ def test_cohorts_survive_a_stop_before_the_last_table(spark, scratch_dir, monkey
     activity._merge_cohorts(spark, late, 1, scratch_dir)
     counts = activity.read_published(spark, scratch_dir, "cohort_counts").filter("days_since_first_act = 0").collect()
     assert sorted((r["cohort_month"][-2:], r["n_customers"]) for r in counts) == [("05", 1), ("06", 1)]
+
+
+class _Entry:
+    """State of one key between two calls."""
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_users_that_share_a_state_entry_keep_their_own_cohorts():
+    entry, total = _Entry(), Counter()
+    for rows in ([(1, 19500), (2, 19500), (2, 19502), (1, 19500)], [(2, 19440), (3, 19500)], [(2, 19440)]):
+        for moves in activity._move_users((0,), iter([pd.DataFrame(rows, columns=["user_id", "day"])]), entry):
+            for month, bucket, change in moves.itertuples(index=False):
+                total[month, bucket] += change
+    expected = Counter(cell for days in ([19500], [19440, 19500, 19502], [19500]) for cell in activity.cohort_cells(days))
+    assert +total == expected
